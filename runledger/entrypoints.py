@@ -18,8 +18,14 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runledger.functions.columns import RUNNING
 from runledger.operators import healing, metrics, quality, refine, reports, runlog, sales
-from runledger.sources.tables import read_table
+from runledger.operators.refine import run_summary
+from runledger.plans import healing as healing_jobs
+from runledger.plans import refinement
+from runledger.sources import constraints
+from runledger.sources.store import LOGS, REPLACED, Warehouse
+from runledger.sources.tables import read_table, table_path
 
 HISTORY_STEP = timedelta(hours=1)
 
@@ -288,3 +294,127 @@ def report_healing(spark: SparkSession, folder: str) -> DataFrame:
 def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """The run log with its declared types (empty and typed if never written)."""
     return _t(spark, folder, "run_log")
+
+
+def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    names = ("run_log", "check_results", "healing_actions", "daily_sales_mart", "bronze_sales")
+    return constraints.check_constraints({name: _t(spark, folder, name) for name in names})
+
+
+# ----- jobs that write a warehouse ----------------------------------------------------
+
+
+def warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """A new warehouse under the shared folder whose logs and mart start as the folder's."""
+    history = {name: [table_path(folder, name)] for name in (*LOGS, *REPLACED)}
+    return Warehouse.in_shared_folder(spark, history)
+
+
+def _now() -> datetime:
+    return datetime.now(timezone.utc)
+
+
+def refine_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return refinement.refine_runs(warehouse(spark, folder), _t(spark, folder, "bronze_sales"), _now())
+
+
+def resume_unprocessed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    return refinement.resume_unprocessed_runs(warehouse(spark, folder), _t(spark, folder, "bronze_sales"), _now())
+
+
+def run_and_heal(spark: SparkSession, folder: str) -> DataFrame:
+    return healing_jobs.run_and_heal(warehouse(spark, folder), _t(spark, folder, "bronze_sales"), _now())
+
+
+def heal_runs(spark: SparkSession, folder: str) -> DataFrame:
+    runs = _t(spark, folder, "run_log").select("run_id").distinct()
+    return healing_jobs.heal_runs(warehouse(spark, folder), runs, _now()).select(
+        "run_id", "action_name", "status", "details", "outcome"
+    )
+
+
+def heal_pending(spark: SparkSession, folder: str) -> DataFrame:
+    return healing_jobs.heal_pending(warehouse(spark, folder), _now())
+
+
+def drain_pending_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    return healing_jobs.drain_pending_backlog(warehouse(spark, folder), _now())
+
+
+def publish_mart(spark: SparkSession, folder: str) -> DataFrame:
+    return refinement.publish_mart(warehouse(spark, folder), _t(spark, folder, "bronze_sales"), _now())
+
+
+def upsert_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return refinement.upsert_daily_sales(warehouse(spark, folder), _t(spark, folder, "bronze_sales"), _now())
+
+
+def write_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every valid run's raw rows in its own folder and read the layer back."""
+    store = warehouse(spark, folder)
+    bronze = _t(spark, folder, "bronze_sales")
+    refinement.write_bronze(store, bronze, run_summary(bronze))
+    return store.read_layer("bronze").select(*refine.SALES_OUTPUT)
+
+
+def write_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every valid run's silver rows (with ingestion time) and read the layer back."""
+    store = warehouse(spark, folder)
+    bronze = _t(spark, folder, "bronze_sales")
+    summary = run_summary(bronze)
+    refinement.write_bronze(store, bronze, summary)
+    refinement.write_silver(store, summary, _now())
+    return store.read_layer("silver").select(*refine.SALES_OUTPUT, "ingested_at")
+
+
+def read_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every raw run in the bronze layer, then scan the greatest run id by its folder."""
+    store = warehouse(spark, folder)
+    bronze = _t(spark, folder, "bronze_sales")
+    store.write_runs("bronze", bronze)
+    run_id = bronze.agg(F.max("run_id")).first()[0]
+    if run_id is None:
+        return store.read_layer("bronze").select(*refine.SALES_OUTPUT)
+    return store.read_run("bronze", run_id).select(*refine.SALES_OUTPUT)
+
+
+def read_table_typed(spark: SparkSession, folder: str) -> DataFrame:
+    return read_run_log(spark, folder)
+
+
+def append_run_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Append each raw run's terminal event (validity and gold rows) and read the log back."""
+    store = warehouse(spark, folder)
+    bronze = _t(spark, folder, "bronze_sales")
+    outcome = refinement.contract_outcome(run_summary(bronze), refine.record_counts(bronze).drop("records_in"))
+    events = refinement.status_events(refinement.in_run_order(outcome), refinement.DEFAULT_DAG_ID, _now())
+    store.append_with_ids("run_log", events)
+    return store.read("run_log")
+
+
+def append_quality_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Append both built-in checks of every valid raw run and read the check log back."""
+    store = warehouse(spark, folder)
+    bronze = _t(spark, folder, "bronze_sales")
+    valid = run_summary(bronze).where("valid").select("run_id")
+    counts = refine.record_counts(bronze).join(valid, "run_id", "left_semi")
+    checks = quality.builtin_checks(counts).withColumn("created_at", F.lit(_now()))
+    store.append_with_ids("check_results", checks)
+    return store.read("check_results")
+
+
+def append_healing_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the planned actions of every run with check results and read the log back."""
+    store = warehouse(spark, folder)
+    runs = _t(spark, folder, "check_results").select("run_id").distinct()
+    healing_jobs.heal_runs(store, runs, _now())
+    return store.read("healing_actions")
+
+
+def apply_table_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """Stand-in insert of a ``running`` event per raw run, completed by the log's defaults."""
+    rows = _t(spark, folder, "bronze_sales").select("run_id").distinct().select(
+        "run_id", F.lit(refinement.DEFAULT_DAG_ID).alias("dag_id"), F.lit(RUNNING).alias("status")
+    )
+    return constraints.apply_table_defaults(rows, "run_log", _now())
+

@@ -44,10 +44,11 @@ BRONZE_SALES = _schema(
     "quantity int, country string, received_at timestamp"
 )
 
-# A stored bronze layer row: the six contract columns, with run_id as the folder.
+# A stored bronze layer row: the six contract columns plus the landing time, with
+# run_id as the folder.
 BRONZE_LAYER = _schema(
     "order_id string, customer_id string, sale_date date, amount double, quantity int, "
-    "country string, run_id string"
+    "country string, received_at timestamp, run_id string"
 )
 
 SILVER_LAYER = _schema(
@@ -85,6 +86,10 @@ CHECK_RULES = _schema(
     "action_name string, details string"
 )
 
+QUALITY_ALERTS = _schema(
+    "id bigint, run_id string, check_name string, created_at timestamp, action_name string"
+)
+
 # Schemas of the standard tables by name.
 TABLES: dict[str, StructType] = {
     "bronze_sales": BRONZE_SALES,
