@@ -81,17 +81,27 @@ def in_run_order(runs: DataFrame) -> DataFrame:
 
 
 def write_bronze(store: Warehouse, bronze: DataFrame, summary: DataFrame) -> None:
-    """Replace the bronze folder of every valid run with its raw rows."""
+    """Replace the bronze folder of every valid run with its raw rows (never empty)."""
     valid = summary.where("valid").select("run_id")
-    store.write_runs("bronze", bronze.join(valid, "run_id", "left_semi"), valid)
+    store.write_runs("bronze", bronze.join(valid, "run_id", "left_semi"))
 
 
 def write_silver(store: Warehouse, summary: DataFrame, now: datetime) -> None:
-    """Build silver from the stored bronze of the valid runs and replace their folders."""
+    """Build silver from the stored bronze of the valid runs and replace their folders.
+
+    A valid run whose silver is empty keeps no old rows: ``clear_empty_silver`` runs
+    once its gold counts are known.
+    """
     valid = summary.where("valid").select("run_id")
     stored = store.read_layer("bronze").join(valid, "run_id", "left_semi")
     silver = refined_sales(stored).withColumn("ingested_at", _clock(now))
-    store.write_runs("silver", silver, valid)
+    store.write_runs("silver", silver)
+
+
+def clear_empty_silver(store: Warehouse, summary: DataFrame, gold_counts: DataFrame) -> None:
+    """Clear the silver of valid runs without any refined row (no daily totals)."""
+    valid = summary.where("valid").select("run_id")
+    store.clear_runs("silver", valid.join(gold_counts, "run_id", "left_anti"))
 
 
 def gold_from_silver(store: Warehouse, summary: DataFrame) -> DataFrame:
@@ -134,7 +144,8 @@ def refine_runs(
         write_silver(store, summary, now)
         gold = gold_from_silver(store, summary).checkpoint()
         publish_last_run(store, gold, summary, now)
-        gold_counts = gold.groupBy("run_id").agg(F.count(F.lit(1)).alias("records_out"))
+        gold_counts = gold.groupBy("run_id").agg(F.count(F.lit(1)).alias("records_out")).checkpoint()
+        clear_empty_silver(store, summary, gold_counts)
         outcome = contract_outcome(summary, gold_counts).checkpoint()
         checks = builtin_checks(outcome.where(F.col("status") == SUCCESS)).withColumn(
             "created_at", _clock(now)
@@ -145,7 +156,7 @@ def refine_runs(
             "run_id",
             "first_received_at",
             F.lit(FAILED).alias("status"),
-            F.lit(0).alias("records_in"),
+            "records_in",
             F.lit(0).alias("records_out"),
             F.lit(str(exc)[:ERROR_LIMIT]).alias("error_message"),
         )
@@ -217,3 +228,73 @@ def upsert_daily_sales(store: Warehouse, bronze: DataFrame, now: datetime) -> Da
     return store.spark.read.parquet(store.path(HISTORY_TABLE)).select(
         "sale_date", "total_orders", "total_amount", "avg_amount", "last_run_id"
     )
+
+
+# DuckDB reference queries, used by the tests.
+RUN_OUTCOME_CTE = """
+ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY run_id, order_id
+      ORDER BY CASE WHEN amount IS NULL OR isnan(amount) THEN 1 ELSE 0 END, amount DESC,
+               received_at, sale_date NULLS LAST, customer_id NULLS LAST,
+               quantity NULLS LAST, country NULLS LAST) AS rn
+  FROM bronze_sales),
+days AS (SELECT run_id, count(DISTINCT sale_date) AS d FROM ranked
+         WHERE rn = 1 AND isfinite(amount) AND amount > 0 GROUP BY run_id),
+runs AS (
+  SELECT run_id, count(*) AS n, min(received_at) AS first_at,
+         count(*) FILTER (WHERE customer_id IS NULL OR sale_date IS NULL OR amount IS NULL
+                          OR quantity IS NULL OR country IS NULL OR NOT isfinite(amount)) AS bad
+  FROM bronze_sales GROUP BY run_id),
+outcome AS (
+  SELECT runs.run_id, CASE WHEN bad = 0 THEN 'success' ELSE 'failed' END AS status,
+         CASE WHEN bad = 0 THEN n ELSE 0 END AS records_in,
+         CASE WHEN bad = 0 THEN coalesce(days.d, 0) ELSE 0 END AS records_out, first_at
+  FROM runs LEFT JOIN days USING (run_id))
+"""
+
+RESUME_UNPROCESSED_RUNS_SQL = f"""
+WITH {RUN_OUTCOME_CTE}
+SELECT run_id, status, records_in, records_out FROM outcome
+WHERE run_id NOT IN (SELECT run_id FROM run_log WHERE status IN ('success', 'failed'))
+"""
+
+REFINE_RUNS_OUTCOME_SQL = f"""
+WITH {RUN_OUTCOME_CTE}
+SELECT run_id, status, records_in, records_out FROM outcome
+"""
+
+UPSERT_DAILY_SALES_SQL = f"""
+WITH {RUN_OUTCOME_CTE},
+gold AS (
+  SELECT r.run_id, r.sale_date, count(*) AS n,
+         sum(CAST(CAST(CAST(r.amount AS VARCHAR) AS DECIMAL(18,2)) * 100 AS BIGINT)) AS c
+  FROM ranked r JOIN outcome o ON o.run_id = r.run_id AND o.status = 'success'
+  WHERE r.rn = 1 AND isfinite(r.amount) AND r.amount > 0 AND r.sale_date IS NOT NULL
+  GROUP BY ALL),
+latest AS (
+  SELECT g.*, row_number() OVER (PARTITION BY g.sale_date ORDER BY o.first_at DESC, g.run_id DESC) AS k
+  FROM gold g JOIN outcome o USING (run_id)),
+l AS (
+  SELECT sale_date, n AS total_orders,
+         CAST(CAST(c AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(18,2)) AS total_amount,
+         CAST(CAST((2 * c + n) // (2 * n) AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(18,2))
+           AS avg_amount,
+         run_id
+  FROM latest WHERE k = 1)
+SELECT coalesce(l.sale_date, m.sale_date), coalesce(l.total_orders, m.total_orders),
+       coalesce(l.total_amount, m.total_amount), coalesce(l.avg_amount, m.avg_amount), l.run_id
+FROM l FULL OUTER JOIN daily_sales_mart m ON l.sale_date = m.sale_date
+"""
+
+WRITE_BRONZE_SQL = """
+SELECT run_id, order_id, customer_id, sale_date, amount, quantity, country FROM bronze_sales
+WHERE run_id NOT IN (SELECT run_id FROM bronze_sales
+                     WHERE customer_id IS NULL OR sale_date IS NULL OR amount IS NULL OR quantity IS NULL
+                        OR country IS NULL OR NOT isfinite(amount))
+"""
+
+READ_RUN_SQL = """
+SELECT run_id, order_id, customer_id, sale_date, amount, quantity, country FROM bronze_sales
+WHERE run_id = (SELECT max(run_id) FROM bronze_sales)
+"""

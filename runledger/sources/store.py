@@ -141,7 +141,9 @@ class Warehouse:
 
         ``rows`` carries a ``run_id`` column; each run present replaces its folder
         (dynamic partition overwrite). Runs listed in ``run_ids`` that have no rows
-        are cleared too: dynamic overwrite alone would keep their old rows.
+        are cleared too: dynamic overwrite alone would keep their old rows. Passing
+        ``run_ids`` evaluates ``rows`` once more to find its runs; a caller that already
+        knows its empty runs should call ``clear_runs`` instead.
         """
         schema = LAYERS[layer]
         path = self.layer_path(layer)
@@ -152,13 +154,20 @@ class Warehouse:
             .partitionBy("run_id")
             .parquet(path)
         )
-        if run_ids is None:
-            return
-        # Only runs that ended up with no rows at all; usually none or a few ids.
-        written = self.read_layer(layer).select("run_id").distinct()
-        empty_runs = run_ids.select("run_id").distinct().join(written, "run_id", "left_anti")
-        empty_rows = empty_table(self.spark, schema).drop("run_id")
-        for row in empty_runs.toLocalIterator():
+        if run_ids is not None:
+            present = rows.select("run_id").distinct()
+            self.clear_runs(layer, run_ids.select("run_id").join(present, "run_id", "left_anti"))
+
+    def clear_runs(self, layer: str, run_ids: DataFrame) -> None:
+        """Leave the given runs of a layer with no rows (their folders hold an empty file).
+
+        Overwriting a run's folder with an empty DataFrame is how Spark replaces it
+        with nothing. The run ids are brought to the driver to name the folders; they
+        are the runs that produced no rows, usually none or a few.
+        """
+        path = self.layer_path(layer)
+        empty_rows = empty_table(self.spark, LAYERS[layer]).drop("run_id")
+        for row in run_ids.distinct().toLocalIterator():
             folder = f"{path}/run_id={escape_partition_value(self.spark, row.run_id)}"
             if self._exists(folder):
                 empty_rows.write.mode("overwrite").parquet(folder)

@@ -390,3 +390,13 @@ def new_stream_store(spark: SparkSession, history: dict | None = None) -> Wareho
     """A fresh warehouse folder for a streaming job (state, checkpoints and outputs)."""
     return Warehouse.in_shared_folder(spark, history)
 
+
+
+# DuckDB reference queries, used by the tests.
+STREAM_QUALITY_ALERTS_SQL = """
+SELECT id, run_id, check_name, created_at,
+       CASE check_name WHEN 'gold_has_rows' THEN 'gold_table_refresh_required'
+                       WHEN 'bronze_min_records' THEN 'source_volume_alert'
+                       ELSE 'manual_review_' || check_name END
+FROM check_results WHERE status = 'fail'
+"""
