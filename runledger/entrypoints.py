@@ -353,7 +353,7 @@ def write_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """Store every valid run's raw rows in its own folder and read the layer back."""
     store = warehouse(spark, folder)
     bronze = _t(spark, folder, "bronze_sales")
-    refinement.write_bronze(store, bronze, run_summary(bronze))
+    refinement.write_bronze(store, refinement.valid_rows(bronze, run_summary(bronze)))
     return store.read_layer("bronze").select(*refine.SALES_OUTPUT)
 
 
@@ -362,8 +362,8 @@ def write_silver(spark: SparkSession, folder: str) -> DataFrame:
     store = warehouse(spark, folder)
     bronze = _t(spark, folder, "bronze_sales")
     summary = run_summary(bronze)
-    refinement.write_bronze(store, bronze, summary)
-    refinement.write_silver(store, summary, _now())
+    silver = refinement.write_silver(store, refinement.valid_rows(bronze, summary), summary, _now())
+    silver.unpersist()
     return store.read_layer("silver").select(*refine.SALES_OUTPUT, "ingested_at")
 
 

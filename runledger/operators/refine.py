@@ -39,13 +39,16 @@ SALES_OUTPUT = ("run_id", *SALES_COLUMNS)
 def run_summary(bronze: DataFrame) -> DataFrame:
     """One row per run: raw rows, contract violations, first arrival, validity.
 
-    Columns: run_id, records_in, violations, first_received_at, valid.
+    Columns: run_id, records_in, violations, positive_rows, first_received_at, valid.
+    A valid run has refined (silver) rows exactly when positive_rows > 0: the order
+    holding a positive amount keeps a positive survivor, as valid amounts are finite.
     """
     return (
         bronze.groupBy("run_id")
         .agg(
             F.count(F.lit(1)).alias("records_in"),
             count_where(breaks_contract()).alias("violations"),
+            count_where(positive_amount("amount")).alias("positive_rows"),
             F.min("received_at").alias("first_received_at"),
         )
         .withColumn("valid", F.col("violations") == 0)

@@ -6,8 +6,8 @@ One call refines any number of runs with a single plan per step (no loop over ru
 2. runs breaking the sales contract are failed and write nothing;
 3. valid runs' raw rows replace their bronze folders;
 4. silver (per-order survivor with a positive amount, stamped ``ingested_at``) is built
-   from the written bronze and replaces each run's silver folder;
-5. daily totals are built from the written silver; the mart is replaced with the totals
+   from the same validated rows and replaces each run's silver folder;
+5. daily totals are built from the same silver rows; the mart is replaced with the totals
    of the last run in arrival order, even when that run has none;
 6. the two built-in checks of every valid run are appended in one write;
 7. a terminal ``success`` or ``failed`` event per run is appended with its counts.
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,34 +81,28 @@ def in_run_order(runs: DataFrame) -> DataFrame:
     return runs.orderBy("first_received_at", "run_id")
 
 
-def write_bronze(store: Warehouse, bronze: DataFrame, summary: DataFrame) -> None:
-    """Replace the bronze folder of every valid run with its raw rows (never empty)."""
-    valid = summary.where("valid").select("run_id")
-    store.write_runs("bronze", bronze.join(valid, "run_id", "left_semi"))
+def valid_rows(bronze: DataFrame, summary: DataFrame) -> DataFrame:
+    """Raw rows of the runs that meet the sales contract."""
+    return bronze.join(summary.where("valid").select("run_id"), "run_id", "left_semi")
 
 
-def write_silver(store: Warehouse, summary: DataFrame, now: datetime) -> None:
-    """Build silver from the stored bronze of the valid runs and replace their folders.
-
-    A valid run whose silver is empty keeps no old rows: ``clear_empty_silver`` runs
-    once its gold counts are known.
-    """
-    valid = summary.where("valid").select("run_id")
-    stored = store.read_layer("bronze").join(valid, "run_id", "left_semi")
-    silver = refined_sales(stored).withColumn("ingested_at", _clock(now))
-    store.write_runs("silver", silver)
+def write_bronze(store: Warehouse, rows: DataFrame) -> None:
+    """Replace the bronze folder of every run in ``rows`` with its raw rows (never empty)."""
+    store.write_runs("bronze", rows)
 
 
-def clear_empty_silver(store: Warehouse, summary: DataFrame, gold_counts: DataFrame) -> None:
-    """Clear the silver of valid runs without any refined row (no daily totals)."""
-    valid = summary.where("valid").select("run_id")
-    store.clear_runs("silver", valid.join(gold_counts, "run_id", "left_anti"))
+def write_silver(store: Warehouse, rows: DataFrame, summary: DataFrame, now: datetime) -> DataFrame:
+    """Refine valid raw rows into silver, replace each run's silver folder, return silver.
 
-
-def gold_from_silver(store: Warehouse, summary: DataFrame) -> DataFrame:
-    """Daily totals per (run_id, sale_date) from the stored silver of the valid runs."""
-    valid = summary.where("valid").select("run_id")
-    return daily_totals(store.read_layer("silver").join(valid, "run_id", "left_semi"))
+    The returned DataFrame is persisted (memory and disk) so the daily totals reuse it
+    instead of deduplicating again or listing every run folder just written; a lost
+    block is recomputed from the immutable input. A valid run without any positive
+    amount has no silver rows; its folder is cleared so no earlier rows survive.
+    """
+    silver = refined_sales(rows).withColumn("ingested_at", _clock(now)).persist(StorageLevel.MEMORY_AND_DISK)
+    store.write_runs("silver", silver)
+    store.clear_runs("silver", summary.where("valid AND positive_rows = 0").select("run_id"))
+    return silver
 
 
 def last_run(summary: DataFrame) -> DataFrame:
@@ -140,12 +135,13 @@ def refine_runs(
     )
     store.append_with_ids("run_log", status_events(running, dag_id, now))
     try:
-        write_bronze(store, bronze, summary)
-        write_silver(store, summary, now)
-        gold = gold_from_silver(store, summary).checkpoint()
+        rows = valid_rows(bronze, summary)
+        write_bronze(store, rows)
+        silver = write_silver(store, rows, summary, now)
+        gold = daily_totals(silver).checkpoint()
+        silver.unpersist()
         publish_last_run(store, gold, summary, now)
-        gold_counts = gold.groupBy("run_id").agg(F.count(F.lit(1)).alias("records_out")).checkpoint()
-        clear_empty_silver(store, summary, gold_counts)
+        gold_counts = gold.groupBy("run_id").agg(F.count(F.lit(1)).alias("records_out"))
         outcome = contract_outcome(summary, gold_counts).checkpoint()
         checks = builtin_checks(outcome.where(F.col("status") == SUCCESS)).withColumn(
             "created_at", _clock(now)

@@ -65,6 +65,17 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def clustered_by_run(rows: DataFrame, *spread: str) -> DataFrame:
+    """Range-partition rows by run_id (then ``spread``) before a per-run folder write.
+
+    Without it every task writes one file per run it holds, so a write of R runs from
+    P partitions makes up to R x P small files. Range partitioning gives each task a
+    contiguous slice of runs, so the write makes about R + P files, while the extra
+    key(s) still split one very large run across several tasks.
+    """
+    return rows.repartitionByRange(F.col("run_id"), *[F.col(c) for c in spread])
+
+
 def escape_partition_value(spark: SparkSession, value: str) -> str:
     """Escape a partition value exactly as Spark names partition folders."""
     utils = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
@@ -148,7 +159,7 @@ class Warehouse:
         schema = LAYERS[layer]
         path = self.layer_path(layer)
         (
-            conform(rows, schema)
+            clustered_by_run(conform(rows, schema), "order_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id")

@@ -43,7 +43,7 @@ from runledger.operators.refine import daily_totals
 from runledger.plans.healing import HEALER_MODES_ON, record_actions
 from runledger.plans.refinement import DEFAULT_DAG_ID, refine_runs
 from runledger.sources.schemas import BRONZE_SALES, QUALITY_ALERTS, TABLES
-from runledger.sources.store import Warehouse
+from runledger.sources.store import Warehouse, clustered_by_run
 from runledger.sources.tables import read_parquet
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -140,7 +140,8 @@ def stream_daily_sales(store: Warehouse, sales: DataFrame, trigger: dict | None
             merged = merged.unionByName(kept.withColumn("_new", F.lit(0)))
         merged = merged.drop("_new").checkpoint()
         (
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            clustered_by_run(merged, "order_id").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id").parquet(survivors_path)
         )
         totals = daily_totals(merged.where(positive_amount("amount")))
@@ -173,7 +174,7 @@ def _replace_runs(spark: SparkSession, rows: DataFrame, runs: DataFrame, path: s
     markers = empty.select("run_id", F.lit(False).alias("_present"))
     full = rows.withColumn("_present", F.lit(True)).unionByName(markers, allowMissingColumns=True)
     (
-        full.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        clustered_by_run(full).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id").parquet(path)
     )
 
@@ -205,7 +206,7 @@ def stream_refine_runs(
         if store._exists(marker):
             return
         (
-            batch.withColumn("batch_id", F.lit(batch_id))
+            clustered_by_run(batch.withColumn("batch_id", F.lit(batch_id)), "order_id")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id", "batch_id").parquet(raw)
         )

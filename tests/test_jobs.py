@@ -185,3 +185,13 @@ def test_healing_order_of_checks_and_skips(spark):
         "gold_table_refresh_required", "manual_review_a", "manual_review_z", "source_volume_alert"
     ]
     assert [(r.action_name, r.status) for r in planned if r.run_id == "no_checks"] == [("quality_gate", "skipped")]
+
+
+def test_rerun_with_no_positive_amount_clears_old_silver(spark):
+    store = Warehouse.in_shared_folder(spark)
+    refinement.refine_runs(store, _sales(spark, [_row("a", "r", 10.0)]), NOW)
+    assert store.read_run("silver", "r").count() == 1
+    again = refinement.refine_runs(store, _sales(spark, [_row("a", "r", -10.0)]), NOW).first()
+    assert again.status == "success" and again.records_out == 0
+    assert store.read_run("silver", "r").count() == 0
+    assert store.read("daily_sales_mart").count() == 0
