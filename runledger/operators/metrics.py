@@ -99,11 +99,17 @@ def metrics_snapshot(
     run_log: DataFrame, check_results: DataFrame, healing_actions: DataFrame, mart: DataFrame
 ) -> DataFrame:
     """All ten gauges as (metric, status, value); ten zeros on empty tables."""
-    latest = latest_run_counts(run_log)
+    latest = latest_run_counts(run_log).select(
+        F.explode(
+            F.array(
+                F.struct(F.lit(LAST_RECORDS_IN).alias("metric"), F.col("records_in").alias("value")),
+                F.struct(F.lit(LAST_RECORDS_OUT).alias("metric"), F.col("records_out").alias("value")),
+            )
+        ).alias("x")
+    ).select("x.metric", F.lit(None).cast("string").alias("status"), F.col("x.value").cast("double").alias("value"))
     return (
         _series(runs_by_status(run_log), PIPELINE_RUNS, "status", "runs")
-        .unionByName(_series(latest, LAST_RECORDS_IN, None, "records_in"))
-        .unionByName(_series(latest, LAST_RECORDS_OUT, None, "records_out"))
+        .unionByName(latest)
         .unionByName(_series(quality_failures(check_results), QUALITY_FAILURES, None, "failures"))
         .unionByName(_series(healing_by_status(healing_actions), HEALING_ACTIONS, "status", "actions"))
         .unionByName(_series(mart_row_count(mart), MART_ROWS, None, "rows"))

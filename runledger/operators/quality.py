@@ -153,42 +153,39 @@ def check_failure_streaks(check_results: DataFrame) -> DataFrame:
     """Per check: longest and current streak of consecutive failing runs.
 
     Runs of a check are ordered by their earliest row for it, then run_id. A streak
-    is identified by the number of non-failing runs before it (gaps and islands),
-    so the window only needs a running sum over one row per (check, run).
+    is identified by the number of non-failing runs before it (gaps and islands).
+    One window pass over one row per (check, run) gives that number plus the check's
+    totals; two aggregation levels then give the streak lengths, with no join.
     """
     per_run = check_results.groupBy("check_name", "run_id").agg(
         F.min("created_at").alias("first_at"),
         F.max((F.col("status") == FAIL).cast("int")).alias("failed"),
     )
-    order = Window.partitionBy("check_name").orderBy("first_at", "run_id")
-    marked = per_run.withColumn(
-        "passes_before",
-        F.sum(1 - F.col("failed")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    )
-    streaks = marked.where(F.col("failed") == 1).groupBy("check_name", "passes_before").agg(
-        F.count(F.lit(1)).alias("length")
+    ordered = Window.partitionBy("check_name").orderBy("first_at", "run_id")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    passes = 1 - F.col("failed")
+    marked = per_run.select(
+        "check_name",
+        "failed",
+        F.sum(passes).over(running).alias("passes_before"),
+        F.sum(passes).over(whole).alias("passes"),
+        F.count(F.lit(1)).over(whole).alias("runs"),
+        F.last("run_id").over(whole).alias("last_run_id"),
     )
-    totals = marked.groupBy("check_name").agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.max(F.struct("first_at", "run_id")).alias("last"),
-        F.sum(1 - F.col("failed")).alias("passes"),
+    islands = marked.groupBy("check_name", "passes_before").agg(
+        F.sum("failed").alias("length"),
+        F.first("passes").alias("passes"),
+        F.first("runs").alias("runs"),
+        F.first("last_run_id").alias("last_run_id"),
     )
-    best = streaks.groupBy("check_name").agg(F.max("length").alias("longest_streak"))
-    current = streaks.select("check_name", "passes_before", F.col("length").alias("current_streak"))
-    return (
-        totals.join(best, "check_name", "left")
-        .join(
-            current,
-            (totals.check_name == current.check_name) & (totals.passes == current.passes_before),
-            "left",
-        )
-        .select(
-            totals.check_name,
-            "runs",
-            F.coalesce("longest_streak", F.lit(0)).cast("long").alias("longest_streak"),
-            F.coalesce("current_streak", F.lit(0)).cast("long").alias("current_streak"),
-            F.col("last.run_id").alias("last_run_id"),
-        )
+    return islands.groupBy("check_name").agg(
+        F.first("runs").cast("long").alias("runs"),
+        F.max("length").cast("long").alias("longest_streak"),
+        F.coalesce(F.max(F.when(F.col("passes_before") == F.col("passes"), F.col("length"))), F.lit(0))
+        .cast("long")
+        .alias("current_streak"),
+        F.first("last_run_id").alias("last_run_id"),
     )
 
 

@@ -61,7 +61,7 @@ def enforce_schema(bronze: DataFrame) -> DataFrame:
     Values pass unchanged; zero or negative amounts and odd spellings meet the
     contract. Rows of a breaking run are all withheld (that run is reported as failed).
     """
-    bad_runs = bronze.where(breaks_contract()).select("run_id")
+    bad_runs = bronze.where(breaks_contract()).select("run_id").distinct()
     return bronze.join(bad_runs, "run_id", "left_anti").select(*SALES_OUTPUT)
 
 
