@@ -97,6 +97,20 @@ def survivor_rank() -> Column:
     )
 
 
+def survivor_order() -> list[Column]:
+    """The same preference as ``survivor_rank``, as window ordering columns."""
+    amount_missing = ~is_number("amount")
+    return [
+        amount_missing.asc(),
+        F.when(~amount_missing, -F.col("amount")).asc(),
+        F.col("received_at").asc_nulls_last(),
+        F.col("sale_date").asc_nulls_last(),
+        F.col("customer_id").asc_nulls_last(),
+        F.col("quantity").asc_nulls_last(),
+        F.col("country").asc_nulls_last(),
+    ]
+
+
 def cents(c: str | Column = "amount") -> Column:
     """Amount in whole cents, rounded half up on its shortest decimal form.
 

@@ -5,9 +5,10 @@ runs use the same plan. Orders are never merged across runs.
 
 Scale notes
 -----------
-* The dedup is a grouped ``min`` over a sort-key struct, not a window: Spark runs it
-  as a partial aggregate before the shuffle, so an order (or run) repeated millions
-  of times is collapsed map-side instead of landing whole in one task.
+* The dedup is ``row_number() = 1`` per order: Spark runs a partial
+  ``WindowGroupLimit`` before the shuffle, so an order (or run) repeated millions of
+  times is collapsed map-side instead of landing whole in one task. (The streaming
+  dedup uses a grouped ``min`` over the same sort key, which streams support.)
 * Per-run facts (row counts, contract violations) are small grouped aggregates; the
   sales rows are joined to them on ``run_id`` and adaptive execution broadcasts the
   run list when its measured size is small, otherwise it uses a shuffle join with
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import (
@@ -29,7 +30,7 @@ from runledger.functions.columns import (
     half_up_mean_cents,
     money_from_cents,
     positive_amount,
-    survivor_rank,
+    survivor_order,
     violation_reasons,
 )
 
@@ -78,17 +79,16 @@ def dedup_orders(bronze: DataFrame) -> DataFrame:
     Null and NaN amounts rank below every number; equal amounts go to the earliest
     received_at, then the smallest sale_date, customer_id, quantity, country (nulls
     last). Exact repeats collapse to one row.
+
+    Written as ``row_number() = 1`` over (run_id, order_id): Spark plans a partial
+    ``WindowGroupLimit`` before the shuffle, so each map task keeps only its best row
+    per order and a hot order or run is collapsed before it is shuffled.
     """
-    payload = F.struct(*[F.col(c) for c in SALES_COLUMNS if c != "order_id"], "received_at")
-    best = (
-        bronze.groupBy("run_id", "order_id")
-        .agg(F.min(F.struct(survivor_rank().alias("rank"), payload.alias("row"))).alias("best"))
-    )
-    return best.select(
-        "run_id",
-        "order_id",
-        *[F.col(f"best.row.{c}").alias(c) for c in SALES_COLUMNS if c != "order_id"],
-        F.col("best.row.received_at").alias("received_at"),
+    best_first = Window.partitionBy("run_id", "order_id").orderBy(*survivor_order())
+    return (
+        bronze.withColumn("_rank", F.row_number().over(best_first))
+        .where(F.col("_rank") == 1)
+        .select("run_id", *SALES_COLUMNS, "received_at")
     )
 
 

@@ -43,7 +43,7 @@ from runledger.operators.refine import daily_totals
 from runledger.plans.healing import HEALER_MODES_ON, record_actions
 from runledger.plans.refinement import DEFAULT_DAG_ID, refine_runs
 from runledger.sources.schemas import BRONZE_SALES, QUALITY_ALERTS, TABLES
-from runledger.sources.store import Warehouse, clustered_by_run
+from runledger.sources.store import Warehouse, clustered_by_run, escape_partition_value
 from runledger.sources.tables import read_parquet
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -193,7 +193,9 @@ def stream_refine_runs(
 
     Each batch lands its rows under ``raw/run_id=<id>/batch_id=<n>`` (replaced on
     replay), then refines the touched runs on all their rows so far with the batch
-    refinement job. A marker per finished batch keeps a replayed batch from
+    refinement job. Only the touched runs' folders are listed and read (their ids,
+    one per run in the batch, name the folders), so the cost of a batch follows the
+    runs it touches, not the size of the landing area. A marker per finished batch keeps a replayed batch from
     refining twice. Returns one row per run with its latest outcome and attempts.
     """
     raw = store.path("raw_sales")
@@ -210,10 +212,11 @@ def stream_refine_runs(
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id", "batch_id").parquet(raw)
         )
-        touched = batch.select("run_id").distinct()
+        touched = [r.run_id for r in batch.select("run_id").distinct().collect()]
+        folders = [f"{raw}/run_id={escape_partition_value(spark, run_id)}" for run_id in touched]
         rows = (
-            spark.read.schema(BRONZE_SALES).parquet(raw)
-            .join(touched, "run_id", "left_semi")
+            spark.read.schema(BRONZE_SALES).option("basePath", raw).parquet(*folders)
+            .select(*BRONZE_SALES.fieldNames())
         )
         refine_runs(store, rows, clock(), dag_id)
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
@@ -287,7 +290,7 @@ def stream_healing(
     mapping = action_mapping(store.spark)
 
     def heal(batch: DataFrame, batch_id: int) -> None:
-        named = batch.where(F.col("status") == FAIL).select("run_id").distinct()
+        named = batch.select("run_id").distinct()
         pending = named.join(handled_runs(store.read("healing_actions")), "run_id", "left_anti")
         planned = plan_actions(pending, check_table, mapping).where(F.col("status") == SUCCESS).checkpoint()
         if not planned.isEmpty():

@@ -14,7 +14,7 @@ from runledger.plans import healing as healing_jobs
 from runledger.plans import refinement
 from runledger.sources.schemas import BRONZE_SALES, TABLES
 from runledger.sources.store import Warehouse
-from runledger.sources.tables import read_table
+from runledger.sources.tables import read_table, table_path
 
 NOW = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
@@ -195,3 +195,21 @@ def test_rerun_with_no_positive_amount_clears_old_silver(spark):
     assert again.status == "success" and again.records_out == 0
     assert store.read_run("silver", "r").count() == 0
     assert store.read("daily_sales_mart").count() == 0
+
+
+def test_command_line_jobs(spark, small_folder, tmp_path):
+    from runledger.__main__ import main
+
+    warehouse = str(tmp_path / "warehouse")
+    sales = table_path(small_folder, "bronze_sales")
+    main(["refine", "--sales", sales, "--warehouse", warehouse])
+    main(["resume", "--sales", sales, "--warehouse", warehouse])
+    main(["heal", "--warehouse", warehouse])
+    main(["drain", "--warehouse", warehouse])
+    main(["metrics", "--warehouse", warehouse, "--out", str(tmp_path / "snapshots")])
+    store = Warehouse(spark, warehouse)
+    log = store.read("run_log")
+    runs = read_table(spark, small_folder, "bronze_sales").select("run_id").distinct().count()
+    # resume found nothing unfinished, so each run has exactly one attempt
+    assert log.where("status = 'running'").count() == runs
+    assert spark.read.parquet(str(tmp_path / "snapshots")).count() == 10

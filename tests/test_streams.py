@@ -8,7 +8,7 @@ import pytest
 from compare import assert_same_rows, spark_rows
 from conftest import duck_for
 
-from runledger.operators import healing, metrics, refine
+from runledger.operators import metrics, refine
 from runledger.plans import healing as healing_jobs
 from runledger.plans import refinement
 from runledger.sources.schemas import TABLES
