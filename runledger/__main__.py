@@ -1,4 +1,4 @@
-"""Command line for scheduled runs: ``spark-submit -m runledger <command> ...``.
+"""Command line for scheduled runs: ``spark-submit runledger/__main__.py <command> ...``.
 
 Commands
   refine   --sales PATH --warehouse PATH [--dag-id ID]   refine every run of a sales folder

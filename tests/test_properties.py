@@ -98,3 +98,21 @@ def test_no_python_or_cartesian_on_data_paths(spark, folder):
         text = df._jdf.queryExecution().executedPlan().toString()
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert bad not in text
+
+
+def test_generated_sales_ranges_and_determinism(spark):
+    from runledger.sources.generator import generate_sales
+
+    day = date(2026, 3, 9)
+    first = generate_sales(spark, day, rows=2000, partitions=4)
+    again = generate_sales(spark, day, rows=2000, partitions=1)
+    assert sorted(spark_rows(first)) == sorted(spark_rows(again))
+    stats = first.selectExpr(
+        "count(*) n", "count(DISTINCT order_id) ids", "min(amount) lo", "max(amount) hi",
+        "min(quantity) qlo", "max(quantity) qhi", "min(sale_date) d0", "max(sale_date) d1",
+        "count(DISTINCT customer_id) customers", "max(length(order_id)) len",
+    ).first()
+    assert stats.n == stats.ids == 2000
+    assert 10.0 <= stats.lo and stats.hi <= 500.0 and stats.qlo >= 1 and stats.qhi <= 8
+    assert stats.d0 >= date(2026, 3, 3) and stats.d1 <= day
+    assert stats.customers <= 90 and stats.len == len("order-20260309-0001")
