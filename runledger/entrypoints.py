@@ -47,31 +47,38 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def enforce_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows of runs that meet the typed non-null sales contract; breaking runs are withheld whole."""
     return refine.enforce_schema(_t(spark, folder, "bronze_sales"))
 
 
 def reject_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine view: raw rows breaking the contract, with the list of broken rules."""
     return refine.reject_invalid_rows(_t(spark, folder, "bronze_sales"))
 
 
 def dedup_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per order within each run (highest amount, then the tie-break order)."""
     return refine.dedup_orders(_t(spark, folder, "bronze_sales")).select(*refine.SALES_OUTPUT)
 
 
 def positive_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated rows kept only with a finite amount above zero (filter after the dedup)."""
     return refine.refined_sales(_t(spark, folder, "bronze_sales")).select(*refine.SALES_OUTPUT)
 
 
 def audit_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Refined rows stamped with one ingestion time, the snapshot's clock."""
     rows = refine.refined_sales(_t(spark, folder, "bronze_sales")).select(*refine.SALES_OUTPUT)
     return refine.audit_timestamps(rows, snapshot_time(spark, folder))
 
 
 def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily order count, exact total and half-up mean amount per run and sale date."""
     return refine.daily_sales(_t(spark, folder, "bronze_sales"))
 
 
 def record_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: raw rows read and daily gold rows produced, 0 for runs that produce none."""
     return refine.record_counts(_t(spark, folder, "bronze_sales"))
 
 
@@ -79,28 +86,34 @@ def record_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_bronze_min_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume check per raw run: pass at 100 raw rows or more."""
     counts = refine.record_counts(_t(spark, folder, "bronze_sales"))
     return quality.bronze_min_records(counts).select(*quality.CHECK_COLUMNS)
 
 
 def check_gold_has_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Output check per raw run: pass when the run yields at least one daily total."""
     counts = refine.record_counts(_t(spark, folder, "bronze_sales"))
     return quality.gold_has_rows(counts).select(*quality.CHECK_COLUMNS)
 
 
 def custom_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every configured rule evaluated on every raw run, with verdict and mapped action."""
     return quality.custom_checks(_t(spark, folder, "bronze_sales"), _t(spark, folder, "check_rules"))
 
 
 def failed_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every failed check evaluation, repeats and all attempts kept."""
     return healing.failed_checks(_t(spark, folder, "check_results"))
 
 
 def check_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per check name: passes, failures, other outcomes, runs and failure share."""
     return quality.check_failure_rates(_t(spark, folder, "check_results"))
 
 
 def check_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per check: longest and current streak of consecutive failing runs."""
     return quality.check_failure_streaks(_t(spark, folder, "check_results"))
 
 
@@ -108,24 +121,29 @@ def check_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pending_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs with a failed check and no successful or skipped healing action."""
     return healing.pending_runs(_t(spark, folder, "check_results"), _t(spark, folder, "healing_actions"))
 
 
 def pending_runs_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten pending runs the next healing sweep takes (greatest ids first)."""
     return healing.pending_runs_batch(pending_runs(spark, folder))
 
 
 def mapped_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """One repair action per run and failed check that has an automatic repair."""
     found = healing.mapped_actions(_t(spark, folder, "check_results"), healing.action_mapping(spark))
     return found.select("run_id", "check_name", "action_name", "status")
 
 
 def manual_review_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """One manual review per run and failed check without an automatic repair."""
     found = healing.manual_review_actions(_t(spark, folder, "check_results"), healing.action_mapping(spark))
     return found.select("run_id", "check_name", "action_name", "status")
 
 
 def skipped_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality-gate skip for each logged run without any failed check."""
     runs = _t(spark, folder, "run_log").select("run_id")
     return healing.skipped_runs(runs, _t(spark, folder, "check_results")).select(
         "run_id", "action_name", "status"
@@ -133,14 +151,17 @@ def skipped_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def healing_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per handled run, the time from its first failure to its first handling action."""
     return healing.healing_latency(_t(spark, folder, "check_results"), _t(spark, folder, "healing_actions"))
 
 
 def duplicate_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """Actions recorded more than once for the same run, name and state."""
     return healing.duplicate_actions(_t(spark, folder, "healing_actions"))
 
 
 def pending_run_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending runs with how long their oldest failure has waited, at the snapshot's clock."""
     return healing.pending_run_age(
         _t(spark, folder, "check_results"), _t(spark, folder, "healing_actions"), snapshot_time(spark, folder)
     )
@@ -150,26 +171,32 @@ def pending_run_age(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def runs_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Run-log events per state (running, success, failed), zero when absent."""
     return metrics.runs_by_status(_t(spark, folder, "run_log"))
 
 
 def quality_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time count of failed check rows."""
     return metrics.quality_failures(_t(spark, folder, "check_results"))
 
 
 def healing_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Healing actions per state (success, skipped, failed), zero when absent."""
     return metrics.healing_by_status(_t(spark, folder, "healing_actions"))
 
 
 def mart_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows currently in the daily sales mart."""
     return metrics.mart_row_count(_t(spark, folder, "daily_sales_mart"))
 
 
 def latest_run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records in and out of the latest finished attempt, zeros when there is none."""
     return metrics.latest_run_counts(_t(spark, folder, "run_log"))
 
 
 def metrics_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """All ten health gauges at once from the three logs and the mart."""
     return metrics.metrics_snapshot(
         _t(spark, folder, "run_log"),
         _t(spark, folder, "check_results"),
@@ -179,6 +206,7 @@ def metrics_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metric_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine log-derived gauges on an hourly time grid, as the dashboard charts them."""
     return metrics.metric_history(
         spark,
         _t(spark, folder, "run_log"),
@@ -189,22 +217,27 @@ def metric_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metric_last_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest non-null sample per series in the six hours before the snapshot's clock."""
     return metrics.metric_last_not_null(_t(spark, folder, "metric_samples"), snapshot_time(spark, folder))
 
 
 def metric_threshold_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each quality-failure sample with its dashboard colour (green below 1, red from 1)."""
     return metrics.metric_threshold_state(_t(spark, folder, "metric_samples"))
 
 
 def metric_time_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Metric samples inside the six hours before the snapshot's clock."""
     return metrics.metric_time_range(_t(spark, folder, "metric_samples"), snapshot_time(spark, folder))
 
 
 def health_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scrape, the four documented health verdicts."""
     return metrics.health_signals(_t(spark, folder, "metric_samples"))
 
 
 def scrape_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Missed scrapes per exporter, measured against its median scrape interval."""
     return metrics.scrape_gaps(_t(spark, folder, "metric_samples"))
 
 
@@ -212,30 +245,42 @@ def scrape_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_status_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalised run status events (fixed task, terminal finish times, zero counts, cut errors)."""
     return runlog.run_status_rows(_t(spark, folder, "run_log"))
 
 
 def attempt_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each finished attempt paired with its start event, with its real duration."""
     return runlog.attempt_durations(_t(spark, folder, "run_log"))
 
 
+def run_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per attempt: its start, the terminal event closing it (or unfinished), duration."""
+    return runlog.run_attempts(_t(spark, folder, "run_log"))
+
+
 def stuck_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs whose latest event is still running past the job time limit."""
     return runlog.stuck_runs(_t(spark, folder, "run_log"), snapshot_time(spark, folder))
 
 
 def retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs with a failed attempt: failures, attempts, recovery and the last error."""
     return runlog.retry_outcomes(_t(spark, folder, "run_log"))
 
 
 def runs_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Run events per UTC day and scheduled job, by state."""
     return runlog.runs_per_day(_t(spark, folder, "run_log"))
 
 
 def dag_health_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scheduled job: runs succeeded, failed or never finished, and mean input."""
     return runlog.dag_health_summary(_t(spark, folder, "run_log"))
 
 
 def run_health_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per logged run: attempts, last state, counts, failures, actions, pending."""
     return runlog.run_health_report(
         _t(spark, folder, "run_log"), _t(spark, folder, "check_results"), _t(spark, folder, "healing_actions")
     )
@@ -245,30 +290,37 @@ def run_health_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicting_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders delivered more than once within a run with differing values."""
     return sales.conflicting_duplicates(_t(spark, folder, "bronze_sales"))
 
 
 def cross_run_repeated_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders delivered under more than one run."""
     return sales.cross_run_repeated_orders(_t(spark, folder, "bronze_sales"))
 
 
 def late_sale_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: rows sold long before, or after, the day they were received."""
     return sales.late_sale_rows(_t(spark, folder, "bronze_sales"))
 
 
 def rows_after_run_start(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs with raw rows that landed after the run had started."""
     return sales.rows_after_run_start(_t(spark, folder, "bronze_sales"), _t(spark, folder, "run_log"))
 
 
 def approx_distinct_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct customers per sale date (exact for small dates)."""
     return sales.approx_distinct_customers_daily(_t(spark, folder, "bronze_sales"))
 
 
 def approx_run_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quantiles of raw rows per run, to tune the volume threshold."""
     return sales.approx_run_size_quantiles(_t(spark, folder, "bronze_sales"))
 
 
 def run_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs whose raw volume departs from their job's recent history."""
     return sales.run_volume_anomalies(_t(spark, folder, "run_log"), _t(spark, folder, "bronze_sales"))
 
 
@@ -276,18 +328,22 @@ def run_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole mart, newest day first."""
     return reports.report_daily_sales(_t(spark, folder, "daily_sales_mart"))
 
 
 def report_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Run-log events with counts, newest first."""
     return reports.report_runs(_t(spark, folder, "run_log"))
 
 
 def report_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Check results, newest first."""
     return reports.report_quality(_t(spark, folder, "check_results"))
 
 
 def report_healing(spark: SparkSession, folder: str) -> DataFrame:
+    """Healing actions, newest first."""
     return reports.report_healing(_t(spark, folder, "healing_actions"))
 
 
@@ -297,6 +353,7 @@ def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows breaking the declared table constraints and the raw sales contract."""
     names = ("run_log", "check_results", "healing_actions", "daily_sales_mart", "bronze_sales")
     return constraints.check_constraints({name: _t(spark, folder, name) for name in names})
 
@@ -315,18 +372,22 @@ def _now() -> datetime:
 
 
 def refine_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Refine every raw run into bronze, silver and the mart, with checks and status events."""
     return refinement.refine_runs(warehouse(spark, folder), _t(spark, folder, "bronze_sales"), _now())
 
 
 def resume_unprocessed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Refine only the raw runs the run log shows as never finished."""
     return refinement.resume_unprocessed_runs(warehouse(spark, folder), _t(spark, folder, "bronze_sales"), _now())
 
 
 def run_and_heal(spark: SparkSession, folder: str) -> DataFrame:
+    """Refine every raw run, then heal each one whether it succeeded or failed."""
     return healing_jobs.run_and_heal(warehouse(spark, folder), _t(spark, folder, "bronze_sales"), _now())
 
 
 def heal_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Record healing actions for every logged run from all its failed checks."""
     runs = _t(spark, folder, "run_log").select("run_id").distinct()
     return healing_jobs.heal_runs(warehouse(spark, folder), runs, _now()).select(
         "run_id", "action_name", "status", "details", "outcome"
@@ -334,18 +395,22 @@ def heal_runs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heal_pending(spark: SparkSession, folder: str) -> DataFrame:
+    """One healing sweep: the ten greatest pending runs get their actions recorded."""
     return healing_jobs.heal_pending(warehouse(spark, folder), _now())
 
 
 def drain_pending_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Healing sweeps until nothing is pending; every recorded action with its sweep."""
     return healing_jobs.drain_pending_backlog(warehouse(spark, folder), _now())
 
 
 def publish_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the mart with the daily totals of the last valid run, even if it has none."""
     return refinement.publish_mart(warehouse(spark, folder), _t(spark, folder, "bronze_sales"), _now())
 
 
 def upsert_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge each valid run's daily totals into a history keyed by sale date."""
     return refinement.upsert_daily_sales(warehouse(spark, folder), _t(spark, folder, "bronze_sales"), _now())
 
 

@@ -67,6 +67,45 @@ def attempt_durations(run_log: DataFrame) -> DataFrame:
     )
 
 
+def run_attempts(run_log: DataFrame) -> DataFrame:
+    """One row per attempt: its ``running`` event and the terminal event that closes it.
+
+    A run's events are ordered by (started_at, id); every ``running`` event opens an
+    attempt, and the attempt's first ``success`` or ``failed`` event closes it. An
+    attempt never closed (killed, or still going) has outcome ``unfinished``. Events
+    before a run's first ``running`` event belong to no attempt. terminal_rows counts
+    the terminal events of the attempt (a terminal row written twice gives 2).
+    """
+    running = F.col("status") == RUNNING
+    terminal = F.col("status").isin(*TERMINAL_STATES)
+    order = Window.partitionBy("run_id").orderBy("started_at", "id")
+    numbered = run_log.withColumn(
+        "attempt",
+        F.sum(running.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    ).where(F.col("attempt") > 0)
+    position = F.struct("started_at", "id")
+    closing = F.struct(
+        "status", F.coalesce("finished_at", "started_at").alias("ended_at"), "records_in", "records_out"
+    )
+    attempts = numbered.groupBy("run_id", "attempt").agg(
+        F.min_by(F.when(running, F.struct("dag_id", "started_at")), F.when(running, position)).alias("start"),
+        F.min_by(F.when(terminal, closing), F.when(terminal, position)).alias("close"),
+        count_where(terminal).alias("terminal_rows"),
+    )
+    return attempts.select(
+        "run_id",
+        F.col("attempt").cast("int").alias("attempt"),
+        F.col("start.dag_id").alias("dag_id"),
+        F.col("start.started_at").alias("started_at"),
+        F.coalesce("close.status", F.lit("unfinished")).alias("outcome"),
+        F.col("close.ended_at").alias("ended_at"),
+        seconds_between("close.ended_at", "start.started_at").alias("duration_seconds"),
+        F.col("close.records_in").alias("records_in"),
+        F.col("close.records_out").alias("records_out"),
+        "terminal_rows",
+    )
+
+
 def latest_events(run_log: DataFrame) -> DataFrame:
     """The greatest-id event of every run (run_id, id, status, dag_id, started_at)."""
     latest = run_log.groupBy("run_id").agg(
@@ -233,3 +272,25 @@ SELECT r.run_id, attempts, last_status, ri, ro, coalesce(fc, []), coalesce(ac, [
        len(coalesce(fc, [])) > 0 AND len(coalesce(ac, [])) = 0
 FROM r LEFT JOIN f USING (run_id) LEFT JOIN a USING (run_id)
 """
+
+RUN_ATTEMPTS_SQL = """
+WITH e AS (
+  SELECT *, sum(CASE WHEN status = 'running' THEN 1 ELSE 0 END)
+              OVER (PARTITION BY run_id ORDER BY started_at, id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS attempt
+  FROM run_log),
+g AS (
+  SELECT run_id, attempt,
+         first(dag_id ORDER BY started_at, id) FILTER (WHERE status = 'running') AS dag_id,
+         first(started_at ORDER BY started_at, id) FILTER (WHERE status = 'running') AS s,
+         first(status ORDER BY started_at, id) FILTER (WHERE status IN ('success', 'failed')) AS outcome,
+         first(coalesce(finished_at, started_at) ORDER BY started_at, id)
+           FILTER (WHERE status IN ('success', 'failed')) AS ended_at,
+         first(records_in ORDER BY started_at, id) FILTER (WHERE status IN ('success', 'failed')) AS ri,
+         first(records_out ORDER BY started_at, id) FILTER (WHERE status IN ('success', 'failed')) AS ro,
+         count(*) FILTER (WHERE status IN ('success', 'failed')) AS terminal_rows
+  FROM e WHERE attempt > 0 GROUP BY run_id, attempt)
+SELECT run_id, CAST(attempt AS INTEGER), dag_id, s, coalesce(outcome, 'unfinished'), ended_at,
+       (epoch_us(ended_at) - epoch_us(s)) / 1e6, ri, ro, terminal_rows
+FROM g
+"""

@@ -113,7 +113,7 @@ class Warehouse:
             return read_parquet(self.spark, [*self.history.get(name, []), self.path(name)], LOGS[name])
         schema = REPLACED[name]
         own = read_parquet(self.spark, [self.path(name)], schema)
-        if self._exists(self.path(name)):
+        if self.exists(self.path(name)):
             return own
         return read_parquet(self.spark, self.history.get(name, []), schema)
 
@@ -180,9 +180,21 @@ class Warehouse:
         empty_rows = empty_table(self.spark, LAYERS[layer]).drop("run_id")
         for row in run_ids.distinct().toLocalIterator():
             folder = f"{path}/run_id={escape_partition_value(self.spark, row.run_id)}"
-            if self._exists(folder):
+            if self.exists(folder):
                 empty_rows.write.mode("overwrite").parquet(folder)
 
+    def read_run_folders(self, path: str, run_ids: list[str], schema: StructType) -> DataFrame:
+        """Rows of the given runs from a run-partitioned folder, listing only their folders.
+
+        Runs without a folder are skipped; with none at all the result is empty and typed.
+        """
+        folders = [f"{path}/run_id={escape_partition_value(self.spark, r)}" for r in run_ids]
+        present = [folder for folder in folders if self.exists(folder)]
+        if not present:
+            return empty_table(self.spark, schema)
+        rows = self.spark.read.schema(schema).option("basePath", path).parquet(*present)
+        return rows.select(*schema.fieldNames())
+
     def read_layer(self, layer: str) -> DataFrame:
         """All runs of a layer; run_id comes back as the exact original string."""
         return read_parquet(self.spark, [self.layer_path(layer)], LAYERS[layer])
@@ -200,7 +212,8 @@ class Warehouse:
         except AnalysisException:
             return empty_table(self.spark, schema)
 
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder exists (one file-system call)."""
         jvm = self.spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())

@@ -43,11 +43,14 @@ from runledger.operators.refine import daily_totals
 from runledger.plans.healing import HEALER_MODES_ON, record_actions
 from runledger.plans.refinement import DEFAULT_DAG_ID, refine_runs
 from runledger.sources.schemas import BRONZE_SALES, QUALITY_ALERTS, TABLES
-from runledger.sources.store import Warehouse, clustered_by_run, escape_partition_value
+from runledger.sources.store import Warehouse, clustered_by_run
 from runledger.sources.tables import read_parquet
 
 DEFAULT_TRIGGER = {"availableNow": True}
 SURVIVOR_COLUMNS = ("customer_id", "sale_date", "amount", "quantity", "country", "received_at")
+SURVIVORS = StructType(
+    [BRONZE_SALES["run_id"], BRONZE_SALES["order_id"], *[BRONZE_SALES[c] for c in SURVIVOR_COLUMNS]]
+)
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -119,7 +122,7 @@ def stream_daily_sales(store: Warehouse, sales: DataFrame, trigger: dict | None
     """Keep per-run daily totals current as sales stream in; returns the final totals.
 
     Changed survivors of a batch are merged into a survivors table partitioned by
-    run_id (only the touched runs are read and rewritten); the totals of those runs
+    run_id (only the touched runs' folders are listed, read and rewritten); the totals of those runs
     are recomputed from their survivors and replace the runs' totals. Replaying a
     batch reproduces the same survivors and totals.
     """
@@ -130,15 +133,10 @@ def stream_daily_sales(store: Warehouse, sales: DataFrame, trigger: dict | None
     def write(batch: DataFrame, batch_id: int) -> None:
         changed = batch.checkpoint()
         touched = changed.select("run_id").distinct()
-        try:
-            previous = spark.read.parquet(survivors_path).join(touched, "run_id", "left_semi")
-        except Exception:
-            previous = None
-        merged = changed.withColumn("_new", F.lit(1))
-        if previous is not None:
-            kept = previous.join(changed.select("run_id", "order_id"), ["run_id", "order_id"], "left_anti")
-            merged = merged.unionByName(kept.withColumn("_new", F.lit(0)))
-        merged = merged.drop("_new").checkpoint()
+        run_ids = [r.run_id for r in touched.collect()]
+        previous = store.read_run_folders(survivors_path, run_ids, SURVIVORS)
+        kept = previous.join(changed.select("run_id", "order_id"), ["run_id", "order_id"], "left_anti")
+        merged = changed.unionByName(kept).checkpoint()
         (
             clustered_by_run(merged, "order_id").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -195,8 +193,9 @@ def stream_refine_runs(
     replay), then refines the touched runs on all their rows so far with the batch
     refinement job. Only the touched runs' folders are listed and read (their ids,
     one per run in the batch, name the folders), so the cost of a batch follows the
-    runs it touches, not the size of the landing area. A marker per finished batch keeps a replayed batch from
-    refining twice. Returns one row per run with its latest outcome and attempts.
+    runs it touches, not the size of the landing area. A marker per finished batch
+    keeps a replayed batch from refining twice. Returns one row per run with its
+    latest outcome and attempts.
     """
     raw = store.path("raw_sales")
     done = store.path("_streams/refine/done")
@@ -205,7 +204,7 @@ def stream_refine_runs(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         marker = f"{done}/batch_id={batch_id}"
-        if store._exists(marker):
+        if store.exists(marker):
             return
         (
             clustered_by_run(batch.withColumn("batch_id", F.lit(batch_id)), "order_id")
@@ -213,12 +212,7 @@ def stream_refine_runs(
             .partitionBy("run_id", "batch_id").parquet(raw)
         )
         touched = [r.run_id for r in batch.select("run_id").distinct().collect()]
-        folders = [f"{raw}/run_id={escape_partition_value(spark, run_id)}" for run_id in touched]
-        rows = (
-            spark.read.schema(BRONZE_SALES).option("basePath", raw).parquet(*folders)
-            .select(*BRONZE_SALES.fieldNames())
-        )
-        refine_runs(store, rows, clock(), dag_id)
+        refine_runs(store, store.read_run_folders(raw, touched, BRONZE_SALES), clock(), dag_id)
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
 
     _run(

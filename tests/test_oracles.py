@@ -45,6 +45,7 @@ CASES = {
     "scrape_gaps": (ep.scrape_gaps, metrics.SCRAPE_GAPS_SQL),
     "run_status_rows": (ep.run_status_rows, runlog.RUN_STATUS_ROWS_SQL),
     "attempt_durations": (ep.attempt_durations, runlog.ATTEMPT_DURATIONS_SQL),
+    "run_attempts": (ep.run_attempts, runlog.RUN_ATTEMPTS_SQL),
     "stuck_runs": (ep.stuck_runs, runlog.STUCK_RUNS_SQL),
     "retry_outcomes": (ep.retry_outcomes, runlog.RETRY_OUTCOMES_SQL),
     "runs_per_day": (ep.runs_per_day, runlog.RUNS_PER_DAY_SQL),
