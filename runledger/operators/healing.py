@@ -52,8 +52,12 @@ def failed_names(check_results: DataFrame) -> DataFrame:
 
 
 def handled_runs(healing_actions: DataFrame) -> DataFrame:
-    """Run ids with an action in status success or skipped (repeats possible)."""
-    return healing_actions.where(F.col("status").isin(*HANDLED_ACTION_STATES)).select("run_id")
+    """Distinct run ids with an action in status success or skipped.
+
+    Distinct so that, as the build side of an anti join, it is bounded by the number
+    of runs rather than the number of log rows.
+    """
+    return healing_actions.where(F.col("status").isin(*HANDLED_ACTION_STATES)).select("run_id").distinct()
 
 
 def pending_runs(check_results: DataFrame, healing_actions: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ def manual_review_actions(check_results: DataFrame, mapping: DataFrame) -> DataF
 
 def skipped_runs(requested_runs: DataFrame, check_results: DataFrame) -> DataFrame:
     """A quality-gate skip for each requested run without any failed check."""
-    failing = check_results.where(F.col("status") == FAIL).select("run_id")
+    failing = check_results.where(F.col("status") == FAIL).select("run_id").distinct()
     return (
         requested_runs.select("run_id")
         .distinct()
@@ -182,7 +186,7 @@ def pending_run_age(check_results: DataFrame, healing_actions: DataFrame, as_of:
     )
 
 
-# DuckDB reference queries over the logs, used by the tests.
+# DuckDB queries stating the expected results over the logs, used by the tests.
 PENDING_RUNS_SQL = """
 SELECT run_id, count(*) AS failures FROM check_results
 WHERE status = 'fail'

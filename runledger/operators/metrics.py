@@ -307,7 +307,7 @@ def scrape_gaps(samples: DataFrame, tolerance: float = 1.5) -> DataFrame:
     )
 
 
-# DuckDB reference queries, used by the tests.
+# DuckDB queries stating the expected results, used by the tests.
 RUNS_BY_STATUS_SQL = """
 SELECT s.status, (SELECT count(*) FROM run_log r WHERE r.status = s.status) AS runs
 FROM (VALUES ('running'), ('success'), ('failed')) s(status)

@@ -189,7 +189,7 @@ def check_failure_streaks(check_results: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference queries, used by the tests.
+# DuckDB queries stating the expected results, used by the tests.
 CHECK_BRONZE_MIN_RECORDS_SQL = """
 SELECT run_id, 'bronze_min_records', CASE WHEN count(*) >= 100 THEN 'pass' ELSE 'fail' END,
        CAST(count(*) AS DOUBLE), CAST(100 AS DOUBLE)

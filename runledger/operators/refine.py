@@ -153,7 +153,7 @@ def record_counts(bronze: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference queries over the raw table, used by the tests.
+# DuckDB queries stating the expected results over the raw table, used by the tests.
 REFINED_SALES_SQL = """
 WITH ranked AS (
   SELECT *, row_number() OVER (

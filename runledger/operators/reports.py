@@ -38,7 +38,7 @@ def report_healing(healing_actions: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference queries, used by the tests (row order is compared separately).
+# DuckDB queries stating the expected results, used by the tests (row order is compared separately).
 REPORT_DAILY_SALES_SQL = "SELECT * FROM daily_sales_mart ORDER BY sale_date DESC"
 REPORT_RUNS_SQL = """
 SELECT run_id, status, records_in, records_out, started_at, finished_at FROM run_log

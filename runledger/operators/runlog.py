@@ -208,7 +208,7 @@ def run_health_report(run_log: DataFrame, check_results: DataFrame, healing_acti
     )
 
 
-# DuckDB reference queries, used by the tests.
+# DuckDB queries stating the expected results, used by the tests.
 RUN_STATUS_ROWS_SQL = """
 SELECT id, run_id, dag_id, 'run_spark_pipeline', status, started_at,
        CASE WHEN status IN ('success', 'failed') THEN started_at END,

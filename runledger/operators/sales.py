@@ -184,7 +184,7 @@ def run_volume_anomalies(
     )
 
 
-# DuckDB reference queries, used by the tests.
+# DuckDB queries stating the expected results, used by the tests.
 CONFLICTING_DUPLICATES_SQL = """
 WITH v AS (SELECT run_id, order_id, customer_id, sale_date, amount, quantity, country, count(*) AS n
            FROM bronze_sales GROUP BY ALL)

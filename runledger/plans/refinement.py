@@ -226,7 +226,7 @@ def upsert_daily_sales(store: Warehouse, bronze: DataFrame, now: datetime) -> Da
     )
 
 
-# DuckDB reference queries, used by the tests.
+# DuckDB queries stating the expected results, used by the tests.
 RUN_OUTCOME_CTE = """
 ranked AS (
   SELECT *, row_number() OVER (

@@ -108,7 +108,7 @@ def contract_breaking_rows(bronze: DataFrame) -> DataFrame:
     return bronze.where(breaks_contract())
 
 
-# DuckDB reference query, used by the tests.
+# DuckDB query stating the expected result, used by the tests.
 CHECK_CONSTRAINTS_SQL = """
 WITH n AS (
   SELECT 'run_log' AS t, 'id_not_null' AS c, count(*) FILTER (WHERE id IS NULL) AS v FROM run_log

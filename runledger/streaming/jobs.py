@@ -390,7 +390,7 @@ def new_stream_store(spark: SparkSession, history: dict | None = None) -> Wareho
 
 
 
-# DuckDB reference queries, used by the tests.
+# DuckDB queries stating the expected results, used by the tests.
 STREAM_QUALITY_ALERTS_SQL = """
 SELECT id, run_id, check_name, created_at,
        CASE check_name WHEN 'gold_has_rows' THEN 'gold_table_refresh_required'

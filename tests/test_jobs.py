@@ -1,4 +1,4 @@
-"""The writing jobs against reference SQL and hand-sized edge cases."""
+"""The writing jobs against expected-result SQL and hand-sized edge cases."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ def test_upsert_daily_sales(spark, small_folder, sf001_duck):
     assert_same_rows(ep.upsert_daily_sales(spark, small_folder), sf001_duck, refinement.UPSERT_DAILY_SALES_SQL)
 
 
-def test_heal_runs_matches_reference(spark, folder, duck):
+def test_heal_runs_matches_expected(spark, folder, duck):
     result = ep.heal_runs(spark, folder).select("run_id", "action_name", "status", "outcome")
     assert_same_rows(result, duck, healing.HEAL_RUNS_SQL)
 

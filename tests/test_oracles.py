@@ -1,4 +1,4 @@
-"""Each batch query against its DuckDB reference query, on sf0.01 and the odd tables."""
+"""Each batch query against the DuckDB query stating its result, on sf0.01 and the odd tables."""
 
 from __future__ import annotations
 
@@ -71,7 +71,7 @@ def ducks():
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, ducks, name, scale):
+def test_matches_expected_sql(spark, ducks, name, scale):
     run, sql = CASES[name]
     folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same_rows(run(spark, folder), ducks[scale], sql)
