@@ -38,6 +38,8 @@ MART_ROWS = "mart_daily_sales_rows"
 VIEW_RANGE = timedelta(hours=6)
 RETENTION = timedelta(days=7)
 SCRAPE_STEP = timedelta(seconds=15)
+# Grid points per block of the history's prefix sums; windows run per block.
+GRID_BLOCK = 4096
 
 
 def _ts(value: datetime) -> Column:
@@ -137,6 +139,11 @@ def metric_history(
     latest finished attempt at each point is a running ``max`` of a struct ordered by
     (finish time, id). The grid spans the earliest to the latest log time, floored
     and ceiled to the step, and is generated with ``spark.range`` across partitions.
+
+    Running values are computed as a blocked prefix scan: inside blocks of
+    ``GRID_BLOCK`` grid points (windows partitioned by series and block), plus a
+    carry from all earlier blocks computed over one row per block. No window spans
+    the whole grid, so a long history at a fine step spreads over many tasks.
     """
     step_us = int(step.total_seconds() * 1_000_000)
     point = F.ceil(F.unix_micros(F.col("t")) / F.lit(step_us)).cast("long")
@@ -182,29 +189,64 @@ def metric_history(
         return spark.createDataFrame([], "ts timestamp, metric string, status string, value double")
 
     span = bounds.hi - bounds.lo + 1
+    blocks = (span + GRID_BLOCK - 1) // GRID_BLOCK
     grid = spark.range(bounds.lo, bounds.hi + 1, 1, max(1, min(span // 50_000 + 1, 2000))).withColumnRenamed("id", "g")
+    block_of = ((F.col("g") - F.lit(bounds.lo)) / F.lit(GRID_BLOCK)).cast("long")
+    block_ids = spark.range(0, blocks).withColumnRenamed("id", "block")
     series = F.array(
         *[
             F.struct(F.lit(m).alias("metric"), F.lit(s).cast("string").alias("status"))
             for m, s in HISTORY_SERIES
         ]
     )
-    grid_series = grid.select("g", F.explode(series).alias("s")).select("g", "s.metric", "s.status")
+    in_block = ["metric", "status", "block"]
+
+    # Counts: running sum inside each block of grid points, plus the total of all
+    # earlier blocks (a prefix over one row per block), so no window spans the grid.
+    sparse = counts.withColumn("block", block_of)
+    block_totals = block_ids.select("block", F.explode(series).alias("s")).select("block", "s.metric", "s.status")
+    block_totals = block_totals.join(
+        sparse.groupBy(*in_block).agg(F.sum("n").alias("bn")), in_block_keys(block_totals, sparse), "left"
+    ).select(block_totals.block, block_totals.metric, block_totals.status, F.coalesce("bn", F.lit(0)).alias("bn"))
+    before = Window.partitionBy("metric", "status").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carries = block_totals.select(*in_block, F.coalesce(F.sum("bn").over(before), F.lit(0)).alias("carry"))
+
+    grid_series = (
+        grid.select("g", F.explode(series).alias("s"))
+        .select("g", "s.metric", "s.status")
+        .withColumn("block", block_of)
+    )
     joined = grid_series.join(
-        counts,
-        (grid_series.g == counts.g)
-        & (grid_series.metric == counts.metric)
-        & grid_series.status.eqNullSafe(counts.status),
+        sparse,
+        (grid_series.g == sparse.g)
+        & (grid_series.metric == sparse.metric)
+        & grid_series.status.eqNullSafe(sparse.status),
         "left",
-    ).select(grid_series.g, grid_series.metric, grid_series.status, F.coalesce(counts.n, F.lit(0)).alias("n"))
-    running = Window.partitionBy("metric", "status").orderBy("g").rowsBetween(Window.unboundedPreceding, 0)
+    ).select(
+        grid_series.g, grid_series.metric, grid_series.status, grid_series.block,
+        F.coalesce(sparse.n, F.lit(0)).alias("n"),
+    )
+    joined = joined.join(carries, in_block_keys(joined, carries)).select(
+        joined.g, joined.metric, joined.status, joined.block, joined.n, carries.carry
+    )
+    running = Window.partitionBy(*in_block).orderBy("g").rowsBetween(Window.unboundedPreceding, 0)
     counted = joined.select(
-        "g", "metric", "status", F.sum("n").over(running).cast("double").alias("value")
+        "g", "metric", "status", (F.col("carry") + F.sum("n").over(running)).cast("double").alias("value")
     )
 
+    # Latest finished attempt: the same blocked prefix, with max instead of sum.
+    finished_blocks = finished.withColumn("block", block_of)
+    block_max = block_ids.join(
+        finished_blocks.groupBy("block").agg(F.max("r").alias("br")), "block", "left"
+    )
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    latest_carry = block_max.select("block", F.max("br").over(earlier).alias("carry"))
+    within = Window.partitionBy("block").orderBy("g").rowsBetween(Window.unboundedPreceding, 0)
     latest = (
-        grid.join(finished, "g", "left")
-        .select("g", F.max("r").over(Window.orderBy("g").rowsBetween(Window.unboundedPreceding, 0)).alias("r"))
+        grid.withColumn("block", block_of)
+        .join(finished_blocks.select("g", "r"), "g", "left")
+        .join(latest_carry, "block")
+        .select("g", F.greatest(F.col("carry"), F.max("r").over(within)).alias("r"))
     )
     records = latest.select(
         "g",
@@ -227,6 +269,15 @@ def metric_history(
     )
 
 
+def in_block_keys(left: DataFrame, right: DataFrame) -> Column:
+    """Join condition on (metric, status, block), with a null status matching null."""
+    return (
+        (left.metric == right.metric)
+        & left.status.eqNullSafe(right.status)
+        & (left.block == right.block)
+    )
+
+
 def distinct_samples(samples: DataFrame) -> DataFrame:
     """Drop exact repeated scrapes: one row per (instance, metric, status, ts)."""
     return samples.dropDuplicates(["instance", "metric", "status", "ts"])

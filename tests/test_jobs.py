@@ -213,3 +213,42 @@ def test_command_line_jobs(spark, small_folder, tmp_path):
     # resume found nothing unfinished, so each run has exactly one attempt
     assert log.where("status = 'running'").count() == runs
     assert spark.read.parquet(str(tmp_path / "snapshots")).count() == 10
+
+
+def test_metric_history_prefix_carries_across_blocks(spark, folder, duck, monkeypatch):
+    from runledger.operators import metrics
+
+    monkeypatch.setattr(metrics, "GRID_BLOCK", 97)
+    assert_same_rows(ep.metric_history(spark, folder), duck, metrics.METRIC_HISTORY_HOURLY_SQL)
+
+
+def test_crash_logs_failed_events_and_reraises(spark, monkeypatch):
+    store = Warehouse.in_shared_folder(spark)
+
+    def broken_write(self, layer, rows, run_ids=None):
+        raise RuntimeError("disk full " + "x" * 5000)  # made-up failure for the test
+
+    monkeypatch.setattr(Warehouse, "write_runs", broken_write)
+    rows = _sales(spark, [_row(f"o{i}", "r", 10.0) for i in range(3)])
+    with pytest.raises(RuntimeError, match="disk full"):
+        refinement.refine_runs(store, rows, NOW)
+    events = {r.status: r for r in store.read("run_log").collect()}
+    assert set(events) == {"running", "failed"}
+    assert len(events["failed"].error_message) == 1000
+    assert events["failed"].records_in == 3
+    assert store.read("check_results").count() == 0
+
+
+def test_pending_depends_on_action_states(spark):
+    checks = spark.createDataFrame(
+        [(1, "only_failed", "gold_has_rows", "fail", 0.0, 1.0, None, NOW),
+         (2, "skipped", "gold_has_rows", "fail", 0.0, 1.0, None, NOW),
+         (3, "passing", "gold_has_rows", "pass", 1.0, 1.0, None, NOW)],
+        TABLES["check_results"],
+    )
+    actions = spark.createDataFrame(
+        [(1, "only_failed", "gold_table_refresh_required", "failed", None, NOW),
+         (2, "skipped", "quality_gate", "skipped", None, NOW)],
+        TABLES["healing_actions"],
+    )
+    assert [r.run_id for r in healing.pending_runs(checks, actions).collect()] == ["only_failed"]
