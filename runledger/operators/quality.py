@@ -149,43 +149,55 @@ def check_failure_rates(check_results: DataFrame) -> DataFrame:
     )
 
 
-def check_failure_streaks(check_results: DataFrame) -> DataFrame:
+STREAK_BLOCK_SECONDS = 86_400
+
+
+def check_failure_streaks(check_results: DataFrame, block_seconds: int = STREAK_BLOCK_SECONDS) -> DataFrame:
     """Per check: longest and current streak of consecutive failing runs.
 
     Runs of a check are ordered by their earliest row for it, then run_id. A streak
     is identified by the number of non-failing runs before it (gaps and islands).
-    One window pass over one row per (check, run) gives that number plus the check's
-    totals; two aggregation levels then give the streak lengths, with no join.
+    That number is a prefix count, computed blockwise so no window holds all runs
+    of a check: runs fall into blocks by the time of their first row (one day by
+    default); a window inside each (check, block) counts locally, and a carry over
+    one row per block adds the passes of all earlier blocks. Streak keys are global,
+    so a streak spanning several blocks is still one streak.
     """
     per_run = check_results.groupBy("check_name", "run_id").agg(
         F.min("created_at").alias("first_at"),
         F.max((F.col("status") == FAIL).cast("int")).alias("failed"),
-    )
-    ordered = Window.partitionBy("check_name").orderBy("first_at", "run_id")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ).withColumn("block", F.floor(F.unix_micros("first_at") / F.lit(block_seconds * 1_000_000)))
     passes = 1 - F.col("failed")
-    marked = per_run.select(
-        "check_name",
-        "failed",
-        F.sum(passes).over(running).alias("passes_before"),
-        F.sum(passes).over(whole).alias("passes"),
-        F.count(F.lit(1)).over(whole).alias("runs"),
-        F.last("run_id").over(whole).alias("last_run_id"),
+    per_block = per_run.groupBy("check_name", "block").agg(F.sum(passes).alias("block_passes"))
+    earlier = Window.partitionBy("check_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carries = per_block.select(
+        "check_name", "block", F.coalesce(F.sum("block_passes").over(earlier), F.lit(0)).alias("carry")
+    )
+    inside = (
+        Window.partitionBy("check_name", "block")
+        .orderBy("first_at", "run_id")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    islands = marked.groupBy("check_name", "passes_before").agg(
-        F.sum("failed").alias("length"),
-        F.first("passes").alias("passes"),
-        F.first("runs").alias("runs"),
-        F.first("last_run_id").alias("last_run_id"),
+    marked = per_run.join(carries, ["check_name", "block"]).select(
+        "check_name", "run_id", "first_at", "failed",
+        (F.col("carry") + F.sum(passes).over(inside)).alias("passes_before"),
     )
-    return islands.groupBy("check_name").agg(
-        F.first("runs").cast("long").alias("runs"),
-        F.max("length").cast("long").alias("longest_streak"),
-        F.coalesce(F.max(F.when(F.col("passes_before") == F.col("passes"), F.col("length"))), F.lit(0))
-        .cast("long")
-        .alias("current_streak"),
-        F.first("last_run_id").alias("last_run_id"),
+    islands = marked.groupBy("check_name", "passes_before").agg(F.sum("failed").alias("length"))
+    totals = per_run.groupBy("check_name").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.sum(passes).alias("passes"),
+        F.max(F.struct("first_at", "run_id")).alias("last"),
+    )
+    streaks = islands.join(totals, "check_name").groupBy("check_name").agg(
+        F.max("length").alias("longest_streak"),
+        F.max(F.when(F.col("passes_before") == F.col("passes"), F.col("length"))).alias("current_streak"),
+    )
+    return totals.join(streaks, "check_name").select(
+        "check_name",
+        F.col("runs").cast("long").alias("runs"),
+        F.col("longest_streak").cast("long").alias("longest_streak"),
+        F.coalesce("current_streak", F.lit(0)).cast("long").alias("current_streak"),
+        F.col("last.run_id").alias("last_run_id"),
     )
 
 

@@ -252,3 +252,11 @@ def test_pending_depends_on_action_states(spark):
         TABLES["healing_actions"],
     )
     assert [r.run_id for r in healing.pending_runs(checks, actions).collect()] == ["only_failed"]
+
+
+def test_failure_streaks_blocks_of_any_size_agree(spark, folder, duck):
+    from runledger.operators import quality
+
+    checks = read_table(spark, folder, "check_results")
+    for seconds in (600, 86_400, 10**9):
+        assert_same_rows(quality.check_failure_streaks(checks, seconds), duck, quality.CHECK_FAILURE_STREAKS_SQL)
