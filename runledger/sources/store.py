@@ -19,7 +19,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,7 +31,7 @@ from runledger.sources.schemas import (
     RUN_LOG,
     SILVER_LAYER,
 )
-from runledger.sources.tables import empty_table, read_parquet
+from runledger.sources.tables import empty_table, path_exists, read_parquet
 
 LOGS: dict[str, StructType] = {
     "run_log": RUN_LOG,
@@ -200,21 +199,9 @@ class Warehouse:
         return read_parquet(self.spark, [self.layer_path(layer)], LAYERS[layer])
 
     def read_run(self, layer: str, run_id: str) -> DataFrame:
-        """One run of a layer, reading only that run's folder."""
-        folder = f"{self.layer_path(layer)}/run_id={escape_partition_value(self.spark, run_id)}"
-        schema = LAYERS[layer]
-        try:
-            return (
-                self.spark.read.schema(schema)
-                .option("basePath", self.layer_path(layer))
-                .parquet(folder)
-            )
-        except AnalysisException:
-            return empty_table(self.spark, schema)
+        """One run of a layer, reading only that run's folder (empty if it has none)."""
+        return self.read_run_folders(self.layer_path(layer), [run_id], LAYERS[layer])
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder exists (one file-system call)."""
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
+        return path_exists(self.spark, path)

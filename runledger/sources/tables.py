@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,18 +23,20 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, with one call to the path's file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def read_parquet(spark: SparkSession, paths: Iterable[str], schema: StructType) -> DataFrame:
     """Union of the Parquet datasets at ``paths`` that exist, read with ``schema``.
 
     Missing paths are skipped; if none exists the result is an empty typed table.
     """
-    existing = []
-    for path in paths:
-        try:
-            spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            continue
-        existing.append(path)
+    existing = [path for path in paths if path_exists(spark, path)]
     if not existing:
         return empty_table(spark, schema)
     return spark.read.schema(schema).parquet(*existing)
