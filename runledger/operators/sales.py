@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runledger.functions.columns import SUCCESS, count_where, is_number, utc_date
+from runledger.functions.columns import count_where, is_number, utc_date
 
 LATE_SALE_DAYS = 6
 RUN_SIZE_QUANTILES = (0.01, 0.1, 0.5, 0.9, 0.99)
@@ -151,22 +151,22 @@ def run_volume_anomalies(
     """Runs whose raw volume departs from their scheduled job's recent history.
 
     Each logged run's raw row count (from the sales table) is compared with the
-    median and the median absolute deviation of the same job's previous ``history``
-    successful runs, ordered by first start. A robust z-score beyond ``z_limit``
-    flags the run ``high`` or ``low``; runs with fewer than ``min_history`` earlier
-    successful runs are not judged. The window holds one row per run and a bounded
-    frame, and the median is taken on that small array inside each row.
+    median and the median absolute deviation of the raw counts of the same job's
+    previous ``history`` runs, ordered by first logged event (raw volume does not
+    depend on how a run ended, so every earlier run counts). A robust z-score beyond
+    ``z_limit`` flags the run ``high`` or ``low``; runs with fewer than
+    ``min_history`` earlier runs are not judged. The window holds one row per run
+    with a bounded frame, and the medians are taken on that small array in each row.
     """
     runs = run_log.groupBy("run_id").agg(
         F.min_by("dag_id", "started_at").alias("dag_id"),
         F.min("started_at").alias("first_start"),
-        F.max((F.col("status") == SUCCESS).cast("int")).alias("succeeded"),
     )
     sized = runs.join(run_sizes(bronze), "run_id")
     past = Window.partitionBy("dag_id").orderBy("first_start", "run_id").rowsBetween(-history, -1)
-    with_history = sized.withColumn(
-        "past", F.collect_list(F.when(F.col("succeeded") == 1, F.col("size"))).over(past)
-    ).withColumn("expected", _array_median(F.col("past")))
+    with_history = sized.withColumn("past", F.collect_list("size").over(past)).withColumn(
+        "expected", _array_median(F.col("past"))
+    )
     deviations = F.transform("past", lambda x: F.abs(x - F.col("expected")))
     scored = with_history.withColumn("mad", _array_median(deviations))
     spread = F.greatest(F.col("mad") * 1.4826, F.lit(1.0))

@@ -116,3 +116,23 @@ def test_generated_sales_ranges_and_determinism(spark):
     assert 10.0 <= stats.lo and stats.hi <= 500.0 and stats.qlo >= 1 and stats.qhi <= 8
     assert stats.d0 >= date(2026, 3, 3) and stats.d1 <= day
     assert stats.customers <= 90 and stats.len == len("order-20260309-0001")
+
+
+def test_run_volume_anomalies_flags_an_outlier(spark):
+    from runledger.operators import sales
+
+    # Made-up runs of one job: ten ordinary volumes, then one far larger batch.
+    sizes = [100, 104, 98, 101, 99, 103, 97, 102, 100, 101, 5000]
+    log = spark.createDataFrame(
+        [(i, f"run-{i:02d}", "job", None, "success", datetime(2026, 1, 1, i, tzinfo=timezone.utc),
+          None, None, None, None) for i in range(len(sizes))],
+        TABLES["run_log"],
+    )
+    bronze = spark.createDataFrame(
+        [(f"o{i}-{j}", f"run-{i:02d}", "c", date(2026, 1, 1), 10.0, 1, "BR",
+          datetime(2026, 1, 1, tzinfo=timezone.utc)) for i, n in enumerate(sizes) for j in range(n)],
+        BRONZE_SALES,
+    )
+    flagged = {r.run_id: r.anomaly for r in sales.run_volume_anomalies(log, bronze).collect()}
+    assert flagged["run-10"] == "high"
+    assert all(flagged[f"run-{i:02d}"] is None for i in range(10))
