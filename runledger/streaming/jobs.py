@@ -15,12 +15,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from runledger.functions.columns import FAIL, RUNNING, SUCCESS, TERMINAL_STATES
+from runledger.functions.columns import FAIL, RUNNING, SUCCESS, TERMINAL_STATES, positive_amount, survivor_rank
 from runledger.operators.healing import (
     DEFAULT_ACTIONS,
     MANUAL_REVIEW_PREFIX,
@@ -38,7 +38,6 @@ from runledger.operators.metrics import (
     QUALITY_FAILURES,
     RUN_STATES,
 )
-from runledger.functions.columns import positive_amount, survivor_rank
 from runledger.operators.refine import daily_totals
 from runledger.plans.healing import HEALER_MODES_ON, record_actions
 from runledger.plans.refinement import DEFAULT_DAG_ID, refine_runs
@@ -151,15 +150,13 @@ def stream_daily_sales(store: Warehouse, sales: DataFrame, trigger: dict | None
         .foreachBatch(write),
         trigger,
     )
-    try:
-        return spark.read.parquet(totals_path).where("_present").select(
-            "run_id", "sale_date", "total_orders", "total_amount", "avg_amount"
-        )
-    except Exception:
+    columns = ("run_id", "sale_date", "total_orders", "total_amount", "avg_amount")
+    if not store.exists(totals_path):
         return spark.createDataFrame(
             [], "run_id string, sale_date date, total_orders bigint, total_amount decimal(18,2), "
             "avg_amount decimal(18,2)"
         )
+    return spark.read.parquet(totals_path).where("_present").select(*columns)
 
 
 def _replace_runs(spark: SparkSession, rows: DataFrame, runs: DataFrame, path: str) -> None:
@@ -235,7 +232,7 @@ def stream_refine_runs(
 # ----- alerts and healing from the check log -------------------------------------------
 
 
-def alert_action(check_name) -> F.Column:
+def alert_action(check_name: Column) -> Column:
     """The action the healer would record for a failed check."""
     expr = F.concat(F.lit(MANUAL_REVIEW_PREFIX), check_name)
     for name, action, _ in reversed(DEFAULT_ACTIONS):
