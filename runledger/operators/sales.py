@@ -41,18 +41,22 @@ def conflicting_duplicates(bronze: DataFrame) -> DataFrame:
 
 
 def cross_run_repeated_orders(bronze: DataFrame) -> DataFrame:
-    """Orders delivered under two or more runs, with the runs and the first delivery."""
-    per_run = bronze.groupBy("order_id", "run_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first_at")
-    )
-    orders = per_run.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("run_count"),
-        F.array_sort(F.collect_list("run_id")).alias("run_ids"),
-        F.min(F.struct("first_at", "run_id")).alias("first"),
-        F.sum("n").alias("total_rows"),
+    """Orders delivered under two or more runs, with the runs and the first delivery.
+
+    One aggregation per order: the set of its run ids (bounded by the runs an order
+    appears in, merged map-side), its row count and its earliest delivery.
+    """
+    orders = bronze.groupBy("order_id").agg(
+        F.array_sort(F.collect_set("run_id")).alias("run_ids"),
+        F.min(F.struct("received_at", "run_id")).alias("first"),
+        F.count(F.lit(1)).alias("total_rows"),
     )
-    return orders.where(F.col("run_count") >= 2).select(
-        "order_id", "run_count", "run_ids", F.col("first.run_id").alias("first_run_id"), "total_rows"
+    return orders.where(F.size("run_ids") >= 2).select(
+        "order_id",
+        F.size("run_ids").cast("long").alias("run_count"),
+        "run_ids",
+        F.col("first.run_id").alias("first_run_id"),
+        "total_rows",
     )
 
 
