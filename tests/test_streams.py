@@ -90,3 +90,26 @@ def test_stream_alerts_healing_and_metrics(spark, folder, duck):
                                    streams["healing_actions"])
     assert_same_rows(snapshot, duck, metrics.METRICS_SNAPSHOT_SQL)
     assert len(spark_rows(snapshot)) == 10
+
+
+def test_restarts_neither_duplicate_snapshots_nor_heal_twice(spark, folder, duck):
+    checks = read_table(spark, folder, "check_results")
+    check_path = land(spark, checks, "created_at", 2)
+    history = {"healing_actions": [table_path(folder, "healing_actions")]}
+    store = Warehouse.in_shared_folder(spark, history)
+    table = spark.read.schema(TABLES["check_results"]).parquet(check_path)
+    for _ in range(2):
+        stream = jobs.read_stream(spark, check_path, TABLES["check_results"], 1)
+        healed = jobs.stream_healing(store, stream, table)
+        assert_same_rows(healed, duck, healing_jobs.STREAM_HEALING_SQL)
+
+    names = ("run_log", "check_results", "healing_actions")
+    paths = {n: land(spark, read_table(spark, folder, n), "created_at" if n != "run_log" else "started_at", 2)
+             for n in names}
+    metric_store = Warehouse.in_shared_folder(spark, {"daily_sales_mart": [table_path(folder, "daily_sales_mart")]})
+    for _ in range(2):
+        streams = [jobs.read_stream(spark, paths[n], TABLES[n], 1) for n in names]
+        snapshot = jobs.stream_metrics(metric_store, *streams)
+        assert_same_rows(snapshot, duck, metrics.METRICS_SNAPSHOT_SQL)
+    snapshots = spark.read.parquet(metric_store.path("metric_snapshots"))
+    assert snapshots.count() == 10 * snapshots.select("batch_id").distinct().count()
