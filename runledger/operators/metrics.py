@@ -304,28 +304,55 @@ def metric_threshold_state(samples: DataFrame, threshold: float = 1.0) -> DataFr
     return qf.select("instance", "ts", "value", state.alias("state"))
 
 
-def health_signals(samples: DataFrame) -> DataFrame:
+SAMPLE_BLOCK_SECONDS = 86_400
+
+
+def _sample_block(block_seconds: int) -> Column:
+    return F.floor(F.unix_micros("ts") / F.lit(block_seconds * 1_000_000)).cast("long")
+
+
+def health_signals(samples: DataFrame, block_seconds: int = SAMPLE_BLOCK_SECONDS) -> DataFrame:
     """Per scrape (instance, ts), the four documented health verdicts.
 
     failures_ok: quality failures are 0 or equal to the previous non-null value of
     that series; records_in_ok: last records in > 100; records_out_ok: last records
     out > 0; mart_ok: mart rows > 0. A missing or null sample gives a null verdict.
+
+    The previous non-null value is looked up blockwise: inside each (instance, day)
+    by a window, and across days from the last non-null value of earlier days (one
+    row per block), so no window holds all samples of an exporter.
     """
     def value_of(metric: str) -> Column:
         return F.max(F.when(F.col("metric") == metric, F.col("value"))).alias(metric)
 
-    scrapes = distinct_samples(samples).groupBy("instance", "ts").agg(
-        value_of(QUALITY_FAILURES), value_of(LAST_RECORDS_IN), value_of(LAST_RECORDS_OUT), value_of(MART_ROWS)
+    scrapes = (
+        distinct_samples(samples)
+        .groupBy("instance", "ts")
+        .agg(value_of(QUALITY_FAILURES), value_of(LAST_RECORDS_IN), value_of(LAST_RECORDS_OUT), value_of(MART_ROWS))
+        .withColumn("block", _sample_block(block_seconds))
     )
-    before = Window.partitionBy("instance").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
-    qf, prev = F.col(QUALITY_FAILURES), F.col("previous")
-    return scrapes.withColumn("previous", F.last(qf, ignorenulls=True).over(before)).select(
+    qf = F.col(QUALITY_FAILURES)
+    block_last = scrapes.where(qf.isNotNull()).groupBy("instance", "block").agg(
+        F.max_by(qf, "ts").alias("block_last")
+    )
+    earlier = Window.partitionBy("instance").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # Each block's carry: the last non-null value of the nearest earlier block having one.
+    carried = (
+        scrapes.select("instance", "block").distinct()
+        .join(block_last, ["instance", "block"], "left")
+        .select("instance", "block", F.last("block_last", ignorenulls=True).over(earlier).alias("carry"))
+    )
+    before = Window.partitionBy("instance", "block").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.coalesce(F.last(qf, ignorenulls=True).over(before), F.col("carry"))
+    marked = scrapes.join(carried, ["instance", "block"]).withColumn("previous", prev)
+    previous = F.col("previous")
+    return marked.select(
         "instance",
         "ts",
         F.when(qf.isNull(), F.lit(None).cast("boolean"))
         .when(qf == 0, F.lit(True))
-        .when(prev.isNull(), F.lit(None).cast("boolean"))
-        .otherwise(qf == prev)
+        .when(previous.isNull(), F.lit(None).cast("boolean"))
+        .otherwise(qf == previous)
         .alias("failures_ok"),
         (F.col(LAST_RECORDS_IN) > 100).alias("records_in_ok"),
         (F.col(LAST_RECORDS_OUT) > 0).alias("records_out_ok"),
@@ -333,12 +360,21 @@ def health_signals(samples: DataFrame) -> DataFrame:
     )
 
 
-def scrape_gaps(samples: DataFrame, tolerance: float = 1.5) -> DataFrame:
-    """Missed scrapes per exporter: gaps longer than ``tolerance`` x its median gap."""
-    times = samples.select("instance", "ts").distinct()
-    order = Window.partitionBy("instance").orderBy("ts")
+def scrape_gaps(samples: DataFrame, tolerance: float = 1.5, block_seconds: int = SAMPLE_BLOCK_SECONDS) -> DataFrame:
+    """Missed scrapes per exporter: gaps longer than ``tolerance`` x its median gap.
+
+    The previous scrape time is found blockwise (a window per exporter and day, and
+    the last time of the nearest earlier day for a day's first scrape); the median
+    gap per exporter is an exact ``percentile`` aggregate.
+    """
+    times = samples.select("instance", "ts").distinct().withColumn("block", _sample_block(block_seconds))
+    block_last = times.groupBy("instance", "block").agg(F.max("ts").alias("block_last"))
+    earlier = Window.partitionBy("instance").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carries = block_last.select("instance", "block", F.max("block_last").over(earlier).alias("carry"))
+    inside = Window.partitionBy("instance", "block").orderBy("ts")
     gaps = (
-        times.withColumn("gap_start", F.lag("ts").over(order))
+        times.join(carries, ["instance", "block"])
+        .withColumn("gap_start", F.coalesce(F.lag("ts").over(inside), F.col("carry")))
         .where(F.col("gap_start").isNotNull())
         .select("instance", "gap_start", F.col("ts").alias("gap_end"),
                 seconds_between("ts", "gap_start").alias("gap"))

@@ -260,3 +260,12 @@ def test_failure_streaks_blocks_of_any_size_agree(spark, folder, duck):
     checks = read_table(spark, folder, "check_results")
     for seconds in (600, 86_400, 10**9):
         assert_same_rows(quality.check_failure_streaks(checks, seconds), duck, quality.CHECK_FAILURE_STREAKS_SQL)
+
+
+def test_sample_windows_agree_for_any_block_size(spark, folder, duck):
+    from runledger.operators import metrics
+
+    samples = read_table(spark, folder, "metric_samples")
+    for seconds in (1800, 86_400, 10**9):
+        assert_same_rows(metrics.health_signals(samples, seconds), duck, metrics.HEALTH_SIGNALS_SQL)
+        assert_same_rows(metrics.scrape_gaps(samples, block_seconds=seconds), duck, metrics.SCRAPE_GAPS_SQL)
