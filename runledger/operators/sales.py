@@ -149,8 +149,52 @@ def _array_median(values: Column) -> Column:
     return F.when(n == 0, F.lit(None).cast("double")).when(n % 2 == 1, middle).otherwise((middle + upper) / 2)
 
 
+ANOMALY_BLOCK_SECONDS = 86_400
+
+
+def _with_history(sized: DataFrame, history: int, block_seconds: int) -> DataFrame:
+    """Add ``past``: the sizes of each run's previous ``history`` runs of the same job.
+
+    Runs are ordered by (first_start, run_id) within a job. Instead of one window per
+    job, runs are split into blocks by the day of their first start; each block also
+    receives copies ("halo") of the last ``history`` runs before it, gathered from the
+    tails of the previous ``history`` blocks (one row per block). A window per
+    (job, block) then sees every run's full history, and the halo rows are dropped.
+    """
+    run = F.struct("first_start", "run_id", "size")
+    blocked = sized.withColumn(
+        "block", F.floor(F.unix_micros("first_start") / F.lit(block_seconds * 1_000_000)).cast("long")
+    )
+    newest = Window.partitionBy("dag_id", "block").orderBy(F.col("first_start").desc(), F.col("run_id").desc())
+    tails = (
+        blocked.withColumn("_k", F.row_number().over(newest))
+        .where(F.col("_k") <= history)
+        .groupBy("dag_id", "block")
+        .agg(F.array_sort(F.collect_list(run)).alias("tail"))
+    )
+    previous_blocks = Window.partitionBy("dag_id").orderBy("block").rowsBetween(-history, -1)
+    gathered = tails.select("dag_id", "block", F.flatten(F.collect_list("tail").over(previous_blocks)).alias("prev"))
+    last_runs = F.slice("prev", F.greatest(F.size("prev") - history + 1, F.lit(1)), history)
+    halo = gathered.select("dag_id", "block", F.explode(last_runs).alias("h")).select(
+        "dag_id", "block", "h.first_start", "h.run_id", "h.size", F.lit(True).alias("_halo")
+    )
+    combined = blocked.select("dag_id", "block", "first_start", "run_id", "size", F.lit(False).alias("_halo"))
+    combined = combined.unionByName(halo)
+    past = Window.partitionBy("dag_id", "block").orderBy("first_start", "run_id").rowsBetween(-history, -1)
+    return (
+        combined.withColumn("past", F.collect_list("size").over(past))
+        .where(~F.col("_halo"))
+        .drop("_halo", "block")
+    )
+
+
 def run_volume_anomalies(
-    run_log: DataFrame, bronze: DataFrame, history: int = 20, min_history: int = 5, z_limit: float = 3.5
+    run_log: DataFrame,
+    bronze: DataFrame,
+    history: int = 20,
+    min_history: int = 5,
+    z_limit: float = 3.5,
+    block_seconds: int = ANOMALY_BLOCK_SECONDS,
 ) -> DataFrame:
     """Runs whose raw volume departs from their scheduled job's recent history.
 
@@ -159,16 +203,15 @@ def run_volume_anomalies(
     previous ``history`` runs, ordered by first logged event (raw volume does not
     depend on how a run ended, so every earlier run counts). A robust z-score beyond
     ``z_limit`` flags the run ``high`` or ``low``; runs with fewer than
-    ``min_history`` earlier runs are not judged. The window holds one row per run
-    with a bounded frame, and the medians are taken on that small array in each row.
+    ``min_history`` earlier runs are not judged. The history is gathered blockwise
+    (see ``_with_history``) and the medians are taken on that small array per row.
     """
     runs = run_log.groupBy("run_id").agg(
         F.min_by("dag_id", "started_at").alias("dag_id"),
         F.min("started_at").alias("first_start"),
     )
     sized = runs.join(run_sizes(bronze), "run_id")
-    past = Window.partitionBy("dag_id").orderBy("first_start", "run_id").rowsBetween(-history, -1)
-    with_history = sized.withColumn("past", F.collect_list("size").over(past)).withColumn(
+    with_history = _with_history(sized, history, block_seconds).withColumn(
         "expected", _array_median(F.col("past"))
     )
     deviations = F.transform("past", lambda x: F.abs(x - F.col("expected")))

@@ -136,3 +136,12 @@ def test_run_volume_anomalies_flags_an_outlier(spark):
     flagged = {r.run_id: r.anomaly for r in sales.run_volume_anomalies(log, bronze).collect()}
     assert flagged["run-10"] == "high"
     assert all(flagged[f"run-{i:02d}"] is None for i in range(10))
+
+
+def test_run_volume_anomalies_blocks_do_not_change_the_result(spark, folder):
+    from runledger.operators import sales
+
+    log, bronze = read_table(spark, folder, "run_log"), read_table(spark, folder, "bronze_sales")
+    whole = sorted(spark_rows(sales.run_volume_anomalies(log, bronze, block_seconds=10**10)))
+    for seconds in (3600, 86_400):
+        assert sorted(spark_rows(sales.run_volume_anomalies(log, bronze, block_seconds=seconds))) == whole
