@@ -269,3 +269,12 @@ def test_sample_windows_agree_for_any_block_size(spark, folder, duck):
     for seconds in (1800, 86_400, 10**9):
         assert_same_rows(metrics.health_signals(samples, seconds), duck, metrics.HEALTH_SIGNALS_SQL)
         assert_same_rows(metrics.scrape_gaps(samples, block_seconds=seconds), duck, metrics.SCRAPE_GAPS_SQL)
+
+
+def test_refine_runs_on_odd_tables(spark):
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    result = ep.refine_runs(spark, odd)
+    assert_same_rows(result.drop("error_message"), duck_for(odd), refinement.REFINE_RUNS_OUTCOME_SQL)
+    assert result.where("(status = 'failed') = (error_message IS NULL)").count() == 0
