@@ -107,6 +107,11 @@ def failed_checks(spark: SparkSession, folder: str) -> DataFrame:
     return healing.failed_checks(_t(spark, folder, "check_results"))
 
 
+def latest_check_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest evaluation of every (run, check), with how often it was evaluated."""
+    return quality.latest_check_results(_t(spark, folder, "check_results"))
+
+
 def check_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per check name: passes, failures, other outcomes, runs and failure share."""
     return quality.check_failure_rates(_t(spark, folder, "check_results"))

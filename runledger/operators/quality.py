@@ -149,6 +149,23 @@ def check_failure_rates(check_results: DataFrame) -> DataFrame:
     )
 
 
+def latest_check_results(check_results: DataFrame) -> DataFrame:
+    """The latest evaluation of each (run_id, check_name): its status, values and time.
+
+    Latest is the greatest created_at, ties by greatest id; evaluations counts all rows
+    of the pair, so a check that failed and later passed shows 'pass' with 2.
+    """
+    latest = check_results.groupBy("run_id", "check_name").agg(
+        F.max_by(
+            F.struct("status", "observed_value", "threshold_value", "created_at"), F.struct("created_at", "id")
+        ).alias("l"),
+        F.count(F.lit(1)).alias("evaluations"),
+    )
+    return latest.select(
+        "run_id", "check_name", "l.status", "l.observed_value", "l.threshold_value", "l.created_at", "evaluations"
+    )
+
+
 STREAK_BLOCK_SECONDS = 86_400
 
 
@@ -274,3 +291,10 @@ SELECT m.run_id, c.check_name, m.v, c.threshold,
        c.action_name
 FROM m JOIN check_rules c ON c.measure = m.measure
 """
+
+LATEST_CHECK_RESULTS_SQL = """
+SELECT run_id, check_name,
+       arg_max(status, (created_at, id)), arg_max(observed_value, (created_at, id)),
+       arg_max(threshold_value, (created_at, id)), max(created_at), count(*)
+FROM check_results GROUP BY run_id, check_name
+"""

@@ -21,6 +21,7 @@ CASES = {
     "check_bronze_min_records": (ep.check_bronze_min_records, quality.CHECK_BRONZE_MIN_RECORDS_SQL),
     "custom_checks": (ep.custom_checks, quality.CUSTOM_CHECKS_SQL),
     "check_failure_rates": (ep.check_failure_rates, quality.CHECK_FAILURE_RATES_SQL),
+    "latest_check_results": (ep.latest_check_results, quality.LATEST_CHECK_RESULTS_SQL),
     "check_failure_streaks": (ep.check_failure_streaks, quality.CHECK_FAILURE_STREAKS_SQL),
     "failed_checks": (ep.failed_checks, healing.FAILED_CHECKS_SQL),
     "pending_runs": (ep.pending_runs, healing.PENDING_RUNS_SQL),
