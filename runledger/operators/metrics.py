@@ -288,6 +288,11 @@ def metric_time_range(samples: DataFrame, as_of: datetime, window: timedelta = V
     return samples.where(F.col("ts").between(_ts(as_of - window), _ts(as_of)))
 
 
+def retained_samples(samples: DataFrame, as_of: datetime) -> DataFrame:
+    """Samples still inside the seven-day retention window at ``as_of``."""
+    return metric_time_range(samples, as_of, RETENTION)
+
+
 def metric_last_not_null(samples: DataFrame, as_of: datetime, window: timedelta = VIEW_RANGE) -> DataFrame:
     """Latest non-null sample per series (instance, metric, status) in the viewed range."""
     in_range = metric_time_range(samples, as_of, window).where(F.col("value").isNotNull())
