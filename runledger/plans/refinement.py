@@ -116,8 +116,14 @@ def last_run(summary: DataFrame) -> DataFrame:
 
 
 def publish_last_run(store: Warehouse, gold: DataFrame, summary: DataFrame, now: datetime) -> None:
-    """Replace the whole mart with the last valid run's daily totals (possibly none)."""
-    rows = gold.join(last_run(summary), "run_id", "left_semi").drop("run_id")
+    """Replace the whole mart with the last valid run's daily totals (possibly none).
+
+    When no run of the call is valid, no run reached this step and the mart is kept.
+    """
+    latest = last_run(summary).first()
+    if latest is None:
+        return
+    rows = gold.where(F.col("run_id") == latest.run_id).drop("run_id")
     store.replace("daily_sales_mart", rows.withColumn("updated_at", _clock(now)))
 
 

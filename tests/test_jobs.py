@@ -278,3 +278,14 @@ def test_refine_runs_on_odd_tables(spark):
     result = ep.refine_runs(spark, odd)
     assert_same_rows(result.drop("error_message"), duck_for(odd), refinement.REFINE_RUNS_OUTCOME_SQL)
     assert result.where("(status = 'failed') = (error_message IS NULL)").count() == 0
+
+
+def test_mart_kept_when_no_run_reaches_publishing(spark, small_folder):
+    store = ep.warehouse(spark, small_folder)
+    bronze = read_table(spark, small_folder, "bronze_sales")
+    refinement.resume_unprocessed_runs(store, bronze, NOW)
+    before = sorted(spark_rows(store.read("daily_sales_mart")))
+    assert refinement.resume_unprocessed_runs(store, bronze, NOW).count() == 0
+    assert sorted(spark_rows(store.read("daily_sales_mart"))) == before
+    refinement.refine_runs(store, _sales(spark, [_row("a", "broken", float("nan"))]), NOW)
+    assert sorted(spark_rows(store.read("daily_sales_mart"))) == before
