@@ -114,10 +114,35 @@ def compare(observed: Column, comparator: Column, threshold: Column) -> Column:
 
 
 def custom_checks(bronze: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every configured rule evaluated on every raw run, with the rule's mapped action."""
+    """Every configured rule evaluated on every raw run, with the rule's mapped action.
+
+    Measures are unpivoted to one row per (run, measure) and joined to the rules by
+    measure. A rule naming a measure this module does not compute still gets one
+    row per run, with a null observed value, so it fails visibly instead of vanishing;
+    such rules are configuration rows, read to the driver and attached to each run
+    with ``explode``.
+    """
     measures = run_measures(bronze)
     long = measures.unpivot("run_id", list(MEASURES), "measure", "observed_value")
-    return long.join(rules, "measure").select(
+    known = long.join(rules, "measure")
+    unknown = rules.where(~F.col("measure").isin(*MEASURES) | F.col("measure").isNull()).collect()
+    if unknown:
+        attached = F.array(
+            *[
+                F.struct(
+                    F.lit(r.check_name).alias("check_name"),
+                    F.lit(r.comparator).alias("comparator"),
+                    F.lit(r.threshold).cast("double").alias("threshold"),
+                    F.lit(r.action_name).cast("string").alias("action_name"),
+                )
+                for r in unknown
+            ]
+        )
+        orphans = measures.select("run_id", F.explode(attached).alias("r")).select(
+            "run_id", F.lit(None).cast("double").alias("observed_value"), "r.*"
+        )
+        known = known.unionByName(orphans, allowMissingColumns=True)
+    return known.select(
         "run_id",
         "check_name",
         "observed_value",

@@ -145,3 +145,19 @@ def test_run_volume_anomalies_blocks_do_not_change_the_result(spark, folder):
     whole = sorted(spark_rows(sales.run_volume_anomalies(log, bronze, block_seconds=10**10)))
     for seconds in (3600, 86_400):
         assert sorted(spark_rows(sales.run_volume_anomalies(log, bronze, block_seconds=seconds))) == whole
+
+
+def test_custom_rule_with_unknown_measure_fails_visibly(spark, small_folder):
+    from runledger.operators import quality
+
+    bronze = read_table(spark, small_folder, "bronze_sales")
+    rules = spark.createDataFrame(
+        [("min_rows", "row_count", ">=", 1.0, None, "made up for the test"),
+         ("mystery", "no_such_measure", ">=", 1.0, "page_someone", "made up for the test")],
+        TABLES["check_rules"],
+    )
+    result = quality.custom_checks(bronze, rules)
+    runs = bronze.select("run_id").distinct().count()
+    assert result.count() == 2 * runs
+    mystery = result.where("check_name = 'mystery'").collect()
+    assert {(r.status, r.observed_value, r.action_name) for r in mystery} == {("fail", None, "page_someone")}
