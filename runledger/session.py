@@ -3,7 +3,7 @@
 The operators need only UTC as the session time zone for displayed values (all
 date arithmetic is done in UTC explicitly) and adaptive execution, which turns
 joins against small run lists into broadcasts after measuring them and splits
-skewed shuffle partitions.
+skewed shuffle partitions. Streaming state is kept in RocksDB.
 """
 
 from __future__ import annotations
@@ -16,6 +16,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (one row per order, kept for good since late rows always count)
+    # lives in RocksDB off the JVM heap, with incremental changelog checkpoints.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
