@@ -289,3 +289,22 @@ def test_mart_kept_when_no_run_reaches_publishing(spark, small_folder):
     assert sorted(spark_rows(store.read("daily_sales_mart"))) == before
     refinement.refine_runs(store, _sales(spark, [_row("a", "broken", float("nan"))]), NOW)
     assert sorted(spark_rows(store.read("daily_sales_mart"))) == before
+
+
+def test_drain_plans_sweeps_of_ten_in_descending_order(spark):
+    store = Warehouse.in_shared_folder(spark)
+    checks = spark.createDataFrame(
+        [(i, f"run-{i:02d}", "bronze_min_records", "fail", 1.0, 100.0, "made up for the test", NOW)
+         for i in range(25)],
+        TABLES["check_results"],
+    )
+    store.append("check_results", checks)
+    result = healing_jobs.drain_pending_backlog(store, NOW).collect()
+    sweep_of = {r.run_id: r.sweep for r in result}
+    assert len(sweep_of) == 25 and {r.action_name for r in result} == {"source_volume_alert"}
+    for i in range(25):
+        assert sweep_of[f"run-{i:02d}"] == (24 - i) // 10 + 1
+    log = store.read("healing_actions")
+    assert log.count() == 25 and log.select("id").distinct().count() == 25
+    assert len({f for f in spark.read.parquet(store.path("healing_actions")).inputFiles()}) >= 3
+    assert healing.pending_runs(store.read("check_results"), log).count() == 0
