@@ -3,6 +3,7 @@ empty tables give the documented shapes, and no data path runs Python per row.""
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime, timezone
 
 from compare import spark_rows
@@ -161,3 +162,34 @@ def test_custom_rule_with_unknown_measure_fails_visibly(spark, small_folder):
     assert result.count() == 2 * runs
     mystery = result.where("check_name = 'mystery'").collect()
     assert {(r.status, r.observed_value, r.action_name) for r in mystery} == {("fail", None, "page_someone")}
+
+
+odd_amounts = st.one_of(
+    st.none(),
+    st.sampled_from([float("nan"), float("inf"), float("-inf"), 0.0, -0.0, 5.0, 5.0, -5.0]),
+)
+odd_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["o1", "o2"]),
+        st.just("r1"),
+        st.sampled_from(["c1", "c2", None]),
+        st.sampled_from([date(2026, 1, 1), None]),
+        odd_amounts,
+        st.sampled_from([1, None]),
+        st.sampled_from(["BR", None]),
+        st.sampled_from([datetime(2026, 1, 3, 0, 0, s, tzinfo=timezone.utc) for s in (1, 2)]),
+    ),
+    min_size=1,
+    max_size=12,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(odd_rows)
+def test_window_dedup_and_stateful_min_pick_the_same_survivor(spark, data):
+    from runledger.streaming.jobs import survivors_stream
+
+    df = spark.createDataFrame(data, BRONZE_SALES)
+    window_form = refine.dedup_orders(df).select(*sorted(df.columns))
+    min_form = survivors_stream(df).select(*sorted(df.columns))
+    assert Counter(spark_rows(window_form)) == Counter(spark_rows(min_form))
