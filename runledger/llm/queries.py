@@ -12,8 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.llm import decontamination, exact_dedup, near_dedup, packing, quality
+from runledger.llm import decontamination, exact_dedup, language_model, licences, near_dedup, packing, quality, repeats
 from runledger.llm.common import stored, table
+from runledger.llm.main_text import extract_text
+from runledger.llm.token_counts import count_tokens
 
 
 def tokenizer_file(name: str) -> str:
@@ -21,6 +23,28 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of unigram tokens of each document."""
+    return count_tokens(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model")).select("doc_id", "n_tokens")
+
+
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of each document under a model of the others."""
+    return language_model.score_texts(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occur earlier."""
+    cut = repeats.remove_repeats(table(spark, folder, "documents"))
+    return cut.select(
+        "doc_id",
+        F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("rest", 256).alias("kept_sha256"),
+    )
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the copy of its text that stays."""
     marked = exact_dedup.mark_copies(table(spark, folder, "documents"), digest_all=True)
@@ -59,6 +83,20 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_copies(table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_text(table(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")
+    )
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the licences that it names or grants."""
+    return licences.find_licences(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"
+    )
+
+
 def training_sequences(docs: DataFrame) -> DataFrame:
     """``docs`` as packed pieces with their token ids, the last step before training."""
     pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"))

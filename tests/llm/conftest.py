@@ -15,7 +15,7 @@ def odd_docs(spark, tmp_path):
 
 @pytest.fixture
 def no_docs(spark, tmp_path):
-    return store(spark, tmp_path, [])
+    return store(spark, tmp_path, [], name="no-documents")
 
 
 @pytest.fixture
