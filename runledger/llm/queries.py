@@ -35,7 +35,7 @@ def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 100 bytes that occur earlier."""
-    cut = repeats.remove_repeats(table(spark, folder, "documents"))
+    cut = repeats.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select(
         "doc_id",
         F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),

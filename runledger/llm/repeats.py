@@ -82,38 +82,50 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def later_copies(texts: list[bytes], order: list[tuple], length: int) -> list[tuple[int, int, int]]:
-    """Spans (text, start, stop) of ``texts`` covered by strings that some text has earlier.
-
-    ``order`` holds each text's place in the corpus, the last part counting bytes.
-    """
-    out: list[tuple[int, int, int]] = []
-    joined = np.frombuffer(b"".join(texts), "u1")
+def _repeated_parts(texts: list[tuple], length: int) -> Iterator[tuple[bytes, tuple, int, int]]:
+    """The parts of ``texts`` made of strings whose hash occurs more than once in them."""
+    joined = np.frombuffer(b"".join(t[0] for t in texts), "u1")
     if len(joined) < length:
-        return out
-    first = np.cumsum([0, *map(len, texts)])
+        return
+    first = np.cumsum([0, *(len(t[0]) for t in texts)])
     of = np.repeat(np.arange(len(texts)), np.diff(first))[: len(joined) - length + 1]
     inside = np.flatnonzero(np.arange(len(of)) + length <= first[of + 1])
     _, same, count = np.unique(substring_hashes(joined, length)[inside], return_inverse=True, return_counts=True)
     again = inside[count[same] > 1]
     if not len(again):
-        return out
+        return
     cut = np.flatnonzero(np.r_[True, (np.diff(again) != 1) | (np.diff(of[again]) != 0), True])
-    parts: dict[bytes, tuple] = {}
     for a, b in zip(cut[:-1], cut[1:]):
-        k = int(of[again[a]])
-        start, stop = int(again[a] - first[k]), int(again[b - 1] - first[k]) + length
-        content, own = texts[k][start:stop], ((*order[k][:-1], order[k][-1] + start), k, start)
-        kept = parts.get(content)
-        if kept is None or own < kept:
-            parts[content], own = own, kept
-        if own is not None:
-            out.append((own[1], own[2], own[2] + len(content)))
-    if len(parts) < 2 and not any(len(p) > length for p in parts):
+        content, place, k, start = texts[of[again[a]]]
+        skip = int(again[a] - first[of[again[a]]])
+        stop = int(again[b - 1] - first[of[again[a]]]) + length
+        yield content[skip:stop], (*place[:-1], place[-1] + skip), k, start + skip
+
+
+def later_copies(texts: list[bytes], order: list[tuple], length: int) -> list[tuple[int, int, int]]:
+    """Spans (text, start, stop) of ``texts`` covered by strings that some text has earlier.
+
+    ``order`` holds each text's place in the corpus, the last part counting bytes.
+    """
+    out: list[tuple[int, int, int]] = []
+    parts = [(t, o, k, 0) for k, (t, o) in enumerate(zip(texts, order))]
+    alike = True
+    while alike:  # equal parts leave the first, which may then have nothing left in common with others
+        earliest_part: dict[bytes, tuple] = {}
+        alike = False
+        for content, place, k, start in _repeated_parts(parts, length):
+            own, kept = (place, k, start), earliest_part.get(content)
+            if kept is None or own < kept:
+                earliest_part[content], own = own, kept
+            if own is not None:
+                alike = True
+                out.append((own[1], own[2], own[2] + len(content)))
+        parts = [(content, *own) for content, own in earliest_part.items()]
+    if not parts:
         return out
 
-    symbols = np.concatenate([x for p in parts for x in (np.frombuffer(p, "u1").astype("i4") + 1, [0])])
-    sizes = np.array([len(p) + 1 for p in parts])
+    symbols = np.concatenate([x for p in parts for x in (np.frombuffer(p[0], "u1").astype("i4") + 1, [0])])
+    sizes = np.array([len(p[0]) + 1 for p in parts])
     part = np.repeat(np.arange(len(parts)), sizes)
     at = np.arange(len(symbols)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     suffixes = np.array(suffix_array(symbols.tolist()))
@@ -121,15 +133,14 @@ def later_copies(texts: list[bytes], order: list[tuple], length: int) -> list[tu
     views = np.lib.stride_tricks.sliding_window_view(symbols, length)
     differ = np.array([not np.array_equal(views[a], views[b]) for a, b in zip(suffixes[:-1], suffixes[1:])], bool)
     group = np.cumsum(np.r_[0, differ])
-    places = list(parts.values())
     earliest: dict[int, tuple] = {}
-    ranked = [((*places[part[s]][0][:-1], places[part[s]][0][-1] + int(at[s])), s) for s in suffixes.tolist()]
+    ranked = [((*parts[part[s]][1][:-1], parts[part[s]][1][-1] + int(at[s])), s) for s in suffixes.tolist()]
     for g, own in zip(group.tolist(), ranked):
         earliest[g] = min(earliest.get(g, own), own)
     later = sorted(s for g, (_, s) in zip(group.tolist(), ranked) if earliest[g][1] != s)
     bounds = np.flatnonzero(np.r_[True, np.diff(later) != 1, True]) if later else []
     for a, b in zip(bounds[:-1], bounds[1:]):
-        _, k, start = places[part[later[a]]]
+        _, _, k, start = parts[part[later[a]]]
         out.append((k, start + int(at[later[a]]), start + int(at[later[b - 1]]) + length))
     return out
 
@@ -161,12 +172,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             key, content, start, strings, twice = map(np.concatenate, zip(*found)) if found else [np.array([], "u8")] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key.view("i8")), pa.array(content.view("i8")), batch.column(0).take(of), batch.column(1).take(of),
-                 pa.array(start.astype("i4")), pa.array(strings.astype("i4")), pa.array(twice.astype("?"))],
-                names=["key", "content", "row", "doc", "start", "strings", "twice"])
-
-    parts = stored(texts.mapInArrow(split, f"key long, content long, row long, doc {kind}, start int, strings int, twice boolean"), "stretches")
-    repeated = parts.groupBy("key").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice").select("key")
-    parts = stored(parts.join(repeated, "key", "left_semi"), "repeated-stretches")
+                 pa.array(start.astype("i8") << 32 | strings.astype("i8") << 1 | twice.astype("i8"))],
+                names=["key", "content", "row", "doc", "place"])
+
+    # Dealt out by key once: counting and choosing read the same exchange.
+    parts = texts.mapInArrow(split, f"key long, content long, row long, doc {kind}, place long").repartition("key")
+    repeated = parts.groupBy("key").agg(F.count("*").alias("n"), F.max(F.col("place") % 2).alias("twice")).where("n > 1 or twice = 1").select("key")
+    parts = stored(
+        parts.join(repeated, "key", "left_semi").select(
+            "key", "content", "row", "doc", F.shiftright("place", 32).cast("int").alias("start"),
+            F.shiftright("place", 1).bitwiseAND(2**31 - 1).cast("int").alias("strings"), (F.col("place") % 2 == 1).alias("twice")),
+        "stretches")
     first = stored(
         parts.groupBy("key", "content").agg(
             F.min(F.struct("doc", "row", "start", "strings")).alias("first"), F.max("twice").alias("twice")), "first-stretches")
@@ -176,7 +192,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
     several = first.groupBy("key").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice").select("key")
-    wanted = first.join(several, "key", "left_semi").groupBy(F.col("first.row").alias("row")).agg(
+    wanted = first.join(several, "key", "left_semi").groupBy(F.col("first.row").alias("_row")).agg(
         F.collect_list(F.struct("key", "first.start", "first.strings")).alias("parts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +233,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield spans()
 
     different = (
-        texts.join(wanted, "row").mapInArrow(cut, f"key long, row long, doc {kind}, start int, content binary")
+        rows.join(wanted, "_row").select(F.col("_row").alias("row"), id_col, text_col, "parts").mapInArrow(cut, f"key long, row long, doc {kind}, start int, content binary")
         .repartition("key").sortWithinPartitions("key").mapInArrow(compare, "row long, start int, stop int")
     )
     spans = copies.unionByName(different).groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
