@@ -8,7 +8,8 @@ and fewer groups. Only bin numbers and fill levels move between rounds.
 
 from __future__ import annotations
 
-import os
+import json
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,10 @@ CAPACITY = 1024
 NEARLY_FULL = 0.99
 GROUP = 1 << 18
 END_ID = 2
-CACHED_UNITS = 400_000
+CACHED_UNITS = 600_000
+#: How the tokenizer splits a text before it merges bytes.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PUNCTUATION = ".,;:!?%*#$&"
 
 _encoders: dict[str, "_Encoder"] = {}
 
@@ -31,21 +35,41 @@ _encoders: dict[str, "_Encoder"] = {}
 class _Encoder:
     """Token ids of a text as little-endian 32-bit integers, with a cache by word.
 
-    The vocabulary never joins characters across a space that starts a word, so a text
-    splits there and each distinct word is encoded once. Texts with other white space
-    next to a space are encoded whole.
+    Reads the vocabulary of a byte-level BPE tokenizer file, whose ids follow the order of
+    its merges. No token joins characters across a space that starts a word, so a text splits
+    there and each distinct word is encoded once. Texts with other white space next to
+    a space are encoded whole.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        import tiktoken
+
+        with open(path, encoding="utf-8") as file:
+            data = json.load(file)
+        # The file writes bytes as characters: printable ones as themselves, the others from 256 on.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*shown}))}
+        special = {t["content"] for t in data["added_tokens"]}
+        ranks = {bytes(map(byte.__getitem__, t)): i for t, i in data["model"]["vocab"].items() if t not in special}
+        self.encoding = tiktoken.Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        encode = self.encoding.encode_ordinary
+        return [array("I", encode(t)).tobytes() for t in texts]
+
+    def learn(self, units: set[str]) -> None:
+        """Encode new units. Closing punctuation never joins the letters before it, so words go without it."""
+        tails = {}
+        for unit in units:
+            word = unit.rstrip(PUNCTUATION)
+            if word != unit and word[-1:].isalpha():
+                tails[unit] = word, unit[len(word):]
+        parts = {p for pair in tails.values() for p in pair} | (units - tails.keys())
+        new = [p for p in parts if p not in self.known]
+        self.known.update(zip(new, self.encode(new)))
+        for unit, (word, tail) in tails.items():
+            self.known[unit] = self.known[word] + self.known[tail]
 
     def batch(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
@@ -62,7 +86,7 @@ class _Encoder:
                 if len(self.known) > CACHED_UNITS:
                     self.known.clear()
                     new = set(units)
-                self.known.update(zip(new, self.encode(list(new))))
+                self.learn(new)
             yield b"".join(map(self.known.__getitem__, units))
 
 
