@@ -23,14 +23,14 @@ from runledger.functions.columns import FAIL, HANDLED_ACTION_STATES, SKIPPED, SU
 # Checks with an automatic repair action: (check_name, action_name, details).
 DEFAULT_ACTIONS = (
     ("gold_has_rows", "gold_table_refresh_required",
-     "The run produced no daily totals; the next scheduled run rebuilds the mart."),
+     "Zero sale days reached the mart. Refine this run again once its valid rows have arrived."),
     ("bronze_min_records", "source_volume_alert",
-     "Raw batch volume is below the minimum; inspect the upstream source."),
+     "Fewer raw orders landed than the check expects. Ask for the rest of the delivery."),
 )
 MANUAL_REVIEW_PREFIX = "manual_review_"
-MANUAL_REVIEW_DETAILS = "No automatic repair is mapped for this check."
+MANUAL_REVIEW_DETAILS = "Compare the observed value with its threshold in check_results and decide by hand."
 QUALITY_GATE = "quality_gate"
-QUALITY_GATE_DETAILS = "No failed quality checks for this run."
+QUALITY_GATE_DETAILS = "All recorded checks are clear."
 SWEEP_SIZE = 10
 
 ACTION_COLUMNS = ("run_id", "action_name", "status", "details")

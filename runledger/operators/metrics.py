@@ -190,7 +190,7 @@ def metric_history(
 
     span = bounds.hi - bounds.lo + 1
     blocks = (span + GRID_BLOCK - 1) // GRID_BLOCK
-    grid = spark.range(bounds.lo, bounds.hi + 1, 1, max(1, min(span // 50_000 + 1, 2000))).withColumnRenamed("id", "g")
+    grid = spark.range(bounds.lo, bounds.hi + 1).withColumnRenamed("id", "g")
     block_of = ((F.col("g") - F.lit(bounds.lo)) / F.lit(GRID_BLOCK)).cast("long")
     block_ids = spark.range(0, blocks).withColumnRenamed("id", "block")
     series = F.array(
@@ -331,8 +331,7 @@ def health_signals(samples: DataFrame, block_seconds: int = SAMPLE_BLOCK_SECONDS
         return F.max(F.when(F.col("metric") == metric, F.col("value"))).alias(metric)
 
     scrapes = (
-        distinct_samples(samples)
-        .groupBy("instance", "ts")
+        samples.groupBy("instance", "ts")
         .agg(value_of(QUALITY_FAILURES), value_of(LAST_RECORDS_IN), value_of(LAST_RECORDS_OUT), value_of(MART_ROWS))
         .withColumn("block", _sample_block(block_seconds))
     )

@@ -72,8 +72,8 @@ def run_attempts(run_log: DataFrame) -> DataFrame:
 
     A run's events are ordered by (started_at, id); every ``running`` event opens an
     attempt, and the attempt's first ``success`` or ``failed`` event closes it. An
-    attempt never closed (killed, or still going) has outcome ``unfinished``. Events
-    before a run's first ``running`` event belong to no attempt. terminal_rows counts
+    attempt never closed (killed, or still going) has outcome ``unfinished``. Terminal
+    events before a run's first ``running`` event form attempt 0, whose start is unknown (null). terminal_rows counts
     the terminal events of the attempt (a terminal row written twice gives 2).
     """
     running = F.col("status") == RUNNING
@@ -82,20 +82,21 @@ def run_attempts(run_log: DataFrame) -> DataFrame:
     numbered = run_log.withColumn(
         "attempt",
         F.sum(running.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-    ).where(F.col("attempt") > 0)
+    )
     position = F.struct("started_at", "id")
     closing = F.struct(
         "status", F.coalesce("finished_at", "started_at").alias("ended_at"), "records_in", "records_out"
     )
     attempts = numbered.groupBy("run_id", "attempt").agg(
-        F.min_by(F.when(running, F.struct("dag_id", "started_at")), F.when(running, position)).alias("start"),
+        F.min_by("dag_id", position).alias("dag_id"),
+        F.min_by(F.when(running, F.struct("started_at")), F.when(running, position)).alias("start"),
         F.min_by(F.when(terminal, closing), F.when(terminal, position)).alias("close"),
         count_where(terminal).alias("terminal_rows"),
-    )
+    ).where((F.col("attempt") > 0) | (F.col("terminal_rows") > 0))
     return attempts.select(
         "run_id",
         F.col("attempt").cast("int").alias("attempt"),
-        F.col("start.dag_id").alias("dag_id"),
+        "dag_id",
         F.col("start.started_at").alias("started_at"),
         F.coalesce("close.status", F.lit("unfinished")).alias("outcome"),
         F.col("close.ended_at").alias("ended_at"),
@@ -281,7 +282,7 @@ WITH e AS (
   FROM run_log),
 g AS (
   SELECT run_id, attempt,
-         first(dag_id ORDER BY started_at, id) FILTER (WHERE status = 'running') AS dag_id,
+         first(dag_id ORDER BY started_at, id) AS dag_id,
          first(started_at ORDER BY started_at, id) FILTER (WHERE status = 'running') AS s,
          first(status ORDER BY started_at, id) FILTER (WHERE status IN ('success', 'failed')) AS outcome,
          first(coalesce(finished_at, started_at) ORDER BY started_at, id)
@@ -289,7 +290,8 @@ g AS (
          first(records_in ORDER BY started_at, id) FILTER (WHERE status IN ('success', 'failed')) AS ri,
          first(records_out ORDER BY started_at, id) FILTER (WHERE status IN ('success', 'failed')) AS ro,
          count(*) FILTER (WHERE status IN ('success', 'failed')) AS terminal_rows
-  FROM e WHERE attempt > 0 GROUP BY run_id, attempt)
+  FROM e GROUP BY run_id, attempt
+  HAVING attempt > 0 OR count(*) FILTER (WHERE status IN ('success', 'failed')) > 0)
 SELECT run_id, CAST(attempt AS INTEGER), dag_id, s, coalesce(outcome, 'unfinished'), ended_at,
        (epoch_us(ended_at) - epoch_us(s)) / 1e6, ri, ro, terminal_rows
 FROM g

@@ -14,7 +14,6 @@ from runledger.functions.columns import count_where, is_number, utc_date
 
 LATE_SALE_DAYS = 6
 RUN_SIZE_QUANTILES = (0.01, 0.1, 0.5, 0.9, 0.99)
-EXACT_DISTINCT_LIMIT = 100
 
 
 def conflicting_duplicates(bronze: DataFrame) -> DataFrame:
@@ -86,37 +85,19 @@ def rows_after_run_start(bronze: DataFrame, run_log: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers_daily(
-    bronze: DataFrame, rsd: float = 0.01, exact_limit: int = EXACT_DISTINCT_LIMIT
-) -> DataFrame:
-    """Approximate distinct customers per sale date; small dates are counted exactly.
+def approx_distinct_customers_daily(bronze: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Approximate distinct customers per sale date.
 
-    One pass keeps a HyperLogLog++ sketch per date (fixed size, merged map-side).
-    Dates whose estimate is at most twice ``exact_limit`` are recounted exactly, so
-    every date with up to ``exact_limit`` customers is exact; that second pass
-    reads only the rows of those (small) dates.
+    One pass keeps a theta sketch per date, merged before the shuffle. The sketch holds up to
+    2 ** ``log_entries`` customers exactly and estimates beyond that, in bounded memory.
     """
-    dated = bronze.where(F.col("sale_date").isNotNull())
-    sketch = dated.groupBy("sale_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx"),
-    )
-    small = sketch.where(F.col("approx") <= 2 * exact_limit).select("sale_date")
-    exact = (
-        dated.join(small, "sale_date", "left_semi")
-        .where(F.col("customer_id").isNotNull())
-        .groupBy("sale_date", "customer_id")
-        .agg(F.lit(1).alias("one"))
+    return (
+        bronze.where(F.col("sale_date").isNotNull())
         .groupBy("sale_date")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return sketch.join(exact, "sale_date", "left").select(
-        "sale_date",
-        "rows",
-        F.when(F.col("approx") <= 2 * exact_limit, F.coalesce("exact", F.lit(0)))
-        .otherwise(F.col("approx"))
-        .cast("double")
-        .alias("customers_estimate"),
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log_entries)).cast("double").alias("customers_estimate"),
+        )
     )
 
 
@@ -198,7 +179,7 @@ def run_volume_anomalies(
 ) -> DataFrame:
     """Runs whose raw volume departs from their scheduled job's recent history.
 
-    Each logged run's raw row count (from the sales table) is compared with the
+    Each logged run's raw row count (from the sales table; 0 for a run that delivered nothing) is compared with the
     median and the median absolute deviation of the raw counts of the same job's
     previous ``history`` runs, ordered by first logged event (raw volume does not
     depend on how a run ended, so every earlier run counts). A robust z-score beyond
@@ -210,7 +191,7 @@ def run_volume_anomalies(
         F.min_by("dag_id", "started_at").alias("dag_id"),
         F.min("started_at").alias("first_start"),
     )
-    sized = runs.join(run_sizes(bronze), "run_id")
+    sized = runs.join(run_sizes(bronze), "run_id", "left").fillna({"size": 0})
     with_history = _with_history(sized, history, block_seconds).withColumn(
         "expected", _array_median(F.col("past"))
     )

@@ -35,7 +35,7 @@ from runledger.operators.runlog import ERROR_LIMIT, TASK_ID
 from runledger.sources.store import Warehouse
 
 DEFAULT_DAG_ID = "sales_backfill"
-CONTRACT_ERROR = "Run rejected: {} of {} raw rows break the typed non-null sales contract."
+CONTRACT_ERROR = "Run rejected: %s of %s raw rows break the typed non-null sales contract."
 
 RESULT_COLUMNS = ("run_id", "status", "records_in", "records_out", "error_message")
 
