@@ -1,24 +1,27 @@
 """Licence notices in texts, by a positional index of rare licence words.
 
-Every text is reduced to the places of the words that licence templates use. Document
-frequencies over all texts give each word its weight; the index holds the heaviest words of each
-template and the words of its mandatory phrase, with their positions. A template stands
-in a text where its indexed words meet at one relative offset, the whole mandatory phrase
-among them. Everything runs in built-in functions.
+Document frequencies over all texts give each word of the licence templates its weight. In
+each text, the places of the rarest words of every template's mandatory phrase are looked up
+and intersected by relative position; where they meet, the whole phrase is verified and the
+template's heaviest words are weighed. Everything runs in built-in functions, row by row.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.common import ascii_lower, stored, without
+from runledger.llm.common import ascii_lower, without
 
 #: Separators between words: ASCII other than digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Words that weigh a template, and words of its phrase whose places are looked up.
 RARE_WORDS = 5
+ANCHORS = 2
 #: Share of a template's indexed weight that has to be in place.
 ENOUGH = 0.7
 
@@ -55,21 +58,57 @@ NOTICES = (
 )
 
 
-def _template_words(templates: tuple[Template, ...]) -> list[tuple[int, str, int, bool]]:
-    """(template, word, position, whether it belongs to the mandatory phrase)"""
-    out = []
-    for number, template in enumerate(templates):
-        words, phrase = template.text.split(), template.phrase.split()
-        first = next(i for i in range(len(words)) if words[i : i + len(phrase)] == phrase)
-        # Positions count from the phrase, so that an offset is where the phrase starts.
-        out += [(number, w, i - first, first <= i < first + len(phrase)) for i, w in enumerate(words)]
-    return out
+@dataclass(frozen=True)
+class Posting:
+    """A word of a template; positions count from its phrase, so that an offset is where the phrase starts."""
+
+    word: str
+    position: int
+    weight: float
 
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
+def _strings(words: list[str]) -> Column:
+    return F.array(*map(F.lit, words))
+
+
+def word_weights(words: DataFrame, vocabulary: list[str]) -> dict[str, float]:
+    """Inverse document frequency of the vocabulary over all rows of ``words``, one array of words each."""
+    present = F.array_append(F.array_intersect(words.columns[0], _strings(vocabulary)), "")
+    # One row per template word, and one for the number of documents.
+    found = {r.word: r["count"] for r in words.select(F.explode(present).alias("word")).groupBy("word").count().collect()}
+    return {w: math.log((found.get("", 0) + 2) / (found.get(w, 0) + 1)) for w in vocabulary}
+
+
+def _postings(template: Template, weights: dict[str, float]) -> tuple[list[Posting], list[Posting]]:
+    """The template's heaviest words, and those of its mandatory phrase, heaviest first."""
+    words, phrase = template.text.split(), template.phrase.split()
+    first = next(i for i in range(len(words)) if words[i : i + len(phrase)] == phrase)
+    ranked = sorted((Posting(w, i - first, weights[w]) for i, w in enumerate(words)), key=lambda p: (-p.weight, p.position))
+    return ranked[:RARE_WORDS], [p for p in ranked if 0 <= p.position < len(phrase)]
+
+
+def _found(template: Template, is_name: bool, heavy: list[Posting], phrase: list[Posting]) -> Column:
+    """Where a template stands in a text: its label, the start of its phrase and the weight in place."""
+    def starts(anchor: Posting) -> Column:
+        own = F.filter("_places", lambda p: p["word"] == anchor.word)
+        return F.transform(own, lambda p: p["at"] - anchor.position)
+
+    start = reduce(F.array_intersect, map(starts, phrase[:ANCHORS]))
+    words = template.phrase.split()
+    whole = F.filter(start, lambda s: (s >= 0) & (F.slice("_words", s + 1, len(words)) == _strings(words)))
+    full = sum(p.weight for p in heavy) or 1.0
+
+    def match(s: Column) -> Column:
+        share = sum((F.when(F.get("_words", s + p.position) == p.word, p.weight / full).otherwise(0.0) for p in heavy), F.lit(0.0))
+        return F.struct(F.lit(template.label).alias("label"), F.lit(is_name).alias("name"), s.alias("start"), share.alias("share"))
+
+    return F.filter(F.transform(whole, match), lambda m: m["name"] | (m["share"] >= ENOUGH))
+
+
 def find_licences(docs: DataFrame, text_col: str = "text", notices: tuple[Template, ...] = NOTICES) -> DataFrame:
     """Every row of ``docs`` with the licences that its text names or grants.
 
@@ -78,48 +117,37 @@ def find_licences(docs: DataFrame, text_col: str = "text", notices: tuple[Templa
     ``base_labels`` from those names; ``labels``, which adds the notices found; and ``score``, the
     largest share of a template's weight in place. Label lists are distinct, sorted and
     comma-joined. Null and empty texts have no words. Input columns with the names of added
-    ones are replaced. ``docs`` must be a stored table, or otherwise give the same rows
-    in the same partitions each time it is read.
+    ones, or of the working columns ``_words``, ``_places`` and ``_found``, are replaced. The
+    texts are read twice, once for the weights; rows are neither shuffled nor joined.
     """
-    spark, templates = docs.sparkSession, NAMES + tuple(notices)
-    parts = _template_words(templates)
-    vocabulary = sorted({w for _, w, _, _ in parts})
-    added = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "_row"]
-    rows = without(docs, [c for c in added if c != text_col]).withColumn("_row", F.monotonically_increasing_id())
-    place = lambda word, i: F.when(word.isin(vocabulary), F.struct(word.alias("word"), i.alias("at")))
-    places = stored(
-        rows.select("_row", _words(F.col(text_col)).alias("w"))
-        .select("_row", F.size("w").cast("long").alias("n_words"), F.array_compact(F.transform("w", place)).alias("places")),
-        "licence-words")
-
-    seen = places.select(F.explode(F.array_distinct(F.transform("places", lambda p: p["word"]))).alias("word")).groupBy("word").count()
-    words = spark.createDataFrame(parts, "template int, word string, position int, mandatory boolean")
-    weighed = words.join(seen, "word", "left").crossJoin(places.agg(F.count("*").alias("n"))).withColumn(
-        "weight", F.log((F.col("n") + 2) / (F.coalesce("count", F.lit(0)) + 1))
-    )
-    rank = F.row_number().over(Window.partitionBy("template").orderBy(F.desc("weight"), "position"))
-    index = weighed.withColumn("rank", rank).where((F.col("rank") <= RARE_WORDS) | F.col("mandatory"))
-    whole = index.groupBy("template").agg(F.sum("weight").alias("full"), F.count_if("mandatory").alias("needed"))
-    labels = spark.createDataFrame([(i, t.label, i < len(NAMES)) for i, t in enumerate(templates)], "template int, label string, name boolean")
-    # One row per template word at most: as small as the given templates.
-    index = F.broadcast(index.join(whole, "template").join(labels, "template").drop("count", "n", "rank"))
-
-    found = (
-        places.select("_row", F.explode("places").alias("p")).select("_row", "p.word", "p.at").join(index, "word")
-        .groupBy("_row", "template", (F.col("at") - F.col("position")).alias("start"), "label", "name", "full", "needed")
-        .agg(F.sum("weight").alias("weight"), F.count_if("mandatory").alias("in_phrase"))
-        .where((F.col("in_phrase") == F.col("needed")) & (F.col("name") | (F.col("weight") >= ENOUGH * F.col("full"))))
-    )
-    start = F.when(F.col("name"), F.col("start"))
-    joined = lambda c: F.array_join(F.array_sort(F.collect_set(c)), ",")
-    by_row = found.groupBy("_row").agg(
-        F.count(start).alias("n_base"), F.min(start).cast("long").alias("first_word"), F.max(start).cast("long").alias("last_word"),
-        joined(F.when(F.col("name"), F.col("label"))).alias("base_labels"), joined(F.col("label")).alias("labels"),
-        F.least(F.lit(1.0), F.max(F.col("weight") / F.col("full"))).alias("score"),
-    )
+    templates = NAMES + tuple(notices)
+    vocabulary = sorted({w for t in templates for w in t.text.split()})
+    weights = word_weights(docs.select(_words(F.col(text_col)).alias("words")), vocabulary)
+    postings = [_postings(t, weights) for t in templates]
+    anchors = sorted({a.word for _, phrase in postings for a in phrase[:ANCHORS]})
+
+    added = ["n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
+    work = ["_words", "_places", "_found"]
+    place = lambda word, i: F.when(word.isin(anchors), F.struct(word.alias("word"), i.alias("at")))
+    indexed = F.when(F.arrays_overlap("_words", _strings(anchors)), F.array_compact(F.transform("_words", place)))
+    found = F.concat(*[_found(t, i < len(NAMES), *postings[i]) for i, t in enumerate(templates)])
+    names = F.transform(F.filter("_found", lambda m: m["name"]), lambda m: m["start"].cast("long"))
+    joined = lambda labels: F.coalesce(F.array_join(F.array_sort(F.array_distinct(labels)), ","), F.lit(""))
     return (
-        rows.join(places.select("_row", "n_words").join(by_row, "_row", "left"), "_row").drop("_row")
-        .fillna({"n_base": 0, "base_labels": "", "labels": "", "score": 0.0})
+        without(docs, [c for c in added + work if c != text_col])
+        .withColumn("_words", _words(F.col(text_col)))
+        .withColumn("_places", indexed)
+        .withColumn("_found", F.when(F.col("_places").isNotNull(), found))
+        .withColumns({
+            "n_words": F.size("_words").cast("long"),
+            "n_base": F.coalesce(F.size(names), F.lit(0)).cast("long"),
+            "first_word": F.array_min(names),
+            "last_word": F.array_max(names),
+            "base_labels": joined(F.transform(F.filter("_found", lambda m: m["name"]), lambda m: m["label"])),
+            "labels": joined(F.transform("_found", lambda m: m["label"])),
+            "score": F.least(F.lit(1.0), F.coalesce(F.array_max(F.transform("_found", lambda m: m["share"])), F.lit(0.0))),
+        })
+        .drop(*work)
     )
 
 
