@@ -19,7 +19,7 @@ from runledger.llm.common import ascii_lower, without
 
 #: Separators between words: ASCII other than digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: Words that weigh a template, and words of its phrase whose places are looked up.
+#: Heaviest words that weigh a template beside its phrase, and words of its phrase whose places are looked up.
 RARE_WORDS = 5
 ANCHORS = 2
 #: Share of a template's indexed weight that has to be in place.
@@ -84,11 +84,12 @@ def word_weights(words: DataFrame, vocabulary: list[str]) -> dict[str, float]:
 
 
 def _postings(template: Template, weights: dict[str, float]) -> tuple[list[Posting], list[Posting]]:
-    """The template's heaviest words, and those of its mandatory phrase, heaviest first."""
+    """The words that weigh a template (its heaviest and its phrase), and those of its phrase, heaviest first."""
     words, phrase = template.text.split(), template.phrase.split()
     first = next(i for i in range(len(words)) if words[i : i + len(phrase)] == phrase)
     ranked = sorted((Posting(w, i - first, weights[w]) for i, w in enumerate(words)), key=lambda p: (-p.weight, p.position))
-    return ranked[:RARE_WORDS], [p for p in ranked if 0 <= p.position < len(phrase)]
+    mandatory = [p for p in ranked if 0 <= p.position < len(phrase)]
+    return mandatory + [p for p in ranked[:RARE_WORDS] if p not in mandatory], mandatory
 
 
 def _found(template: Template, is_name: bool, heavy: list[Posting], phrase: list[Posting]) -> Column:
