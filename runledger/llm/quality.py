@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +31,44 @@ SLICE_WORDS = 500_000
 TRAINING_ROWS = 20_000
 CACHED_WORDS = 300_000
 
-_codes: dict[str, int] = {}
+#: Closing punctuation, which is no part of a spelling.
+MARKS = ".,;:!?"
+#: Words of one step of the vector sums: bounds memory in very long texts, and keeps packed sums exact.
+STEP_WORDS = 1 << 15
+#: Sums of this many dimensions share one float; a step's sums stay below half of ``PACK_BASE``.
+PACKED = 3
+PACK_BASE = 1 << 18
+
+
+def _case(letters: str) -> str:
+    return "A" if letters.isupper() and len(letters) > 1 else "Aa" if letters[0].isupper() else "a"
+
+
+@lru_cache(100_000)
+def _shape_code(shape: str) -> int:
+    return xxhash.xxh32_intdigest(shape.encode("utf-8", "surrogatepass"), 1) % VECTORS
 
 
 def _code(word: str) -> int:
     """The word's vector by spelling and by shape, in one number."""
-    shape = re.sub(r"[^\W\d_]+", lambda m: "A" if m[0].isupper() and len(m[0]) > 1 else "Aa" if m[0][0].isupper() else "a", word)
-    shape = re.sub(r"\d+", "0", shape)[:12]
-    spelling = word.lower().strip(".,;:!?")
-    return (xxhash.xxh32_intdigest(spelling.encode("utf-8", "surrogatepass")) % VECTORS) * VECTORS + (
-        xxhash.xxh32_intdigest(shape.encode("utf-8", "surrogatepass"), 1) % VECTORS
-    )
+    letters = word.rstrip(MARKS)
+    if letters.isalpha():  # most words need no search for runs
+        shape = _case(letters) + word[len(letters) :]
+    else:
+        shape = re.sub(r"\d+", "0", re.sub(r"[^\W\d_]+", lambda m: _case(m[0]), word))
+    spelling = word.lower().strip(MARKS)
+    return (xxhash.xxh32_intdigest(spelling.encode("utf-8", "surrogatepass")) % VECTORS) * VECTORS + _shape_code(shape[:12])
+
+
+class _Codes(dict):
+    """Codes of the words seen so far."""
+
+    def __missing__(self, word: str) -> int:
+        code = self[word] = _code(word)
+        return code
+
+
+_codes = _Codes()
 
 
 def _slices(batch: pa.RecordBatch, at: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -48,12 +76,8 @@ def _slices(batch: pa.RecordBatch, at: int) -> Iterator[tuple[np.ndarray, np.nda
     texts, codes, first = batch.column(at).to_pylist(), [], [0]
     for i, text in enumerate(texts):
         words = (text or "").split()
-        new = {w for w in words if w not in _codes}
-        if new:
-            if len(_codes) > CACHED_WORDS:
-                _codes.clear()
-                new = set(words)
-            _codes.update((w, _code(w)) for w in new)
+        if len(_codes) > CACHED_WORDS:
+            _codes.clear()
         codes.extend(map(_codes.__getitem__, words))
         first.append(len(codes))
         if len(codes) >= SLICE_WORDS or i == len(texts) - 1:
@@ -75,23 +99,26 @@ def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     ship(docs.sparkSession)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, total = index_vectors(), np.zeros((2 * VECTORS, DIMENSIONS))
-        columns = [np.flatnonzero(index[:, d]) for d in range(DIMENSIONS)]
-        signs = [index[c, d] for d, c in enumerate(columns)]
+        total = np.zeros((2 * VECTORS, DIMENSIONS))
+        # A last row of zeros stands for the missing neighbour at either end of a text.
+        index = np.vstack([index_vectors(), np.zeros((1, DIMENSIONS))]).reshape(VECTORS + 1, -1, PACKED)
+        packed = np.ascontiguousarray((index @ float(PACK_BASE) ** np.arange(PACKED)).T)
         for batch in batches:
             for codes, first in _slices(batch, 0):
                 spelling, shape = codes // VECTORS, codes % VECTORS
-                inner = np.ones(max(len(codes) - 1, 0), bool)
-                inner[first[(first > 0) & (first < len(codes))] - 1] = False
-                left, right = np.flatnonzero(inner), np.flatnonzero(inner) + 1
-                for d in range(DIMENSIONS):
-                    sign = np.zeros(VECTORS)
-                    sign[columns[d]] = signs[d]
-                    near = np.zeros(len(codes))
-                    near[left] += sign[spelling[right]]
-                    near[right] += sign[spelling[left]]
-                    total[:VECTORS, d] += np.bincount(spelling, near, VECTORS)
-                    total[VECTORS:, d] += np.bincount(shape, near, VECTORS)
+                left, right = np.r_[VECTORS, spelling[:-1]], np.r_[spelling[1:], VECTORS]
+                inside = first[(first > 0) & (first < len(codes))]
+                left[inside], right[inside - 1] = VECTORS, VECTORS
+                for at in range(0, len(codes), STEP_WORDS):
+                    step = slice(at, at + STEP_WORDS)
+                    for k, table in enumerate(packed):
+                        near = table[left[step]] + table[right[step]]
+                        for base, ids in ((0, spelling), (VECTORS, shape)):
+                            sums = np.bincount(ids[step], near, VECTORS)
+                            for d in range(PACKED):
+                                above = np.rint(sums / PACK_BASE)
+                                total[base : base + VECTORS, k * PACKED + d] += sums - above * PACK_BASE
+                                sums = above
         parts = np.split(total, BLOCKS)
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(BLOCKS), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary())], names=["block", "sums"]
@@ -108,20 +135,24 @@ def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return (total / np.maximum(np.linalg.norm(total, axis=1, keepdims=True), 1e-9)).astype("f4")
 
 
-def pooled(codes: np.ndarray, first: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """One row per text: mean and spread of its word vectors, share of repeated words, length."""
+def pooled(codes: np.ndarray, first: np.ndarray, squared: np.ndarray) -> np.ndarray:
+    """One row per text: mean and spread of its word vectors, share of repeated words, length.
+
+    ``squared`` holds each word vector followed by its squares.
+    """
     n = np.diff(first)
     out = np.zeros((len(n), 4 * DIMENSIONS + 2), "f4")
     full = np.flatnonzero(n)
     if len(full):
         starts, size = first[:-1][full], n[full][:, None]
         for k, ids in enumerate((codes // VECTORS, codes % VECTORS + VECTORS)):
-            own = vectors[ids]
-            mean = np.add.reduceat(own, starts) / size
+            sums = np.zeros((len(full), 2 * DIMENSIONS))
+            for at in range(0, len(ids), STEP_WORDS):
+                row, stop = np.searchsorted(starts, at, "right") - 1, np.searchsorted(starts, at + STEP_WORDS)
+                sums[row:stop] += np.add.reduceat(squared[ids[at : at + STEP_WORDS]], np.maximum(starts[row:stop] - at, 0))
+            mean, spread = np.split(sums / size, 2, axis=1)
             out[full, 2 * k * DIMENSIONS : (2 * k + 1) * DIMENSIONS] = mean
-            own *= own
-            spread = np.add.reduceat(own, starts) / size - mean**2
-            out[full, (2 * k + 1) * DIMENSIONS : (2 * k + 2) * DIMENSIONS] = np.sqrt(np.maximum(spread, 0))
+            out[full, (2 * k + 1) * DIMENSIONS : (2 * k + 2) * DIMENSIONS] = np.sqrt(np.maximum(spread - mean**2, 0))
         same = np.r_[False, codes[1:] == codes[:-1]].astype("f4")
         out[full, -2] = np.add.reduceat(same, starts) / n[full]
     out[:, -1] = np.log1p(n)
@@ -202,7 +233,8 @@ def score_quality(
     with the names of added ones are replaced. Scoring needs no shuffle.
     """
     spark = docs.sparkSession
-    vectors = spark.sparkContext.broadcast(word_vectors(docs, text_col))
+    found = word_vectors(docs, text_col)
+    vectors = spark.sparkContext.broadcast(np.hstack([found, found**2]))
     known = (
         labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
         .groupBy("doc_id").agg(F.min("quality").alias("quality"))
