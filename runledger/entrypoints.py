@@ -52,8 +52,8 @@ def enforce_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine view: raw rows breaking the contract, with the list of broken rules."""
-    return refine.reject_invalid_rows(_t(spark, folder, "bronze_sales"))
+    """The quarantine table: raw rows breaking the contract, with the list of broken rules."""
+    return refinement.quarantine_invalid_rows(Warehouse.in_shared_folder(spark), _t(spark, folder, "bronze_sales"))
 
 
 def dedup_orders(spark: SparkSession, folder: str) -> DataFrame:

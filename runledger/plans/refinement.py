@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from runledger.functions.columns import FAILED, RUNNING, SUCCESS
 from runledger.operators.quality import builtin_checks
-from runledger.operators.refine import daily_totals, refined_sales, run_summary
+from runledger.operators.refine import daily_totals, refined_sales, reject_invalid_rows, run_summary
 from runledger.operators.runlog import ERROR_LIMIT, TASK_ID
 from runledger.sources.store import Warehouse
 
@@ -86,6 +86,13 @@ def valid_rows(bronze: DataFrame, summary: DataFrame) -> DataFrame:
     return bronze.join(summary.where("valid").select("run_id"), "run_id", "left_semi")
 
 
+def quarantine_invalid_rows(store: Warehouse, bronze: DataFrame) -> DataFrame:
+    """Write the raw rows that break the sales contract, with their reasons, to the quarantine table; return it."""
+    rejected, path = reject_invalid_rows(bronze), store.path("quarantine/sales")
+    rejected.write.mode("overwrite").parquet(path)
+    return store.spark.read.schema(rejected.schema).parquet(path)
+
+
 def write_bronze(store: Warehouse, rows: DataFrame) -> None:
     """Replace the bronze folder of every run in ``rows`` with its raw rows (never empty)."""
     store.write_runs("bronze", rows)

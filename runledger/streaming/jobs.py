@@ -18,9 +18,9 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from runledger.functions.columns import FAIL, RUNNING, SUCCESS, TERMINAL_STATES, positive_amount, survivor_rank
+from runledger.functions.columns import FAIL, FAILED, RUNNING, SUCCESS, TERMINAL_STATES, positive_amount, survivor_rank
 from runledger.operators.healing import (
     DEFAULT_ACTIONS,
     MANUAL_REVIEW_PREFIX,
@@ -43,7 +43,7 @@ from runledger.plans.healing import HEALER_MODES_ON, record_actions
 from runledger.plans.refinement import DEFAULT_DAG_ID, refine_runs
 from runledger.sources.schemas import BRONZE_SALES, QUALITY_ALERTS, TABLES
 from runledger.sources.store import Warehouse, clustered_by_run
-from runledger.sources.tables import read_parquet
+from runledger.sources.tables import empty_table, read_parquet
 
 DEFAULT_TRIGGER = {"availableNow": True}
 SURVIVOR_COLUMNS = ("customer_id", "sale_date", "amount", "quantity", "country", "received_at")
@@ -90,7 +90,7 @@ def survivors_stream(sales: DataFrame) -> DataFrame:
 
 def _latest_changes(spark: SparkSession, path: str) -> DataFrame:
     """Latest version of each order from a changelog partitioned by batch_id."""
-    changes = spark.read.parquet(path)
+    changes = read_parquet(spark, [path], StructType([*SURVIVORS.fields, StructField("batch_id", LongType())]))
     latest = changes.groupBy("run_id", "order_id").agg(F.max_by(F.struct(*SURVIVOR_COLUMNS), "batch_id").alias("r"))
     return latest.select("run_id", "order_id", *[F.col(f"r.{c}").alias(c) for c in SURVIVOR_COLUMNS])
 
@@ -150,13 +150,11 @@ def stream_daily_sales(store: Warehouse, sales: DataFrame, trigger: dict | None
         .foreachBatch(write),
         trigger,
     )
-    columns = ("run_id", "sale_date", "total_orders", "total_amount", "avg_amount")
-    if not store.exists(totals_path):
-        return spark.createDataFrame(
-            [], "run_id string, sale_date date, total_orders bigint, total_amount decimal(18,2), "
-            "avg_amount decimal(18,2)"
-        )
-    return spark.read.parquet(totals_path).where("_present").select(*columns)
+    # With a declared schema, run ids such as 007 stay strings.
+    schema = daily_totals(empty_table(spark, SURVIVORS)).withColumn("_present", F.lit(True)).schema
+    return read_parquet(spark, [totals_path], schema).where("_present").select(
+        "run_id", "sale_date", "total_orders", "total_amount", "avg_amount"
+    )
 
 
 def _replace_runs(spark: SparkSession, rows: DataFrame, runs: DataFrame, path: str) -> None:
@@ -188,7 +186,8 @@ def stream_refine_runs(
 
     Each batch lands its rows under ``raw/run_id=<id>/batch_id=<n>`` (replaced on
     replay), then refines the touched runs on all their rows so far with the batch
-    refinement job. Only the touched runs' folders are listed and read (their ids,
+    refinement job. A run that later rows make invalid loses its earlier bronze and
+    silver rows. Only the touched runs' folders are listed and read (their ids,
     one per run in the batch, name the folders), so the cost of a batch follows the
     runs it touches, not the size of the landing area. A marker per finished batch
     keeps a replayed batch from refining twice. Returns one row per run with its
@@ -209,7 +208,10 @@ def stream_refine_runs(
             .partitionBy("run_id", "batch_id").parquet(raw)
         )
         touched = [r.run_id for r in batch.select("run_id").distinct().collect()]
-        refine_runs(store, store.read_run_folders(raw, touched, BRONZE_SALES), clock(), dag_id)
+        outcome = refine_runs(store, store.read_run_folders(raw, touched, BRONZE_SALES), clock(), dag_id)
+        failed = outcome.where(F.col("status") == FAILED).select("run_id")
+        for layer in ("bronze", "silver"):
+            store.clear_runs(layer, failed)
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
 
     _run(
@@ -261,7 +263,7 @@ def stream_quality_alerts(store: Warehouse, checks: DataFrame, trigger: dict | N
 def stream_healing(
     store: Warehouse,
     checks: DataFrame,
-    check_table: DataFrame,
+    read_checks: Callable[[], DataFrame],
     mode: str = "passive",
     trigger: dict | None = None,
     clock: Callable[[], datetime] | None = None,
@@ -270,7 +272,7 @@ def stream_healing(
 
     Each batch names runs; those still pending (checked against a fresh read of the
     action log, which includes this job's own appends) are healed on all their
-    failure rows in ``check_table``. The pending test makes a replayed batch a no-op
+    failure rows in the check table, which ``read_checks`` opens anew for each batch. The pending test makes a replayed batch a no-op
     for runs it already healed. There is no ten-run limit: a run passed over would
     never be named again. Returns the actions this job appended.
     """
@@ -283,7 +285,7 @@ def stream_healing(
     def heal(batch: DataFrame, batch_id: int) -> None:
         named = batch.select("run_id").distinct()
         pending = named.join(handled_runs(store.read("healing_actions")), "run_id", "left_anti")
-        planned = plan_actions(pending, check_table, mapping).where(F.col("status") == SUCCESS).checkpoint()
+        planned = plan_actions(pending, read_checks(), mapping).where(F.col("status") == SUCCESS).checkpoint()
         record_actions(store, planned, clock())
 
     _run(
@@ -375,6 +377,8 @@ def stream_metrics(
         .foreachBatch(snapshot),
         trigger,
     )
+    if not store.exists(out):  # no file has arrived yet: all series are 0
+        snapshot(spark.createDataFrame([], counts.schema), 0)
     snapshots = spark.read.parquet(out)
     last = snapshots.agg(F.max("batch_id")).first()[0]
     return snapshots.where(F.col("batch_id") == last).select("metric", "status", "value")

@@ -12,7 +12,7 @@ from runledger.operators import metrics, refine
 from runledger.plans import healing as healing_jobs
 from runledger.plans import refinement
 from runledger.sources.schemas import TABLES
-from runledger.sources.store import Warehouse, shared_folder
+from runledger.sources.store import Warehouse, conform, shared_folder
 from runledger.sources.tables import read_table, table_path
 from runledger.streaming import jobs
 
@@ -72,11 +72,11 @@ def test_stream_alerts_healing_and_metrics(spark, folder, duck):
     history = {"healing_actions": [table_path(folder, "healing_actions")]}
     heal_store = Warehouse.in_shared_folder(spark, history)
     table = spark.read.schema(TABLES["check_results"]).parquet(check_path)
-    healed = jobs.stream_healing(heal_store, jobs.read_stream(spark, check_path, TABLES["check_results"], 1), table)
+    healed = jobs.stream_healing(heal_store, jobs.read_stream(spark, check_path, TABLES["check_results"], 1), lambda: table)
     assert_same_rows(healed, duck, healing_jobs.STREAM_HEALING_SQL)
     off = jobs.stream_healing(
         Warehouse.in_shared_folder(spark, history),
-        jobs.read_stream(spark, check_path, TABLES["check_results"], 1), table, mode="off",
+        jobs.read_stream(spark, check_path, TABLES["check_results"], 1), lambda: table, mode="off",
     )
     assert off.count() == 0
 
@@ -100,7 +100,7 @@ def test_restarts_neither_duplicate_snapshots_nor_heal_twice(spark, folder, duck
     table = spark.read.schema(TABLES["check_results"]).parquet(check_path)
     for _ in range(2):
         stream = jobs.read_stream(spark, check_path, TABLES["check_results"], 1)
-        healed = jobs.stream_healing(store, stream, table)
+        healed = jobs.stream_healing(store, stream, lambda: table)
         assert_same_rows(healed, duck, healing_jobs.STREAM_HEALING_SQL)
 
     names = ("run_log", "check_results", "healing_actions")
@@ -113,3 +113,50 @@ def test_restarts_neither_duplicate_snapshots_nor_heal_twice(spark, folder, duck
         assert_same_rows(snapshot, duck, metrics.METRICS_SNAPSHOT_SQL)
     snapshots = spark.read.parquet(metric_store.path("metric_snapshots"))
     assert snapshots.count() == 10 * snapshots.select("batch_id").distinct().count()
+
+
+def add_rows(spark, path, name, values):
+    """Append one file with one made-up row to a landing folder."""
+    conform(spark.sql(f"select {values}"), TABLES[name]).coalesce(1).write.mode("append").parquet(path)
+
+
+SALE = (
+    "'007' run_id, {order} order_id, 1 customer_id, date'2026-01-01' sale_date, {amount} amount, 1 quantity, "
+    "'DE' country, timestamp_seconds({order}) received_at"
+)
+
+
+def test_late_row_makes_a_run_invalid(spark, tmp_path):
+    path, store = str(tmp_path), Warehouse.in_shared_folder(spark)
+    for order, amount, status, kept in ((1, "5.0", "success", 1), (2, "null", "failed", 0)):
+        add_rows(spark, path, "bronze_sales", SALE.format(order=order, amount=amount))
+        result = jobs.stream_refine_runs(store, jobs.read_stream(spark, path, TABLES["bronze_sales"], 1)).collect()
+        assert [(r.run_id, r.status, r.attempts) for r in result] == [("007", status, order)]
+        assert store.read_layer("bronze").count() == store.read_layer("silver").count() == kept
+
+
+def test_daily_totals_keep_run_ids_and_survive_restarts(spark, tmp_path):
+    path, store = str(tmp_path), Warehouse.in_shared_folder(spark)
+    stream = lambda: jobs.read_stream(spark, path, TABLES["bronze_sales"], 1)
+    assert jobs.stream_daily_sales(store, stream()).count() == 0
+    for order in (1, 2):
+        add_rows(spark, path, "bronze_sales", SALE.format(order=order, amount="5.0"))
+        assert [(r.run_id, r.total_orders) for r in jobs.stream_daily_sales(store, stream()).collect()] == [("007", order)]
+
+
+def test_healing_sees_checks_that_land_later(spark, tmp_path):
+    path, store = str(tmp_path), Warehouse.in_shared_folder(spark)
+    read_checks = lambda: spark.read.schema(TABLES["check_results"]).parquet(path)
+    for n in (1, 2):
+        add_rows(spark, path, "check_results", f"{n} id, 'r{n}' run_id, 'gold_has_rows' check_name, 'fail' status")
+        stream = jobs.read_stream(spark, path, TABLES["check_results"], 1)
+        healed = jobs.stream_healing(store, stream, read_checks).collect()
+        assert sorted(r.run_id for r in healed) == ["r1", "r2"][:n]
+
+
+def test_streams_without_any_file(spark, tmp_path):
+    streams = [jobs.read_stream(spark, str(tmp_path), TABLES[n]) for n in ("run_log", "check_results", "healing_actions")]
+    rows = jobs.stream_metrics(Warehouse.in_shared_folder(spark), *streams).collect()
+    assert len(rows) == 10 and {r.value for r in rows} == {0.0}
+    sales = jobs.read_stream(spark, str(tmp_path), TABLES["bronze_sales"])
+    assert jobs.stream_dedup_orders(Warehouse.in_shared_folder(spark), sales).count() == 0
