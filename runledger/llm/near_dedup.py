@@ -36,7 +36,6 @@ SLICE_WORDS = 300_000
 
 NO_ROW = np.iinfo("i8").max
 
-_hashes: dict[bytes, int] = {}
 _random = np.random.default_rng(5)
 FACTORS = _random.integers(1, 2**63, BANDS * BAND_ROWS, dtype="u8") * np.uint64(2) + np.uint64(1)
 SHIFTS = _random.integers(0, 2**63, BANDS * BAND_ROWS, dtype="u8")
@@ -49,18 +48,21 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def gram_sets(texts: list[str | None]) -> list[np.ndarray]:
-    """The sorted hashes of each text's distinct word 5-grams; a shorter text is one gram."""
+def gram_sets(texts: list[str | None], known: dict[bytes, int]) -> list[np.ndarray]:
+    """The sorted hashes of each text's distinct word 5-grams; a shorter text is one gram.
+
+    ``known`` keeps the hashes of words from call to call.
+    """
     out = []
     for text in texts:
         words = byte_words(text)
-        new = {w for w in words if w not in _hashes}
+        new = {w for w in words if w not in known}
         if new:
-            if len(_hashes) > CACHED_WORDS:
-                _hashes.clear()
+            if len(known) > CACHED_WORDS:
+                known.clear()
                 new = set(words)
-            _hashes.update((w, xxhash.xxh3_64_intdigest(w)) for w in new)
-        h = np.fromiter(map(_hashes.__getitem__, words), "u8", len(words))
+            known.update((w, xxhash.xxh3_64_intdigest(w)) for w in new)
+        h = np.fromiter(map(known.__getitem__, words), "u8", len(words))
         if len(h):
             size = min(WORDS, len(h))
             grams = np.full(len(h) - size + 1, len(h) if len(h) < WORDS else 0, "u8")
@@ -150,8 +152,9 @@ def _common(left: list[np.ndarray], right: list[np.ndarray], i: np.ndarray, j: n
 
 def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Row, id, text size, key of the 5-gram set and keys of its MinHash bands."""
+    known: dict[bytes, int] = {}
     for batch in batches:
-        sets = gram_sets(batch.column(2).to_pylist())
+        sets = gram_sets(batch.column(2).to_pylist(), known)
         full = [k for k, s in enumerate(sets) if len(s)]
         keys: list = [None] * len(sets)
         bands: list = [None] * len(sets)
@@ -172,7 +175,7 @@ def _links(rows: pa.Table) -> pa.Table:
     """Verified links between the two blocks of a group: a count per text, and the first text it is joined to."""
     side = rows.column("side").to_numpy()
     tags, texts = rows.column("row").to_numpy(), rows.column("t").to_pylist()
-    sets = gram_sets(texts)
+    sets = gram_sets(texts, {})
     a = np.flatnonzero(side <= 1)
     b = np.flatnonzero(side >= 1)
     alike = similar([sets[k] for k in a], [sets[k] for k in b])

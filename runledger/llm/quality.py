@@ -61,24 +61,21 @@ def _code(word: str) -> int:
 
 
 class _Codes(dict):
-    """Codes of the words seen so far."""
+    """Codes of the words a task has seen so far; freed with the task, as workers outlive it."""
 
     def __missing__(self, word: str) -> int:
         code = self[word] = _code(word)
         return code
 
 
-_codes = _Codes()
-
-
-def _slices(batch: pa.RecordBatch, at: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _slices(batch: pa.RecordBatch, at: int, known: _Codes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Words of some of the batch's texts at a time: their codes, and where each text begins."""
     texts, codes, first = batch.column(at).to_pylist(), [], [0]
     for i, text in enumerate(texts):
         words = (text or "").split()
-        if len(_codes) > CACHED_WORDS:
-            _codes.clear()
-        codes.extend(map(_codes.__getitem__, words))
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        codes.extend(map(known.__getitem__, words))
         first.append(len(codes))
         if len(codes) >= SLICE_WORDS or i == len(texts) - 1:
             yield np.array(codes, "i8"), np.array(first)
@@ -99,12 +96,12 @@ def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     ship(docs.sparkSession)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2 * VECTORS, DIMENSIONS))
+        total, known = np.zeros((2 * VECTORS, DIMENSIONS)), _Codes()
         # A last row of zeros stands for the missing neighbour at either end of a text.
         index = np.vstack([index_vectors(), np.zeros((1, DIMENSIONS))]).reshape(VECTORS + 1, -1, PACKED)
         packed = np.ascontiguousarray((index @ float(PACK_BASE) ** np.arange(PACKED)).T)
         for batch in batches:
-            for codes, first in _slices(batch, 0):
+            for codes, first in _slices(batch, 0, known):
                 spelling, shape = codes // VECTORS, codes % VECTORS
                 left, right = np.r_[VECTORS, spelling[:-1]], np.r_[spelling[1:], VECTORS]
                 inside = first[(first > 0) & (first < len(codes))]
@@ -235,20 +232,21 @@ def score_quality(
     spark = docs.sparkSession
     found = word_vectors(docs, text_col)
     vectors = spark.sparkContext.broadcast(np.hstack([found, found**2]))
-    known = (
+    labelled = (
         labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull() & ~held_out("doc_id"))
         .groupBy("doc_id").agg(F.min("quality").alias("quality"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
     )
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Codes()
         for batch in batches:
-            rows = np.concatenate([pooled(c, f, vectors.value) for c, f in _slices(batch, 1)]) if batch.num_rows else []
+            rows = np.concatenate([pooled(c, f, vectors.value) for c, f in _slices(batch, 1, known)]) if batch.num_rows else []
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([r.tobytes() for r in rows], pa.binary())], names=["quality", "x"])
 
     # The sample is bounded by ``training_rows``, so it can be sent to every task.
     sample = (
-        docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("t")).join(F.broadcast(known), "doc_id")
+        docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("t")).join(F.broadcast(labelled), "doc_id")
         .select(F.col("quality").cast("int"), "t").mapInArrow(features, "quality int, x binary")
         .limit(2 * training_rows).collect()
     )
@@ -261,8 +259,9 @@ def score_quality(
     at = rows.columns.index(text_col)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Codes()
         for batch in batches:
-            parts = [network.value.score(pooled(c, f, vectors.value).astype("f8")) for c, f in _slices(batch, at)]
+            parts = [network.value.score(pooled(c, f, vectors.value).astype("f8")) for c, f in _slices(batch, at, known)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(np.concatenate(parts) if parts else [], pa.float64())], names=[*batch.schema.names, "score"]
             )
