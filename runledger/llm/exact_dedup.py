@@ -64,8 +64,15 @@ def mark_copies(
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of equal texts, columns unchanged."""
-    return mark_copies(docs, id_col, text_col).where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` with one row of each group of equal texts, columns unchanged.
+
+    The copies are found without the other columns, so whole rows are shuffled once. ``docs``
+    must be a stored table, as for ``mark_copies``.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    texts = rows.select("row", F.col(f"doc.`{id_col}`").alias("id"), F.col(f"doc.`{text_col}`").alias("text"))
+    copies = mark_copies(texts, "id", "text").where("not kept").select("row")
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 #: One row per document with the row that stays for its text.
