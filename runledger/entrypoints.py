@@ -77,6 +77,11 @@ def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return refine.daily_sales(_t(spark, folder, "bronze_sales"))
 
 
+def daily_sales_all_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily totals per sale date over all runs, so split or late deliveries are reported together."""
+    return refine.daily_sales_all_runs(_t(spark, folder, "bronze_sales"))
+
+
 def record_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: raw rows read and daily gold rows produced, 0 for runs that produce none."""
     return refine.record_counts(_t(spark, folder, "bronze_sales"))
@@ -329,6 +334,16 @@ def run_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return sales.run_volume_anomalies(_t(spark, folder, "run_log"), _t(spark, folder, "bronze_sales"))
 
 
+def impacted_sales_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale dates whose totals rest on runs with failed checks, with the share, runs and checks."""
+    return sales.impacted_sales_days(_t(spark, folder, "bronze_sales"), _t(spark, folder, "check_results"))
+
+
+def failure_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed runs by the cause in their error message, and how many never recovered."""
+    return runlog.failure_causes(_t(spark, folder, "run_log"))
+
+
 # ----- reports ----------------------------------------------------------------------
 
 

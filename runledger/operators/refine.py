@@ -132,6 +132,11 @@ def daily_sales(bronze: DataFrame) -> DataFrame:
     return daily_totals(refined_sales(bronze))
 
 
+def daily_sales_all_runs(bronze: DataFrame) -> DataFrame:
+    """Daily totals per sale_date over all runs; an order delivered in two runs counts in both."""
+    return daily_totals(refined_sales(bronze), keys=("sale_date",))
+
+
 def gold_days(refined: DataFrame) -> DataFrame:
     """Number of daily gold rows (distinct non-null sale dates) per run with any."""
     return (
@@ -185,6 +190,19 @@ SELECT run_id, sale_date, n AS total_orders,
 FROM sums
 """
 
+DAILY_SALES_ALL_RUNS_SQL = f"""
+WITH refined AS ({POSITIVE_AMOUNTS_SQL}),
+sums AS (
+  SELECT sale_date, count(*) AS n,
+         sum(CAST(CAST(CAST(amount AS VARCHAR) AS DECIMAL(18,2)) * 100 AS BIGINT)) AS c
+  FROM refined WHERE sale_date IS NOT NULL GROUP BY sale_date)
+SELECT sale_date, n AS total_orders,
+       CAST(CAST(c AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(18,2)) AS total_amount,
+       CAST(CAST((2 * c + n) // (2 * n) AS DECIMAL(18,0)) * CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(18,2))
+         AS avg_amount
+FROM sums
+"""
+
 RECORD_COUNTS_SQL = f"""
 WITH refined AS ({POSITIVE_AMOUNTS_SQL}),
 days AS (SELECT run_id, count(DISTINCT sale_date) AS d FROM refined GROUP BY run_id)

@@ -209,7 +209,39 @@ def run_health_report(run_log: DataFrame, check_results: DataFrame, healing_acti
     )
 
 
+def failure_causes(run_log: DataFrame) -> DataFrame:
+    """Failed events grouped by cause: the first line of their message with numbers masked.
+
+    A run counts once per cause however often it was retried; it is unrecovered while
+    the log has no ``success`` event of it. Events without a message share the cause null.
+    """
+    recovered = run_log.where(F.col("status") == "success").select("run_id", F.lit(True).alias("recovered")).distinct()
+    cause = F.regexp_replace(F.substring_index("error_message", "\n", 1), "[0-9]+", "#")
+    return (
+        run_log.where(F.col("status") == "failed")
+        .join(recovered, "run_id", "left")
+        .groupBy(cause.alias("cause"))
+        .agg(
+            F.count_distinct("run_id").alias("runs"),
+            F.count_distinct("dag_id").alias("jobs"),
+            F.count_distinct(F.when(F.col("recovered").isNull(), F.col("run_id"))).alias("unrecovered_runs"),
+            F.min("started_at").alias("first_seen"),
+            F.max("started_at").alias("last_seen"),
+        )
+    )
+
+
 # DuckDB queries stating the expected results, used by the tests.
+FAILURE_CAUSES_SQL = """
+SELECT regexp_replace(split_part(error_message, chr(10), 1), '[0-9]+', '#', 'g') AS cause,
+       count(DISTINCT run_id) AS runs, count(DISTINCT dag_id) AS jobs,
+       count(DISTINCT run_id) FILTER (
+           WHERE NOT EXISTS (SELECT 1 FROM run_log s WHERE s.run_id = f.run_id AND s.status = 'success')
+       ) AS unrecovered_runs,
+       min(started_at) AS first_seen, max(started_at) AS last_seen
+FROM run_log f WHERE status = 'failed' GROUP BY 1
+"""
+
 RUN_STATUS_ROWS_SQL = """
 SELECT id, run_id, dag_id, 'run_spark_pipeline', status, started_at,
        CASE WHEN status IN ('success', 'failed') THEN started_at END,

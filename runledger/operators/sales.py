@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import count_where, is_number, utc_date
+from runledger.operators.refine import DAILY_SALES_SQL, daily_sales
 
 LATE_SALE_DAYS = 6
 RUN_SIZE_QUANTILES = (0.01, 0.1, 0.5, 0.9, 0.99)
@@ -212,7 +213,47 @@ def run_volume_anomalies(
     )
 
 
+def impacted_sales_days(bronze: DataFrame, checks: DataFrame) -> DataFrame:
+    """Sale dates whose totals rest on runs with a failed check, with those runs and checks.
+
+    Orders are totalled per run and day before the join, so only totals meet the check log.
+    """
+    failures = (
+        checks.where(F.col("status") == "fail")
+        .groupBy("run_id")
+        .agg(F.array_sort(F.collect_set("check_name")).alias("failures"))
+    )
+    suspect = F.col("failures").isNotNull()
+    return (
+        daily_sales(bronze)
+        .join(failures, "run_id", "left")
+        .groupBy("sale_date")
+        .agg(
+            F.sum("total_orders").alias("total_orders"),
+            F.sum(F.when(suspect, F.col("total_orders"))).alias("suspect_orders"),
+            F.sum(F.when(suspect, F.col("total_amount"))).cast("decimal(18,2)").alias("suspect_amount"),
+            F.array_sort(F.collect_set(F.when(suspect, F.col("run_id")))).alias("suspect_runs"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("failures")))).alias("failed_checks"),
+        )
+        .where("suspect_orders > 0")
+    )
+
+
 # DuckDB queries stating the expected results, used by the tests.
+IMPACTED_SALES_DAYS_SQL = f"""
+WITH daily AS ({DAILY_SALES_SQL}),
+fails AS (SELECT DISTINCT run_id, check_name FROM check_results WHERE status = 'fail'),
+marked AS (SELECT *, run_id IN (SELECT run_id FROM fails WHERE run_id IS NOT NULL) AS suspect FROM daily),
+named AS (
+  SELECT sale_date, list_sort(list(DISTINCT check_name)) AS failed_checks
+  FROM daily JOIN fails USING (run_id) GROUP BY sale_date)
+SELECT sale_date, CAST(sum(total_orders) AS BIGINT) AS total_orders,
+       CAST(sum(total_orders) FILTER (WHERE suspect) AS BIGINT) AS suspect_orders,
+       CAST(sum(total_amount) FILTER (WHERE suspect) AS DECIMAL(18,2)) AS suspect_amount,
+       list_sort(list(DISTINCT run_id) FILTER (WHERE suspect)) AS suspect_runs, any_value(failed_checks) AS failed_checks
+FROM marked JOIN named USING (sale_date) GROUP BY sale_date
+"""
+
 CONFLICTING_DUPLICATES_SQL = """
 WITH v AS (SELECT run_id, order_id, customer_id, sale_date, amount, quantity, country, count(*) AS n
            FROM bronze_sales GROUP BY ALL)

@@ -13,6 +13,9 @@ from runledger.operators import healing, metrics, quality, refine, reports, runl
 
 CASES = {
     "daily_sales": (ep.daily_sales, refine.DAILY_SALES_SQL),
+    "daily_sales_all_runs": (ep.daily_sales_all_runs, refine.DAILY_SALES_ALL_RUNS_SQL),
+    "impacted_sales_days": (ep.impacted_sales_days, sales.IMPACTED_SALES_DAYS_SQL),
+    "failure_causes": (ep.failure_causes, runlog.FAILURE_CAUSES_SQL),
     "dedup_orders": (ep.dedup_orders, refine.DEDUP_ORDERS_SQL),
     "positive_amounts": (ep.positive_amounts, refine.POSITIVE_AMOUNTS_SQL),
     "record_counts": (ep.record_counts, refine.RECORD_COUNTS_SQL),
