@@ -447,8 +447,7 @@ def write_silver(spark: SparkSession, folder: str) -> DataFrame:
     store = warehouse(spark, folder)
     bronze = _t(spark, folder, "bronze_sales")
     summary = run_summary(bronze)
-    silver = refinement.write_silver(store, refinement.valid_rows(bronze, summary), summary, _now())
-    silver.unpersist()
+    refinement.write_silver(store, bronze, summary, _now())
     return store.read_layer("silver").select(*refine.SALES_OUTPUT, "ingested_at")
 
 

@@ -6,8 +6,8 @@ One call refines any number of runs with a single plan per step (no loop over ru
 2. runs breaking the sales contract are failed and write nothing;
 3. valid runs' raw rows replace their bronze folders;
 4. silver (per-order survivor with a positive amount, stamped ``ingested_at``) is built
-   from the same validated rows and replaces each run's silver folder;
-5. daily totals are built from the same silver rows; the mart is replaced with the totals
+   from the raw rows and replaces each valid run's silver folder;
+5. daily totals are built from the same refined rows; the mart is replaced with the totals
    of the last run in arrival order, even when that run has none;
 6. the two built-in checks of every valid run are appended in one write;
 7. a terminal ``success`` or ``failed`` event per run is appended with its counts.
@@ -24,13 +24,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import FAILED, RUNNING, SUCCESS
 from runledger.operators.quality import builtin_checks
-from runledger.operators.refine import daily_totals, refined_sales, reject_invalid_rows, run_summary
+from runledger.operators.refine import daily_sales, daily_totals, refined_sales, reject_invalid_rows, run_summary
 from runledger.operators.runlog import ERROR_LIMIT, TASK_ID
 from runledger.sources.store import Warehouse
 
@@ -82,7 +81,7 @@ def in_run_order(runs: DataFrame) -> DataFrame:
 
 
 def valid_rows(bronze: DataFrame, summary: DataFrame) -> DataFrame:
-    """Raw rows of the runs that meet the sales contract."""
+    """Rows of the runs that meet the sales contract."""
     return bronze.join(summary.where("valid").select("run_id"), "run_id", "left_semi")
 
 
@@ -98,18 +97,16 @@ def write_bronze(store: Warehouse, rows: DataFrame) -> None:
     store.write_runs("bronze", rows)
 
 
-def write_silver(store: Warehouse, rows: DataFrame, summary: DataFrame, now: datetime) -> DataFrame:
-    """Refine valid raw rows into silver, replace each run's silver folder, return silver.
+def write_silver(store: Warehouse, bronze: DataFrame, summary: DataFrame, now: datetime) -> None:
+    """Refine raw rows and replace the silver folder of every valid run.
 
-    The returned DataFrame is persisted (memory and disk) so the daily totals reuse it
-    instead of deduplicating again or listing every run folder just written; a lost
-    block is recomputed from the immutable input. A valid run without any positive
-    amount has no silver rows; its folder is cleared so no earlier rows survive.
+    Orders are deduplicated before the runs are chosen: a join by run first would leave
+    the rows of a run together, and one task would deduplicate all of a large run. A
+    valid run without any positive amount has no silver rows; its folder is cleared so
+    no earlier rows survive.
     """
-    silver = refined_sales(rows).withColumn("ingested_at", _clock(now)).persist(StorageLevel.MEMORY_AND_DISK)
-    store.write_runs("silver", silver)
+    store.write_runs("silver", valid_rows(refined_sales(bronze), summary).withColumn("ingested_at", _clock(now)))
     store.clear_runs("silver", summary.where("valid AND positive_rows = 0").select("run_id"))
-    return silver
 
 
 def last_run(summary: DataFrame) -> DataFrame:
@@ -148,11 +145,9 @@ def refine_runs(
     )
     store.append_with_ids("run_log", status_events(running, dag_id, now))
     try:
-        rows = valid_rows(bronze, summary)
-        write_bronze(store, rows)
-        silver = write_silver(store, rows, summary, now)
-        gold = daily_totals(silver).checkpoint()
-        silver.unpersist()
+        write_bronze(store, valid_rows(bronze, summary))
+        write_silver(store, bronze, summary, now)
+        gold = valid_rows(daily_sales(bronze), summary).checkpoint()
         publish_last_run(store, gold, summary, now)
         gold_counts = gold.groupBy("run_id").agg(F.count(F.lit(1)).alias("records_out"))
         outcome = contract_outcome(summary, gold_counts).checkpoint()
@@ -213,9 +208,9 @@ def upsert_daily_sales(store: Warehouse, bronze: DataFrame, now: datetime) -> Da
     """
     summary = run_summary(bronze)
     valid = summary.where("valid").select("run_id", "first_received_at")
-    gold = daily_totals(refined_sales(bronze.join(valid, "run_id", "left_semi")))
     latest = (
-        gold.join(valid, "run_id")
+        daily_sales(bronze)
+        .join(valid, "run_id")
         .groupBy("sale_date")
         .agg(
             F.max_by(

@@ -150,7 +150,8 @@ class Warehouse:
         """Replace the given runs of a layer, leaving every other run alone.
 
         ``rows`` carries a ``run_id`` column; each run present replaces its folder
-        (dynamic partition overwrite). Runs listed in ``run_ids`` that have no rows
+        (dynamic partition overwrite). Rows are gathered by run, so there are few files per
+        run, and adaptive execution splits large runs over several tasks. Runs listed in ``run_ids`` that have no rows
         are cleared too: dynamic overwrite alone would keep their old rows. Passing
         ``run_ids`` evaluates ``rows`` once more to find its runs; a caller that already
         knows its empty runs should call ``clear_runs`` instead.
@@ -158,7 +159,8 @@ class Warehouse:
         schema = LAYERS[layer]
         path = self.layer_path(layer)
         (
-            clustered_by_run(conform(rows, schema), "order_id")
+            conform(rows, schema)
+            .hint("rebalance", "run_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timezone
 
 import pytest
@@ -308,3 +309,16 @@ def test_drain_plans_sweeps_of_ten_in_descending_order(spark):
     assert log.count() == 25 and log.select("id").distinct().count() == 25
     assert len({f for f in spark.read.parquet(store.path("healing_actions")).inputFiles()}) >= 3
     assert healing.pending_runs(store.read("check_results"), log).count() == 0
+
+
+def test_a_large_run_is_deduplicated_by_many_tasks(spark, small_folder):
+    bronze = spark.read.parquet(f"{small_folder}/bronze_sales.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        summary = refine.run_summary(bronze)
+        for rows in (refine.refined_sales(bronze), refine.daily_sales(bronze)):
+            plan = refinement.valid_rows(rows, summary)._jdf.queryExecution().executedPlan().toString()
+            assert re.search(r"hashpartitioning\(run_id#\d+, order_id#\d+", plan)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
