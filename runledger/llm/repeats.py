@@ -4,16 +4,20 @@ A string is judged where its least-hashed part (its anchor) lies, so equal strin
 same key wherever they stand. Neighbouring strings with one anchor travel as a single stretch of
 text. Stretches under a key that occurs once are done; equal stretches leave only the
 first; what remains, different stretches with one anchor, is compared by suffix arrays, in which
-equal strings stand next to each other. Hashes choose what is compared; apart from whole
-stretches, which agree on 128 bits, bytes decide what is removed.
+equal strings stand next to each other. Where a common line brings more stretches under an
+anchor than one comparison should hold, they are dealt out again by longer anchors, in the end by
+whole strings. Hashes choose what is compared; apart from whole stretches, which agree
+on 120 bits, bytes decide what is removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +25,9 @@ from runledger.llm.common import ship, stored, without
 from runledger.llm.suffix_array import suffix_array
 
 LENGTH = 100
-ANCHOR = 40
+#: Sizes of the anchors in hundredths of a string; each later one deals out what is too much under the one before.
+ANCHORS = (40, 70, 100)
+#: Bytes compared at once, and the most that different stretches under one anchor may have together.
 BATCH_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 
@@ -49,16 +55,21 @@ def substring_hashes(text: np.ndarray, size: int) -> np.ndarray:
     return _mix((sums[size:] - sums[:-size]) * back[: len(text) - size + 1])
 
 
-def stretches(text: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """The stretches of a text for strings of ``length`` bytes.
+def stretches(text: np.ndarray, length: int, share: int = ANCHORS[0]) -> tuple[np.ndarray, ...]:
+    """The stretches of a text for strings of ``length`` bytes and anchors of ``share`` hundredths of that.
 
     Returns anchor, content hash, start, number of strings, and whether the anchor occurs
-    more than once in the stretch, which may then repeat a string itself.
+    more than once in the stretch, which may then repeat a string itself. Where the anchor is
+    the whole string, every string is a stretch.
     """
     if len(text) < length:
         return tuple(np.array([], t) for t in ("u8", "u8", "i8", "i8", "?"))
-    anchor = max(1, length * ANCHOR // LENGTH)
+    anchor = max(1, length * share // 100)
     width = length - anchor + 1
+    if width == 1:
+        start, data = np.arange(len(text) - length + 1), text.tobytes()
+        content = np.array([xxhash.xxh3_64_intdigest(data[i : i + length]) for i in start.tolist()], "u8")
+        return substring_hashes(text, length) >> np.uint64(8), content, start, np.ones_like(start), np.zeros(len(start), "?")
     hashes = substring_hashes(text, anchor) & ~np.uint64(255)
     place = (np.arange(len(hashes)) & 255).astype("u8")
     # The last byte tells occurrences apart: the first in one order is the last in the other.
@@ -149,66 +160,97 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
-    """Every row of ``docs`` without the bytes of strings that also start earlier in the corpus.
+def _deal(texts: DataFrame, length: int, share: int) -> tuple[DataFrame, DataFrame]:
+    """The strings of ``texts`` (row, doc, base, text) by anchors of one size.
 
-    Adds ``removed``, the maximal spans of UTF-8 bytes covered by a string of ``length`` bytes that
-    starts earlier (in a row with a smaller id, or further up in the same text), and ``rest``, the other
-    bytes. Strings never cross texts and are judged on the input. Rows that share an id, or have
-    none, follow in stored order. Null and short texts lose nothing. Input columns with the
-    names of added ones are replaced. ``docs`` must be a stored table, or otherwise give the
-    same rows in the same partitions each time it is read.
+    A text is the part of its row from byte ``base`` on. Returns the spans (row, start, stop) of
+    stretches that an equal one precedes, and the different stretches that share an anchor; those
+    are ``many`` if they have too many bytes together and a longer anchor can part them.
     """
-    ship(docs.sparkSession)
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = without(docs, [c for c in ("removed", "rest", "_row", "_spans") if c not in (id_col, text_col)])
-    rows = rows.withColumn("_row", F.monotonically_increasing_id())
-    texts = rows.select(F.col("_row").alias("row"), F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    kind = texts.schema["doc"].dataType.simpleString()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [stretches(np.frombuffer(_bytes(t), "u1"), length) for t in batch.column(2).to_pylist()]
+            found = [stretches(np.frombuffer(t, "u1"), length, share) for t in batch.column(3).to_pylist()]
             of = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
             key, content, start, strings, twice = map(np.concatenate, zip(*found)) if found else [np.array([], "u8")] * 5
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view("i8")), pa.array(content.view("i8")), batch.column(0).take(of), batch.column(1).take(of),
+                [pa.array(key.view("i8")), pa.array(content.view("i8")), *(batch.column(k).take(of) for k in range(3)),
                  pa.array(start.astype("i8") << 32 | strings.astype("i8") << 1 | twice.astype("i8"))],
-                names=["key", "content", "row", "doc", "place"])
+                names=["key", "content", "row", "doc", "base", "place"])
 
     # Dealt out by key once: counting and choosing read the same exchange.
-    parts = texts.mapInArrow(split, f"key long, content long, row long, doc {kind}, place long").repartition("key")
+    parts = texts.mapInArrow(split, f"key long, content long, row long, doc {kind}, base int, place long").repartition("key")
     repeated = parts.groupBy("key").agg(F.count("*").alias("n"), F.max(F.col("place") % 2).alias("twice")).where("n > 1 or twice = 1").select("key")
     parts = stored(
         parts.join(repeated, "key", "left_semi").select(
-            "key", "content", "row", "doc", F.shiftright("place", 32).cast("int").alias("start"),
-            F.shiftright("place", 1).bitwiseAND(2**31 - 1).cast("int").alias("strings"), (F.col("place") % 2 == 1).alias("twice")),
+            "key", "content", "row", "doc", (F.col("base") + F.shiftright("place", 32)).cast("int").alias("start"),
+            F.shiftright("place", 1).bitwiseAND(2**31 - 1).cast("int").alias("strings"), "base", (F.col("place") % 2 == 1).alias("twice")),
         "stretches")
     first = stored(
         parts.groupBy("key", "content").agg(
-            F.min(F.struct("doc", "row", "start", "strings")).alias("first"), F.max("twice").alias("twice")), "first-stretches")
+            F.min(F.struct("doc", "row", "start", "strings", "base")).alias("first"), F.max("twice").alias("twice")), "first-stretches")
     copies = (
         parts.join(first, ["key", "content"]).where((F.col("row") != F.col("first.row")) | (F.col("start") != F.col("first.start")))
         .select("row", "start", (F.col("start") + F.col("strings") + length - 1).alias("stop"))
     )
 
-    several = first.groupBy("key").agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice").select("key")
-    wanted = first.join(several, "key", "left_semi").groupBy(F.col("first.row").alias("_row")).agg(
-        F.collect_list(F.struct("key", "first.start", "first.strings")).alias("parts"))
+    size = F.sum(F.col("first.strings") + length - 1)
+    several = first.groupBy("key").agg(F.count("*").alias("n"), F.max("twice").alias("twice"), size.alias("size")).where("n > 1 or twice").select(
+        "key", ((F.col("size") > BATCH_BYTES) & F.lit(share < ANCHORS[-1])).alias("many"))
+    wanted = first.join(several, "key").groupBy(F.col("first.row").alias("row"), F.col("first.base").alias("base")).agg(
+        F.collect_list(F.struct("key", "first.start", "first.strings", "many")).alias("parts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            of, key, start, content = [], [], [], []
-            for i, (text, parts_) in enumerate(zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())):
-                text = _bytes(text)
+            of, key, start, content, many = [], [], [], [], []
+            for i, (base, text, parts_) in enumerate(zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)))):
                 for p in parts_:
                     of.append(i)
                     key.append(p["key"])
                     start.append(p["start"])
-                    content.append(text[p["start"] : p["start"] + p["strings"] + length - 1])
+                    content.append(text[p["start"] - base : p["start"] - base + p["strings"] + length - 1])
+                    many.append(p["many"])
             of = pa.array(of, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key, pa.int64()), batch.column(0).take(of), batch.column(1).take(of), pa.array(start, pa.int32()), pa.array(content, pa.binary())],
-                names=["key", "row", "doc", "start", "content"])
+                [pa.array(key, pa.int64()), batch.column(0).take(of), batch.column(1).take(of), pa.array(start, pa.int32()),
+                 pa.array(content, pa.binary()), pa.array(many, pa.bool_())],
+                names=["key", "row", "doc", "start", "content", "many"])
+
+    different = texts.join(wanted, ["row", "base"]).select("row", "doc", "base", "text", "parts").mapInArrow(
+        cut, f"key long, row long, doc {kind}, start int, content binary, many boolean")
+    return copies, stored(different, "different-stretches")
+
+
+def compared_parts(texts: DataFrame, length: int) -> tuple[list[DataFrame], list[DataFrame]]:
+    """Spans of later copies found by hash, and the stretches (key, row, doc, start, content) to compare under each key."""
+    copies, compared = [], []
+    for share in ANCHORS:
+        found, different = _deal(texts, length, share)
+        copies.append(found)
+        compared.append(different.where("not many").drop("many"))
+        texts = different.where("many").select("row", "doc", F.col("start").alias("base"), F.col("content").alias("text"))
+        if texts.isEmpty():
+            break
+    return copies, compared
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
+    """Every row of ``docs`` without the bytes of strings that also start earlier in the corpus.
+
+    Adds ``removed``, the maximal spans of UTF-8 bytes covered by a string of ``length`` bytes that
+    starts earlier (in a row with a smaller id, or further up in the same text), and ``rest``, the other
+    bytes. Strings never cross texts and are judged on the input. Rows that share an id, or have
+    none, follow in stored order. Null and short texts lose nothing. Input columns with the
+    names of added ones are replaced. ``docs`` must be a stored table, or otherwise give the
+    same rows in the same partitions each time it is read.
+    """
+    ship(docs.sparkSession)
+    rows = without(docs, [c for c in ("removed", "rest", "_row", "_spans") if c not in (id_col, text_col)])
+    rows = rows.withColumn("_row", F.monotonically_increasing_id())
+    text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
+    copies, compared = compared_parts(
+        rows.select(F.col("_row").alias("row"), F.col(id_col).alias("doc"), F.lit(0).alias("base"), text.alias("text")), length)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -232,11 +274,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if held:
             yield spans()
 
-    different = (
-        rows.join(wanted, "_row").select(F.col("_row").alias("row"), id_col, text_col, "parts").mapInArrow(cut, f"key long, row long, doc {kind}, start int, content binary")
-        .repartition("key").sortWithinPartitions("key").mapInArrow(compare, "row long, start int, stop int")
-    )
-    spans = copies.unionByName(different).groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
+    different = [c.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "row long, start int, stop int") for c in compared]
+    spans = reduce(DataFrame.unionByName, copies + different).groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
     joined = rows.join(spans, "_row", "left").drop("_row")
     at = joined.columns.index(text_col)
 

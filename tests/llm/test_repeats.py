@@ -1,9 +1,10 @@
 import hashlib
 import random
 
+from pyspark.sql import functions as F
 from text_rows import store
 
-from runledger.llm import queries
+from runledger.llm import queries, repeats
 from runledger.llm.common import table
 from runledger.llm.repeats import remove_repeats
 from runledger.llm.suffix_array import suffix_array
@@ -40,6 +41,23 @@ def test_matches_brute_force(spark, tmp_path):
         assert all(a.stop < b.start for a, b in zip(r.removed, r.removed[1:]))
 
 
+def test_common_line_in_bounded_groups(spark, tmp_path, monkeypatch):
+    """Made-up texts around two common lines, one much shorter than a string and one nearly as long."""
+    monkeypatch.setattr(repeats, "BATCH_BYTES", 4000)
+    rnd = random.Random(8)
+    word = lambda n: "".join(rnd.choice("abcdefgh ") for _ in range(n))
+    lines, ends = [word(54), word(97)], [word(60) for _ in range(5)]
+    texts = [word(70) + lines[i % 2] + (rnd.choice(ends) if i % 5 == 0 else word(70)) for i in range(300)] + ["-" * n for n in range(90, 180, 3)]
+    docs = store(spark, tmp_path, [(i, t, None, "x", "y", "z") for i, t in enumerate(texts)])
+    rows = sorted(remove_repeats(docs).collect(), key=lambda r: r.doc_id)
+    assert [bytes(r.rest) for r in rows] == expected(texts, 100)
+    source = docs.select(F.col("doc_id").alias("row"), F.col("doc_id").alias("doc"), F.lit(0).alias("base"), F.col("text").cast("binary").alias("text"))
+    _, compared = repeats.compared_parts(source, 100)
+    assert len(compared) == 3
+    for parts in compared:
+        assert all(r.size <= 4000 for r in parts.groupBy("key").agg(F.sum(F.length("content")).alias("size")).collect())
+
+
 def test_given_documents(spark, small_folder):
     texts = [r.text for r in table(spark, small_folder, "documents").orderBy("doc_id").collect()]
     rows = queries.without_repeats(spark, small_folder).orderBy("doc_id").collect()
