@@ -33,6 +33,13 @@ def test_page_furniture_goes():
         "Heading & more", "First paragraph of the story, long enough.", "Second é bold paragraph with a break.", "one", "two"]
 
 
+def test_formulas_stay():
+    """A made-up page with a formula: what a reader sees of it stays, its source notation goes."""
+    page = """<article><p>The area is <math><semantics><mrow><mi>A</mi><mo>=</mo><mn>12</mn></mrow>
+    <annotation encoding="application/x-tex">A=12 \\quad</annotation></semantics></math> in total.</p></article>"""
+    assert main_text(page, Potentials({})) == "The area is A=12 in total."
+
+
 def test_marginals_match_enumeration():
     """Sum-product equals the sum over all labellings of a small tree."""
     from itertools import product
