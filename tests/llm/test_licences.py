@@ -33,6 +33,20 @@ def test_places_and_notices(spark, tmp_path):
     assert [r.labels for r in rows][2:7] == ["", "mit", "cc-by-nc", "apache,apache-2.0,mit", ""]
 
 
+def test_standard_notices(spark, tmp_path):
+    """Made-up texts with the usual wording of licence headers."""
+    fsf = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version 3 of the License"
+    want = {
+        fsf.format(""): "gpl,gpl-3.0", fsf.format("Lesser "): "gpl,lgpl", "This work is under a Creative Commons Attribution 4.0 International License.": "cc-by",
+        "Text: CC BY 3.0": "cc-by", "Creative Commons Attribution-ShareAlike 3.0 Unported": "cc-by-sa", "https://creativecommons.org/licenses/by-nc-nd/4.0/": "cc-by-nc-nd",
+        "// SPDX-License-Identifier: MIT": "mit", "# SPDX-License-Identifier: GPL-2.0-or-later": "gpl-2.0", "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2.0,mit",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice": "isc",
+        "sent to all, cc by mistake": "",
+    }
+    docs = store(spark, tmp_path, [(i, t, None, "x", "y", "z") for i, t in enumerate(want)])
+    assert {r.text: r.labels for r in find_licences(docs).collect()} == want
+
+
 def test_odd_and_empty(odd_docs, no_docs):
     assert find_licences(odd_docs).count() == odd_docs.count()
     assert find_licences(no_docs).count() == 0
