@@ -462,10 +462,6 @@ def read_run(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_run("bronze", run_id).select(*refine.SALES_OUTPUT)
 
 
-def read_table_typed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_run_log(spark, folder)
-
-
 def append_run_status(spark: SparkSession, folder: str) -> DataFrame:
     """Append each raw run's terminal event (validity and gold rows) and read the log back."""
     store = warehouse(spark, folder)

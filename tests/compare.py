@@ -1,12 +1,27 @@
-"""Order-insensitive comparison of Spark results with DuckDB results."""
+"""DuckDB over the standard tables, and order-insensitive comparison of its results with Spark's."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 from decimal import Decimal
 
+import duckdb
+
+from runledger.sources.schemas import TABLES
+
+
+def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(folder, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
 
 def norm(value):
     if value is None:

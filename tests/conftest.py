@@ -9,12 +9,11 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
+from compare import duck_for
 from pyspark.sql import SparkSession
 
 from runledger.session import configure
-from runledger.sources.schemas import TABLES
 
 
 def data_dir(scale: str = "sf0.01") -> str:
@@ -48,16 +47,6 @@ def small_folder():
     return data_dir("sf0.001")
 
 
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck(folder):
     return duck_for(folder)

@@ -6,8 +6,7 @@ import re
 from datetime import datetime, timezone
 
 import pytest
-from compare import assert_same_rows, spark_rows
-from conftest import duck_for
+from compare import assert_same_rows, duck_for, spark_rows
 
 from runledger import entrypoints as ep
 from runledger.operators import healing, refine

@@ -5,8 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from compare import assert_same_rows
-from conftest import duck_for
+from compare import assert_same_rows, duck_for
 
 from runledger import entrypoints as ep
 from runledger.operators import healing, metrics, quality, refine, reports, runlog, sales

@@ -5,8 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pytest
-from compare import assert_same_rows, spark_rows
-from conftest import duck_for
+from compare import assert_same_rows, duck_for, spark_rows
 
 from runledger.operators import metrics, refine
 from runledger.plans import healing as healing_jobs
