@@ -406,6 +406,18 @@ def run_and_heal(spark: SparkSession, folder: str) -> DataFrame:
     return healing_jobs.run_and_heal(warehouse(spark, folder), _t(spark, folder, "bronze_sales"), _now())
 
 
+def refine_and_heal_by_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Refine every raw run with all configured checks, then record the actions that the rules name."""
+    return healing_jobs.refine_and_heal_by_rules(
+        warehouse(spark, folder), _t(spark, folder, "bronze_sales"), _t(spark, folder, "check_rules"), _now()
+    )
+
+
+def rerun_failed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Refine failed runs and runs with an unhandled built-in failure again; tell which are healed."""
+    return healing_jobs.rerun_failed_runs(warehouse(spark, folder), _t(spark, folder, "bronze_sales"), _now())
+
+
 def heal_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Record healing actions for every logged run from all its failed checks."""
     runs = _t(spark, folder, "run_log").select("run_id").distinct()

@@ -18,7 +18,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runledger.functions.columns import FAIL, HANDLED_ACTION_STATES, SKIPPED, SUCCESS, seconds_between
+from runledger.functions.columns import FAIL, FAILED, HANDLED_ACTION_STATES, SKIPPED, SUCCESS, seconds_between
 
 # Checks with an automatic repair action: (check_name, action_name, details).
 DEFAULT_ACTIONS = (
@@ -27,10 +27,12 @@ DEFAULT_ACTIONS = (
     ("bronze_min_records", "source_volume_alert",
      "Fewer raw orders landed than the check expects. Ask for the rest of the delivery."),
 )
+BUILTIN_CHECKS = tuple(name for name, _, _ in DEFAULT_ACTIONS)
 MANUAL_REVIEW_PREFIX = "manual_review_"
 MANUAL_REVIEW_DETAILS = "Compare the observed value with its threshold in check_results and decide by hand."
 QUALITY_GATE = "quality_gate"
 QUALITY_GATE_DETAILS = "All recorded checks are clear."
+RERUN = "rerun_refinement"
 SWEEP_SIZE = 10
 
 ACTION_COLUMNS = ("run_id", "action_name", "status", "details")
@@ -135,6 +137,45 @@ def plan_actions(requested_runs: DataFrame, check_results: DataFrame, mapping: D
     return repairs.unionByName(skips).withColumn("outcome", F.col("status"))
 
 
+def plan_rule_actions(requested_runs: DataFrame, check_results: DataFrame, rules: DataFrame) -> DataFrame:
+    """The actions that configured rules name for the failed checks of the requested runs.
+
+    One row per run and action with the sorted names of the checks behind it. A failed check whose
+    rule names no action, or that has no rule, asks for a manual review; a run without failures
+    gets a quality-gate skip. Columns: run_id, action_name, status, details, checks.
+    """
+    runs = requested_runs.select("run_id").distinct()
+    failed = failed_names(check_results).join(runs, "run_id", "left_semi")
+    named = rules.where(F.col("action_name").isNotNull()).select("check_name", "action_name")
+    review = F.concat(F.lit(MANUAL_REVIEW_PREFIX), F.col("check_name"))
+    repairs = (
+        failed.join(named, "check_name", "left")
+        .groupBy("run_id", F.coalesce("action_name", review).alias("action_name"))
+        .agg(F.sort_array(F.collect_set("check_name")).alias("checks"))
+        .select(
+            "run_id", "action_name", F.lit(SUCCESS).alias("status"),
+            F.concat(F.lit("Failed checks: "), F.array_join("checks", ", ")).alias("details"), "checks",
+        )
+    )
+    skips = skipped_runs(runs, check_results).withColumn("checks", F.array().cast("array<string>"))
+    return repairs.unionByName(skips)
+
+
+def runs_to_rerun(run_log: DataFrame, check_results: DataFrame, healing_actions: DataFrame) -> DataFrame:
+    """Runs worth another refinement: run_id, once each.
+
+    These are the runs that failed and never succeeded, and those with a failed built-in check that
+    no successful or skipped action handled. Other failed checks would fail again on the same rows.
+    """
+    ends = run_log.groupBy("run_id").agg(
+        F.bool_or(F.col("status") == FAILED).alias("failed"), F.bool_or(F.col("status") == SUCCESS).alias("succeeded")
+    )
+    broken = ends.where(F.col("failed") & ~F.col("succeeded")).select("run_id")
+    builtin = failed_names(check_results).where(F.col("check_name").isin(*BUILTIN_CHECKS)).select("run_id")
+    unhandled = builtin.join(handled_runs(healing_actions), "run_id", "left_anti")
+    return broken.unionByName(unhandled).distinct()
+
+
 def healing_latency(check_results: DataFrame, healing_actions: DataFrame) -> DataFrame:
     """Per handled run: first failure, first successful or skipped action, and the gap."""
     first_failure = (

@@ -71,35 +71,40 @@ def builtin_checks(counts: DataFrame) -> DataFrame:
     return bronze_min_records(counts).unionByName(gold_has_rows(counts))
 
 
+def measure_aggregates() -> dict[str, Column]:
+    """The measures that come straight from a run's raw rows, as aggregates over them."""
+    late = F.col("sale_date") < F.date_sub(utc_date("received_at"), LATE_SALE_DAYS)
+    rows = F.count(F.lit(1))
+    return {
+        "row_count": rows,
+        "distinct_customers": F.count_distinct("customer_id"),
+        "null_amount_share": count_where(F.col("amount").isNull()) / rows,
+        "nonpositive_amount_rows": count_where(F.col("amount") <= 0),
+        "max_quantity": F.max("quantity"),
+        "repeated_order_rows": rows - F.count_distinct("order_id"),
+        "late_sale_rows": count_where(late),
+    }
+
+
+def rule_aggregates(rules: DataFrame) -> dict[str, Column]:
+    """The aggregates over raw rows that ``rules`` (a few configuration rows) need, by measure."""
+    named = {row.measure for row in rules.select("measure").distinct().collect()}
+    return {name: column for name, column in measure_aggregates().items() if name in named}
+
+
 def run_measures(bronze: DataFrame) -> DataFrame:
     """Every rule measure per run, one column each (doubles), from two aggregates."""
-    late = F.col("sale_date") < F.date_sub(utc_date("received_at"), LATE_SALE_DAYS)
-    raw = bronze.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("customer_id").alias("distinct_customers"),
-        count_where(F.col("amount").isNull()).alias("null_amounts"),
-        count_where(F.col("amount") <= 0).alias("nonpositive_amount_rows"),
-        F.max("quantity").alias("max_quantity"),
-        count_where(late).alias("late_sale_rows"),
-    )
+    direct = measure_aggregates()
+    del direct["repeated_order_rows"]  # the deduplicated orders give it without a second distinct count
+    raw = bronze.groupBy("run_id").agg(*[c.alias(name) for name, c in direct.items()])
     orders = dedup_orders(bronze).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct(
             F.when(positive_amount("amount") & F.col("sale_date").isNotNull(), F.col("sale_date"))
         ).alias("gold_days"),
     )
-    both = raw.join(orders, "run_id")
-    return both.select(
-        "run_id",
-        F.col("rows").cast("double").alias("row_count"),
-        F.col("gold_days").cast("double").alias("gold_days"),
-        F.col("distinct_customers").cast("double").alias("distinct_customers"),
-        (F.col("null_amounts") / F.col("rows")).alias("null_amount_share"),
-        F.col("nonpositive_amount_rows").cast("double").alias("nonpositive_amount_rows"),
-        F.col("max_quantity").cast("double").alias("max_quantity"),
-        (F.col("rows") - F.col("orders")).cast("double").alias("repeated_order_rows"),
-        F.col("late_sale_rows").cast("double").alias("late_sale_rows"),
-    )
+    both = raw.join(orders, "run_id").withColumn("repeated_order_rows", F.col("row_count") - F.col("orders"))
+    return both.select("run_id", *[F.col(name).cast("double").alias(name) for name in MEASURES])
 
 
 def compare(observed: Column, comparator: Column, threshold: Column) -> Column:
@@ -114,7 +119,12 @@ def compare(observed: Column, comparator: Column, threshold: Column) -> Column:
 
 
 def custom_checks(bronze: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every configured rule evaluated on every raw run, with the rule's mapped action.
+    """Every configured rule evaluated on every raw run, with the rule's mapped action."""
+    return rule_checks(run_measures(bronze), rules).drop("details")
+
+
+def rule_checks(measures: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every rule evaluated on every run of ``measures`` (run_id and some of MEASURES, as doubles).
 
     Measures are unpivoted to one row per (run, measure) and joined to the rules by
     measure. A rule naming a measure this module does not compute still gets one
@@ -122,10 +132,12 @@ def custom_checks(bronze: DataFrame, rules: DataFrame) -> DataFrame:
     such rules are configuration rows, read to the driver and attached to each run
     with ``explode``.
     """
-    measures = run_measures(bronze)
-    long = measures.unpivot("run_id", list(MEASURES), "measure", "observed_value")
-    known = long.join(rules, "measure")
-    unknown = rules.where(~F.col("measure").isin(*MEASURES) | F.col("measure").isNull()).collect()
+    given = [name for name in measures.columns if name in MEASURES]
+    known = rules.sparkSession.createDataFrame([], "run_id string, observed_value double")
+    if given:
+        known = measures.unpivot("run_id", given, "measure", "observed_value")
+    known = known.join(rules, "measure")
+    unknown = rules.where(~F.col("measure").isin(*given) | F.col("measure").isNull()).collect()
     if unknown:
         attached = F.array(
             *[
@@ -134,6 +146,7 @@ def custom_checks(bronze: DataFrame, rules: DataFrame) -> DataFrame:
                     F.lit(r.comparator).alias("comparator"),
                     F.lit(r.threshold).cast("double").alias("threshold"),
                     F.lit(r.action_name).cast("string").alias("action_name"),
+                    F.lit(r.details).cast("string").alias("details"),
                 )
                 for r in unknown
             ]
@@ -149,6 +162,7 @@ def custom_checks(bronze: DataFrame, rules: DataFrame) -> DataFrame:
         F.col("threshold").alias("threshold_value"),
         _verdict(compare(F.col("observed_value"), F.col("comparator"), F.col("threshold"))).alias("status"),
         "action_name",
+        "details",
     )
 
 

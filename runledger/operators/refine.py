@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import (
@@ -37,10 +37,10 @@ from runledger.functions.columns import (
 SALES_OUTPUT = ("run_id", *SALES_COLUMNS)
 
 
-def run_summary(bronze: DataFrame) -> DataFrame:
-    """One row per run: raw rows, contract violations, first arrival, validity.
+def run_summary(bronze: DataFrame, *more: Column) -> DataFrame:
+    """One row per run: raw rows, contract violations, first arrival, validity, and ``more`` aggregates.
 
-    Columns: run_id, records_in, violations, positive_rows, first_received_at, valid.
+    Columns: run_id, records_in, violations, positive_rows, first_received_at, those of ``more``, valid.
     A valid run has refined (silver) rows exactly when positive_rows > 0: the order
     holding a positive amount keeps a positive survivor, as valid amounts are finite.
     """
@@ -51,6 +51,7 @@ def run_summary(bronze: DataFrame) -> DataFrame:
             count_where(breaks_contract()).alias("violations"),
             count_where(positive_amount("amount")).alias("positive_rows"),
             F.min("received_at").alias("first_received_at"),
+            *more,
         )
         .withColumn("valid", F.col("violations") == 0)
     )

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import FAILED, RUNNING, SUCCESS
-from runledger.operators.quality import builtin_checks
+from runledger.operators.quality import builtin_checks, rule_aggregates, rule_checks
 from runledger.operators.refine import daily_sales, daily_totals, refined_sales, reject_invalid_rows, run_summary
 from runledger.operators.runlog import ERROR_LIMIT, TASK_ID
 from runledger.sources.store import Warehouse
@@ -132,10 +132,23 @@ def publish_last_run(store: Warehouse, gold: DataFrame, summary: DataFrame, now:
 
 
 def refine_runs(
-    store: Warehouse, bronze: DataFrame, now: datetime, dag_id: str = DEFAULT_DAG_ID
+    store: Warehouse,
+    bronze: DataFrame,
+    now: datetime,
+    dag_id: str = DEFAULT_DAG_ID,
+    rules: DataFrame | None = None,
+    publish: bool = True,
+    batch: str | None = None,
 ) -> DataFrame:
-    """Refine every run of ``bronze``; returns one row per run (see RESULT_COLUMNS)."""
-    summary = run_summary(bronze).checkpoint()
+    """Refine every run of ``bronze``; returns one row per run (see RESULT_COLUMNS).
+
+    With ``rules``, every configured rule is checked in place of the two built-in checks; what they
+    measure is part of the one aggregate over the raw rows. ``publish`` tells whether the mart is
+    replaced. A caller that may repeat a call after a crash names it by ``batch``: its log rows
+    then replace those of the broken call.
+    """
+    measured = rule_aggregates(rules) if rules is not None else {}
+    summary = run_summary(bronze, *[c.cast("double").alias(name) for name, c in measured.items()]).checkpoint()
     running = in_run_order(summary).select(
         "run_id",
         F.lit(RUNNING).alias("status"),
@@ -143,18 +156,23 @@ def refine_runs(
         F.lit(0).alias("records_out"),
         F.lit(None).cast("string").alias("error_message"),
     )
-    store.append_with_ids("run_log", status_events(running, dag_id, now))
+    started, ended = (f"{batch}-{step}" if batch else None for step in ("started", "ended"))
+    store.append_with_ids("run_log", status_events(running, dag_id, now), started)
     try:
         write_bronze(store, valid_rows(bronze, summary))
         write_silver(store, bronze, summary, now)
         gold = valid_rows(daily_sales(bronze), summary).checkpoint()
-        publish_last_run(store, gold, summary, now)
+        if publish:
+            publish_last_run(store, gold, summary, now)
         gold_counts = gold.groupBy("run_id").agg(F.count(F.lit(1)).alias("records_out"))
         outcome = contract_outcome(summary, gold_counts).checkpoint()
-        checks = builtin_checks(outcome.where(F.col("status") == SUCCESS)).withColumn(
-            "created_at", _clock(now)
-        )
-        store.append_with_ids("check_results", checks)
+        passed = outcome.where(F.col("status") == SUCCESS)
+        if rules is None:
+            checks = builtin_checks(passed)
+        else:
+            days = passed.select("run_id", F.col("records_out").cast("double").alias("gold_days"))
+            checks = rule_checks(summary.select("run_id", *measured).join(days, "run_id"), rules)
+        store.append_with_ids("check_results", checks.withColumn("created_at", _clock(now)), ended)
     except Exception as exc:
         crashed = summary.select(
             "run_id",
@@ -164,12 +182,19 @@ def refine_runs(
             F.lit(0).alias("records_out"),
             F.lit(str(exc)[:ERROR_LIMIT]).alias("error_message"),
         )
-        store.append_with_ids("run_log", status_events(in_run_order(crashed), dag_id, now))
+        store.append_with_ids("run_log", status_events(in_run_order(crashed), dag_id, now), ended)
         raise
-    store.append_with_ids("run_log", status_events(in_run_order(outcome), dag_id, now))
+    store.append_with_ids("run_log", status_events(in_run_order(outcome), dag_id, now), ended)
     return outcome.select(*RESULT_COLUMNS)
 
 
+def clear_failed_runs(store: Warehouse, outcome: DataFrame) -> None:
+    """Take runs that failed out of both layers, which may hold rows of an earlier, successful attempt."""
+    failed = outcome.where(F.col("status") == FAILED).select("run_id")
+    for layer in ("bronze", "silver"):
+        store.clear_runs(layer, failed)
+
+
 def unfinished_runs(store: Warehouse, bronze: DataFrame) -> DataFrame:
     """Raw rows of runs without a ``success`` or ``failed`` event in the run log."""
     finished = store.read("run_log").where(F.col("status").isin(SUCCESS, FAILED)).select("run_id")

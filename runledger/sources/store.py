@@ -5,7 +5,8 @@ Layout under one root folder (any Hadoop URI, e.g. an object-store bucket):
 * ``bronze/sales/run_id=<id>/`` and ``silver/sales/run_id=<id>/``: one folder per run,
   named exactly as ``partitionBy`` escapes partition values, so run ids holding
   ``:``, ``+`` or leading zeros survive. Writing a run replaces that run only.
-* ``run_log/``, ``check_results/``, ``healing_actions/``: append-only logs. A log may
+* ``run_log/``, ``check_results/``, ``healing_actions/``: append-only logs, one folder
+  per append, so an append repeated under the same key replaces itself. A log may
   also have earlier history stored elsewhere (for instance the tables of an older
   system); reads return the history and this warehouse's appends together.
 * ``daily_sales_mart/``: replaced as a whole; once written here it supersedes any
@@ -109,16 +110,30 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """A log (history plus appends) or the mart, with its declared types."""
         if name in LOGS:
-            return read_parquet(self.spark, [*self.history.get(name, []), self.path(name)], LOGS[name])
+            earlier = [path for path in self.history.get(name, []) if self.exists(path)]
+            own = self.appended(name)
+            return read_parquet(self.spark, earlier, LOGS[name]).unionByName(own) if earlier else own
         schema = REPLACED[name]
         own = read_parquet(self.spark, [self.path(name)], schema)
         if self.exists(self.path(name)):
             return own
         return read_parquet(self.spark, self.history.get(name, []), schema)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Append rows to a log in one write; columns are conformed to the log's schema."""
-        conform(rows, LOGS[name]).write.mode("append").parquet(self.path(name))
+    def appended(self, name: str) -> DataFrame:
+        """The rows that this warehouse appended to a log, without its earlier history."""
+        if not self.exists(self.path(name)):
+            return empty_table(self.spark, LOGS[name])
+        reader = self.spark.read.schema(LOGS[name]).option("recursiveFileLookup", "true")
+        return reader.parquet(self.path(name))
+
+    def append(self, name: str, rows: DataFrame, key: str | None = None) -> None:
+        """Append rows to a log in one write; columns are conformed to the log's schema.
+
+        Every append has its own folder. With a ``key``, rows appended under the same key before are
+        replaced, so a job that names its appends by batch can repeat a batch after a crash.
+        """
+        folder = f"{self.path(name)}/append={key or uuid.uuid4().hex}"
+        conform(rows, LOGS[name]).write.mode("overwrite").parquet(folder)
 
     def next_id(self, name: str) -> int:
         """One above the greatest id in a log (0 for an empty log)."""
@@ -134,8 +149,9 @@ class Warehouse:
         base = self.next_id(name)
         return rows.withColumn("id", F.monotonically_increasing_id() + F.lit(base))
 
-    def append_with_ids(self, name: str, rows: DataFrame) -> None:
-        self.append(name, self.with_new_ids(name, rows))
+    def append_with_ids(self, name: str, rows: DataFrame, key: str | None = None) -> None:
+        """``append`` with new ids; rows replaced under the same ``key`` get new ids too."""
+        self.append(name, self.with_new_ids(name, rows), key)
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Replace a whole table (the mart); an empty ``rows`` leaves an empty table."""

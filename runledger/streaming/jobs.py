@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from runledger.functions.columns import FAIL, FAILED, RUNNING, SUCCESS, TERMINAL_STATES, positive_amount, survivor_rank
+from runledger.functions.columns import FAIL, RUNNING, SUCCESS, TERMINAL_STATES, positive_amount, survivor_rank
 from runledger.operators.healing import (
     DEFAULT_ACTIONS,
     MANUAL_REVIEW_PREFIX,
@@ -40,8 +40,8 @@ from runledger.operators.metrics import (
 )
 from runledger.operators.refine import daily_totals
 from runledger.plans.healing import HEALER_MODES_ON, record_actions
-from runledger.plans.refinement import DEFAULT_DAG_ID, refine_runs
-from runledger.sources.schemas import BRONZE_SALES, QUALITY_ALERTS, TABLES
+from runledger.plans.refinement import DEFAULT_DAG_ID, clear_failed_runs, refine_runs
+from runledger.sources.schemas import BRONZE_SALES, QUALITY_ALERTS
 from runledger.sources.store import Warehouse, clustered_by_run
 from runledger.sources.tables import empty_table, read_parquet
 
@@ -189,30 +189,22 @@ def stream_refine_runs(
     refinement job. A run that later rows make invalid loses its earlier bronze and
     silver rows. Only the touched runs' folders are listed and read (their ids,
     one per run in the batch, name the folders), so the cost of a batch follows the
-    runs it touches, not the size of the landing area. A marker per finished batch
-    keeps a replayed batch from refining twice. Returns one row per run with its
-    latest outcome and attempts.
+    runs it touches, not the size of the landing area. A batch repeated after a crash
+    replaces its own log rows and layers, so no attempt is lost or counted twice.
+    Returns one row per run with its latest outcome and attempts.
     """
     raw = store.path("raw_sales")
-    done = store.path("_streams/refine/done")
-    spark = store.spark
     clock = clock or (lambda: datetime.now(timezone.utc))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        marker = f"{done}/batch_id={batch_id}"
-        if store.exists(marker):
-            return
         (
             clustered_by_run(batch.withColumn("batch_id", F.lit(batch_id)), "order_id")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id", "batch_id").parquet(raw)
         )
         touched = [r.run_id for r in batch.select("run_id").distinct().collect()]
-        outcome = refine_runs(store, store.read_run_folders(raw, touched, BRONZE_SALES), clock(), dag_id)
-        failed = outcome.where(F.col("status") == FAILED).select("run_id")
-        for layer in ("bronze", "silver"):
-            store.clear_runs(layer, failed)
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(marker)
+        rows = store.read_run_folders(raw, touched, BRONZE_SALES)
+        clear_failed_runs(store, refine_runs(store, rows, clock(), dag_id, batch=f"refine-{batch_id}"))
 
     _run(
         sales.writeStream.option("checkpointLocation", _checkpoint(store, "refine")).foreachBatch(write),
@@ -276,7 +268,6 @@ def stream_healing(
     for runs it already healed. There is no ten-run limit: a run passed over would
     never be named again. Returns the actions this job appended.
     """
-    own_actions = store.path("healing_actions")
     if mode not in HEALER_MODES_ON:
         return store.spark.createDataFrame([], "run_id string, action_name string, status string")
     clock = clock or (lambda: datetime.now(timezone.utc))
@@ -292,9 +283,7 @@ def stream_healing(
         checks.writeStream.option("checkpointLocation", _checkpoint(store, "healing")).foreachBatch(heal),
         trigger,
     )
-    return read_parquet(store.spark, [own_actions], TABLES["healing_actions"]).select(
-        "run_id", "action_name", "status"
-    )
+    return store.appended("healing_actions").select("run_id", "action_name", "status")
 
 
 # ----- gauges from the three logs -----------------------------------------------------
