@@ -59,11 +59,10 @@ def status_events(runs: DataFrame, dag_id: str, now: datetime) -> DataFrame:
     )
 
 
-def contract_outcome(summary: DataFrame, gold_counts: DataFrame) -> DataFrame:
-    """Per run: terminal status, counts and error message from its validity and gold rows."""
-    joined = summary.join(gold_counts, "run_id", "left")
+def terminal_outcome(runs: DataFrame, *more: str) -> DataFrame:
+    """Terminal status, counts and error message of runs from their validity, counts and violations."""
     valid = F.col("valid")
-    return joined.select(
+    return runs.select(
         "run_id",
         F.when(valid, F.lit(SUCCESS)).otherwise(F.lit(FAILED)).alias("status"),
         F.when(valid, F.col("records_in")).otherwise(F.lit(0)).cast("long").alias("records_in"),
@@ -71,10 +70,15 @@ def contract_outcome(summary: DataFrame, gold_counts: DataFrame) -> DataFrame:
         F.when(
             ~valid, F.format_string(CONTRACT_ERROR, F.col("violations"), F.col("records_in"))
         ).alias("error_message"),
-        "first_received_at",
+        *more,
     )
 
 
+def contract_outcome(summary: DataFrame, gold_counts: DataFrame) -> DataFrame:
+    """Per run: terminal status, counts and error message from its validity and gold rows."""
+    return terminal_outcome(summary.join(gold_counts, "run_id", "left"), "first_received_at")
+
+
 def in_run_order(runs: DataFrame) -> DataFrame:
     """Runs sorted by earliest arrival, then run_id, so new log ids follow that order."""
     return runs.orderBy("first_received_at", "run_id")

@@ -119,12 +119,15 @@ class Warehouse:
             return own
         return read_parquet(self.spark, self.history.get(name, []), schema)
 
-    def appended(self, name: str) -> DataFrame:
-        """The rows that this warehouse appended to a log, without its earlier history."""
-        if not self.exists(self.path(name)):
+    def appended(self, name: str, key: str | None = None) -> DataFrame:
+        """The rows that this warehouse appended to a log (under ``key``), without its earlier history."""
+        path = self._append_path(name, key) if key else self.path(name)
+        if not self.exists(path):
             return empty_table(self.spark, LOGS[name])
-        reader = self.spark.read.schema(LOGS[name]).option("recursiveFileLookup", "true")
-        return reader.parquet(self.path(name))
+        return self.spark.read.schema(LOGS[name]).option("recursiveFileLookup", "true").parquet(path)
+
+    def _append_path(self, name: str, key: str) -> str:
+        return f"{self.path(name)}/append={key}"
 
     def append(self, name: str, rows: DataFrame, key: str | None = None) -> None:
         """Append rows to a log in one write; columns are conformed to the log's schema.
@@ -132,7 +135,7 @@ class Warehouse:
         Every append has its own folder. With a ``key``, rows appended under the same key before are
         replaced, so a job that names its appends by batch can repeat a batch after a crash.
         """
-        folder = f"{self.path(name)}/append={key or uuid.uuid4().hex}"
+        folder = self._append_path(name, key or uuid.uuid4().hex)
         conform(rows, LOGS[name]).write.mode("overwrite").parquet(folder)
 
     def next_id(self, name: str) -> int:
