@@ -12,8 +12,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runledger.llm import decontamination, exact_dedup, language_model, licences, near_dedup, packing, quality, repeats
+from runledger.llm import (
+    decontamination,
+    exact_dedup,
+    language_model,
+    licences,
+    near_dedup,
+    nearest,
+    packing,
+    periodic,
+    quality,
+    repeats,
+)
 from runledger.llm.common import stored, table
+from runledger.llm.conversations import repair_conversations
 from runledger.llm.main_text import extract_text
 from runledger.llm.token_counts import count_tokens
 
@@ -101,3 +113,44 @@ def training_sequences(docs: DataFrame) -> DataFrame:
     """``docs`` as packed pieces with their token ids, the last step before training."""
     pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
     return packing.pack(stored(pieces, "pieces"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of words of each document: their number, the longest one, and digests."""
+    found = periodic.collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("top", longest["run"]).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start", "top.length", "top.period",
+        F.expr("top.length * 1000 div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def repaired_conversations(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation of ``conversations`` (conv_id), also those without rows."""
+    marked, plans, repaired = repair_conversations(rows)
+    faults = marked.groupBy("conv_id").agg(
+        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).alias("gaps"),
+        *[F.count_if(F.col("fault") == fault).alias(fault) for fault in ("blank", "duplicate", "truncated")],
+    )
+    lines = F.sort_array(F.collect_list(F.struct("seq", F.concat_ws(":", "role", "text").alias("line"))))
+    texts = repaired.groupBy("conv_id").agg(F.array_join(lines["line"], "\n").alias("all"))
+    result = conversations.select("conv_id").distinct()
+    for part in (faults, plans.drop("edits"), texts):
+        part = part.withColumnRenamed("conv_id", "_id")
+        result = result.join(part, result["conv_id"].eqNullSafe(part["_id"]), "left").drop("_id")
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("long").alias(name)
+    return result.select(
+        "conv_id", *[count(name) for name in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")],
+        F.coalesce("audit", F.lit("")).alias("audit"), F.sha2(F.coalesce("all", F.lit("")), 256).alias("repaired_sha256"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector, by inner product."""
+    vectors = table(spark, folder, "embeddings")
+    return nearest.search(vectors.where(F.col("vec_id") % 20 == 0), vectors)
