@@ -6,7 +6,11 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,6 +70,24 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.drop(*[f"`{c}`" if "." in c else c for c in df.columns if c.lower() in taken])
 
 
+def keeping_columns(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], *used: str) -> DataFrame:
+    """The rows of ``docs`` that ``choose`` returns, with all their own columns and values.
+
+    ``choose`` sees the columns that it does not use under other names, so none is taken for one of its own.
+    """
+    names = [c if c in used else f"_own{i}" for i, c in enumerate(docs.columns)]
+    return choose(docs.toDF(*names)).select(*names).toDF(*docs.columns)
+
+
+def by_bytes(batch: pa.RecordBatch, column: int, most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with about ``most`` bytes in a text or binary column; a longer value stands alone."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes.astype("i8")) // most
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        yield batch.slice(int(a), int(b - a))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only. Pure ASCII texts take the faster built-in function."""
     return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(

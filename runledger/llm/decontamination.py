@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.common import byte_words, ship, without
+from runledger.llm.common import byte_words, keeping_columns, ship, without
 
 WINDOW = 10
 BLOCK_BYTES = 8 << 20
@@ -176,4 +176,4 @@ def _marker(tests, text_at: int):
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the rows that contain a benchmark passage, columns unchanged."""
-    return find_passages(docs, benchmark).where(F.size("hits") == 0).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return keeping_columns(docs, lambda rows: find_passages(rows, benchmark).where(F.size("hits") == 0), "doc_id", "text")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from runledger.llm.common import ascii_lower, without
 
 PREFIX_CHARS = 200
-ADDED = ["keep_id", "group_size", "kept", "digest", "_row", "_bytes", "_head", "_shared", "_top"]
+ADDED = ["keep_id", "group_size", "kept", "digest", "_row", "_group", "_bytes", "_head", "_shared", "_top"]
 
 
 def mark_copies(
@@ -48,18 +48,20 @@ def mark_copies(
     hashed = rows.join(heads, ["_bytes", "_head"], "left").withColumn(
         "digest", full if digest_all else F.when(F.col("_shared"), full)
     )
+    # Rows that share nothing have a key of their own, so that no task gets all of them.
+    hashed = hashed.withColumn("_group", F.when(F.col("_shared"), F.col("digest")).otherwise(F.col("_row").cast("string")))
     groups = (
         hashed.where("_shared")
-        .groupBy("digest")
+        .groupBy("_group")
         .agg(F.max(F.struct(F.col(id_col).alias("id"), "_row")).alias("_top"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
     return (
-        hashed.join(groups, "digest", "left")
+        hashed.join(groups, "_group", "left")
         .withColumn("keep_id", F.when(F.col("_top").isNull(), F.col(id_col)).otherwise(F.col("_top.id")))
         .withColumn("group_size", F.coalesce("group_size", F.lit(1)).cast("long"))
         .withColumn("kept", F.coalesce(F.col("_row") == F.col("_top._row"), F.lit(True)))
-        .drop("_row", "_bytes", "_head", "_shared", "_top")
+        .drop("_row", "_group", "_bytes", "_head", "_shared", "_top")
     )
 
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.common import byte_words, ship, stored, without
+from runledger.llm.common import byte_words, keeping_columns, ship, stored, without
 from runledger.llm.components import components
 
 WORDS = 5
@@ -255,4 +255,4 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, columns unchanged."""
-    return near_copies(docs).where("stays").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return keeping_columns(docs, lambda rows: near_copies(rows).where("stays"), "doc_id", "text")

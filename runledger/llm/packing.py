@@ -204,7 +204,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, nearly_full: float = NEARL
     underfull bin or when a round saves less than one bin in a hundred.
     """
     ship(pieces.sparkSession)
-    placed = stored(_pack_round(pieces.drop("sequence_id", "offset", "bin", "fill"), "length", 0, capacity), "packed")
+    pieces = pieces.drop("sequence_id", "offset")
+    own = [c if c == "length" else f"_own{i}" for i, c in enumerate(pieces.columns)]  # apart from the columns added here
+    placed = stored(_pack_round(pieces.toDF(*own), "length", 0, capacity), "packed")
     full = int(capacity * nearly_full)
     merged = None  # bin of the first round -> its bin and offset in the latest round
     left = placed.where((F.col("fill") < full) & (F.col("offset") == 0)).select(F.col("bin").alias("item"), "fill")
@@ -228,4 +230,4 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, nearly_full: float = NEARL
         placed = placed.join(merged, F.col("bin") == F.col("item"), "left").withColumns(
             {"bin": F.coalesce("to", "bin"), "offset": F.col("offset") + F.coalesce("shift", F.lit(0))}
         )
-    return placed.withColumnRenamed("bin", "sequence_id").drop("fill", "item", "to", "shift")
+    return placed.select(*own, "bin", "offset").toDF(*pieces.columns, "sequence_id", "offset")

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runledger.llm.common import ship, without
+from runledger.llm.common import keeping_columns, ship, without
 
 VECTORS = 8192
 DIMENSIONS = 24
@@ -272,4 +272,4 @@ def score_quality(
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows scored below one half, columns unchanged."""
-    return score_quality(docs, labels).where("score >= 0.5").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return keeping_columns(docs, lambda rows: score_quality(rows, labels).where("score >= 0.5"), "doc_id", "text")
