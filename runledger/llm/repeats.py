@@ -18,10 +18,10 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runledger.llm.common import ship, stored, without
+from runledger.llm.common import by_bytes, ship, stored, without
 from runledger.llm.suffix_array import suffix_array
 
 LENGTH = 100
@@ -29,6 +29,8 @@ LENGTH = 100
 ANCHORS = (40, 70, 100)
 #: Bytes compared at once, and the most that different stretches under one anchor may have together.
 BATCH_BYTES = 1 << 18
+#: Bytes of text that a task turns into stretches, or cuts, at a time.
+STEP_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 
 _powers = [np.ones(1, "u8"), np.ones(1, "u8")]
@@ -170,7 +172,7 @@ def _deal(texts: DataFrame, length: int, share: int) -> tuple[DataFrame, DataFra
     kind = texts.schema["doc"].dataType.simpleString()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in by_bytes(whole, 3, STEP_BYTES)):
             found = [stretches(np.frombuffer(t, "u1"), length, share) for t in batch.column(3).to_pylist()]
             of = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
             key, content, start, strings, twice = map(np.concatenate, zip(*found)) if found else [np.array([], "u8")] * 5
@@ -202,7 +204,7 @@ def _deal(texts: DataFrame, length: int, share: int) -> tuple[DataFrame, DataFra
         F.collect_list(F.struct("key", "first.start", "first.strings", "many")).alias("parts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in by_bytes(whole, 3, STEP_BYTES)):
             of, key, start, content, many = [], [], [], [], []
             for i, (base, text, parts_) in enumerate(zip(*(batch.column(k).to_pylist() for k in (2, 3, 4)))):
                 for p in parts_:
@@ -235,6 +237,16 @@ def compared_parts(texts: DataFrame, length: int) -> tuple[list[DataFrame], list
     return copies, compared
 
 
+def joined_spans(spans: DataFrame) -> DataFrame:
+    """Spans (row, start, stop) with those that touch or overlap made one, as strings may have come one by one."""
+    before = Window.partitionBy("row").orderBy("start", "stop")
+    new = F.col("start") > F.coalesce(F.max("stop").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
+    return (
+        spans.withColumn("new", new.cast("int")).withColumn("part", F.sum("new").over(before.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("row", "part").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("part")
+    )
+
+
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """Every row of ``docs`` without the bytes of strings that also start earlier in the corpus.
 
@@ -275,24 +287,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield spans()
 
     different = [c.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "row long, start int, stop int") for c in compared]
-    spans = reduce(DataFrame.unionByName, copies + different).groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("start", "stop")).alias("_spans"))
+    spans = joined_spans(reduce(DataFrame.unionByName, copies + different)).groupBy(F.col("row").alias("_row")).agg(
+        F.collect_list(F.struct("start", "stop")).alias("_spans"))
     joined = rows.join(spans, "_row", "left").drop("_row")
     at = joined.columns.index(text_col)
 
     def rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in by_bytes(whole, at, STEP_BYTES)):
             removed, kept = [], []
             for text, own in zip(batch.column(at).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()):
-                text, merged, left, end = _bytes(text), [], [], 0
-                for span in sorted(own or [], key=lambda s: s["start"]):
-                    if merged and span["start"] <= merged[-1]["stop"]:
-                        merged[-1]["stop"] = max(merged[-1]["stop"], span["stop"])
-                    else:
-                        merged.append(span)
-                for span in merged:
+                text, spans, left, end = _bytes(text), sorted(own or [], key=lambda s: s["start"]), [], 0
+                for span in spans:
                     left.append(text[end : span["start"]])
                     end = span["stop"]
-                removed.append(merged)
+                removed.append(spans)
                 kept.append(b"".join([*left, text[end:]]))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], pa.array(removed, batch.schema.types[-1]), pa.array(kept, pa.binary())],
