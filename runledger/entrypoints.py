@@ -22,7 +22,7 @@ from runledger.functions.columns import RUNNING
 from runledger.operators import healing, metrics, quality, refine, reports, runlog, sales
 from runledger.operators.refine import run_summary
 from runledger.plans import healing as healing_jobs
-from runledger.plans import refinement
+from runledger.plans import gauges, refinement
 from runledger.sources import constraints
 from runledger.sources.store import LOGS, REPLACED, Warehouse
 from runledger.sources.tables import read_table, table_path
@@ -246,6 +246,12 @@ def health_signals(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.health_signals(_t(spark, folder, "metric_samples"))
 
 
+def gauge_change_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each change of a gauge with the number of log rows behind it, and the latest of them."""
+    logs = [_t(spark, folder, name) for name in ("run_log", "check_results", "healing_actions")]
+    return gauges.gauge_change_causes(_t(spark, folder, "metric_samples"), *logs)
+
+
 def scrape_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Missed scrapes per exporter, measured against its median scrape interval."""
     return metrics.scrape_gaps(_t(spark, folder, "metric_samples"))

@@ -1,25 +1,20 @@
 """A lasting daily sales history that grows with each delivery and counts every order once.
 
-Each call brings new raw rows and appends only what they change, in folders named by the call:
+Each call brings new raw rows and stores only what they change (see ``runledger.sources.changes``):
 
 * ``runs``: arrival and validity of the runs in the new rows;
 * ``orders``: the best new row of every (order, run);
 * ``days``: the new totals of the sale dates whose orders changed.
 
-The state after a call is the aggregate of all folders up to it, so however the rows are split over
-calls, the result is that of one call. A call counts once its last folder, ``calls``, is written; what
-a broken call left behind is ignored and overwritten by the next one. One call runs at a time.
-
-An order delivered in several valid runs belongs to the latest. A call looks only at orders in its
-rows and in runs whose validity or first arrival it changes, takes what they added to their days
-before out of the totals, and adds what they count now.
+However the rows are split over calls, the result is that of one call. An order delivered in several valid runs
+belongs to the latest. A call looks only at orders in its rows and in runs whose validity or first
+arrival it changes, takes what they added to their days before out of the totals, and adds what they count now.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from runledger.functions.columns import (
     breaks_contract,
@@ -29,63 +24,33 @@ from runledger.functions.columns import (
     money_from_cents,
     positive_amount,
 )
+from runledger.sources.changes import Changes, Point
 from runledger.sources.store import Warehouse
-from runledger.sources.tables import empty_table
 
-RUNS = "run_id string, first_at timestamp, broken boolean"
-ORDERS = "order_id string, run_id string, best struct<rank: double, at: timestamp, day: date, cents: bigint>"
-DAYS = "sale_date date, total_orders bigint, total_cents bigint"
-#: Folders of small changes kept before a call merges them into one.
-MERGE_AFTER = 64
+PARTS = {
+    "runs": "run_id string, first_at timestamp, broken boolean",
+    "orders": "order_id string, run_id string, best struct<rank: double, at: timestamp, day: date, cents: bigint>",
+    "days": "sale_date date, total_orders bigint, total_cents bigint",
+}
 
 
 class SalesHistory:
     """The history under ``name`` of a warehouse."""
 
     def __init__(self, store: Warehouse, name: str = "sales_history"):
-        self.store = store
-        self.name = name
-
-    def _path(self, part: str, call: int | None = None) -> str:
-        folder = self.store.path(f"{self.name}/{part}")
-        return folder if call is None else f"{folder}/call={call}"
-
-    def _calls(self) -> DataFrame:
-        if not self.store.exists(self._path("calls")):
-            return empty_table(self.store.spark, StructType.fromDDL("call int, base int"))
-        return self.store.spark.read.schema("call int, base int").parquet(self._path("calls"))
-
-    def last_call(self) -> tuple[int, int]:
-        """Number of the last finished call (0: none), and of the call whose folders hold all before it."""
-        row = self._calls().agg(F.max(F.struct("call", "base")).alias("last")).first()
-        return (row.last.call, row.last.base) if row.last else (0, 0)
-
-    def _read(self, part: str, schema: str, last: tuple[int, int]) -> DataFrame:
-        """Changes of the finished calls, with the number of the call that wrote each."""
-        call, base = last
-        if not call:
-            return empty_table(self.store.spark, StructType.fromDDL(f"{schema}, call int"))
-        rows = self.store.spark.read.schema(f"{schema}, call int").parquet(self._path(part))
-        return rows.where(F.col("call").between(max(base, 1), call))
-
-    def _write(self, part: str, call: int, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self._path(part, call))
-
-    def runs(self, last: tuple[int, int]) -> DataFrame:
-        rows = self._read("runs", RUNS, last).groupBy("run_id")
-        return rows.agg(F.min("first_at").alias("first_at"), F.max("broken").alias("broken"))
+        self.changes = Changes(store, name, PARTS)
 
-    def orders(self, last: tuple[int, int]) -> DataFrame:
-        rows = self._read("orders", ORDERS, last).groupBy("order_id", "run_id")
-        return rows.agg(F.min("best").alias("best"))
+    def _runs(self, at: Point) -> DataFrame:
+        rows = self.changes.read("runs", at).groupBy("run_id")
+        return rows.agg(F.min("first_at").alias("first_at"), F.max("broken").alias("broken"))
 
-    def days(self, last: tuple[int, int]) -> DataFrame:
+    def _days(self, at: Point) -> DataFrame:
         latest = F.max_by(F.struct("total_orders", "total_cents"), "call").alias("t")
-        return self._read("days", DAYS, last).groupBy("sale_date").agg(latest).select("sale_date", "t.*")
+        return self.changes.read("days", at).groupBy("sale_date").agg(latest).select("sale_date", "t.*")
 
     def totals(self) -> DataFrame:
         """The history: one row per sale date with orders, with exact totals."""
-        return self.days(self.last_call()).where(F.col("total_orders") > 0).select(
+        return self._days(self.changes.last()).where(F.col("total_orders") > 0).select(
             "sale_date",
             "total_orders",
             money_from_cents("total_cents").alias("total_amount"),
@@ -99,38 +64,37 @@ class SalesHistory:
         order's rows in its run the highest amount counts, ties the earliest arrival, then the
         earliest sale date.
         """
-        last = self.last_call()
-        call = last[0] + 1
-        self._write("runs", call, sales.groupBy("run_id").agg(
+        last = self.changes.last()
+        now = last.next
+        self.changes.write("runs", now, sales.groupBy("run_id").agg(
             F.min("received_at").alias("first_at"), (count_where(breaks_contract()) > 0).alias("broken")
         ))
-        self._write("orders", call, sales.where(~breaks_contract()).groupBy("order_id", "run_id").agg(
+        self.changes.write("orders", now, sales.where(~breaks_contract()).groupBy("order_id", "run_id").agg(
             F.min(best_row()).alias("best")
         ))
-        now = (call, last[1])
-        changes = self._changed_days(last, now).checkpoint()
-        before = self.days(last).alias("b")
-        self._write("days", call, changes.join(before, "sale_date", "left").select(
+        moved, before = self._changed_days(last, now).checkpoint(), self._days(last).alias("b")
+        self.changes.write("days", now, moved.join(before, "sale_date", "left").select(
             "sale_date",
             (F.coalesce("b.total_orders", F.lit(0)) + F.col("orders")).alias("total_orders"),
             (F.coalesce("b.total_cents", F.lit(0)) + F.col("cents")).alias("total_cents"),
         ))
-        if call - last[1] >= MERGE_AFTER:
-            self._merge(now)
-            now = (call, call)
-        self._write("calls", call, self.store.spark.range(1).select(F.lit(now[1]).alias("base")))
+        orders = self.changes.read("orders", now).groupBy("order_id", "run_id").agg(F.min("best").alias("best"))
+        merged = {"runs": self._runs(now), "orders": orders, "days": self._days(now)}
+        self.changes.finish(now, merged if now.is_long else None)
         return self.totals()
 
-    def _changed_days(self, last: tuple[int, int], now: tuple[int, int]) -> DataFrame:
+    def _changed_days(self, last: Point, now: Point) -> DataFrame:
         """By how much the orders and cents of each sale date change from one call to the next."""
-        earlier = self.runs(last).select("run_id", F.col("first_at").alias("old_at"), F.col("broken").alias("old_broken"))
-        runs = self.runs(now).join(earlier, "run_id", "left").checkpoint()
+        earlier = self._runs(last).select(
+            "run_id", F.col("first_at").alias("old_at"), F.col("broken").alias("old_broken")
+        )
+        runs = self._runs(now).join(earlier, "run_id", "left").checkpoint()
         moved = runs.where(~F.struct("first_at", "broken").eqNullSafe(F.struct("old_at", "old_broken")))
-        rows = self._read("orders", ORDERS, now)
+        rows = self.changes.read("orders", now)
         touched = rows.join(moved.select("run_id"), "run_id", "left_semi").select("order_id").unionByName(
-            rows.where(F.col("call") == now[0]).select("order_id")
+            rows.where(F.col("call") == now.call).select("order_id")
         ).distinct()
-        old = F.when(F.col("call") < now[0], F.col("best"))
+        old = F.when(F.col("call") < now.call, F.col("best"))
         per_run = rows.join(touched, "order_id", "left_semi").groupBy("order_id", "run_id").agg(
             F.min("best").alias("new"), F.min(old).alias("old")
         ).join(runs, "run_id")
@@ -145,14 +109,6 @@ class SalesHistory:
         totals = deltas.groupBy("sale_date").agg(F.sum("n").alias("orders"), F.sum("c").alias("cents"))
         return totals.where((F.col("orders") != 0) | (F.col("cents") != 0))
 
-    def _merge(self, now: tuple[int, int]) -> None:
-        """Gather the changes up to this call in its own folders, so later calls skip the older ones."""
-        call = now[0]
-        parts = {"runs": self.runs(now), "orders": self.orders(now), "days": self.days(now)}
-        for part, rows in parts.items():
-            whole = rows.checkpoint()
-            self._write(part, call, whole)
-
 
 def best_row() -> Column:
     """Sort key whose least value is the row that counts for an order; ``cents`` is null unless it adds to its day."""

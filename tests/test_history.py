@@ -8,8 +8,8 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from compare import assert_same_rows, duck_for, spark_rows
 
-from runledger.plans import history
 from runledger.plans.history import EXTEND_SALES_HISTORY_SQL, SalesHistory
+from runledger.sources import changes
 from runledger.sources.schemas import BRONZE_SALES
 from runledger.sources.store import Warehouse
 from runledger.sources.tables import read_table
@@ -30,7 +30,7 @@ def made_up_rows(seed: int, n: int = 60) -> list[tuple]:
 
 @pytest.mark.parametrize("seed", range(2))
 def test_any_split_gives_the_result_of_one_call(spark, tmp_path, seed, monkeypatch):
-    monkeypatch.setattr(history, "MERGE_AFTER", 2)
+    monkeypatch.setattr(changes, "MERGE_AFTER", 2)
     rows = made_up_rows(seed)
     table = str(tmp_path / "bronze_sales.parquet")
     spark.createDataFrame(rows, BRONZE_SALES).coalesce(1).write.parquet(table)
@@ -49,7 +49,7 @@ def test_one_call_equals_sql_and_a_repeat_changes_no_day(spark, small_folder):
     before = spark_rows(sales.totals())
     sales.extend(bronze.limit(100))
     assert sorted(spark_rows(sales.totals())) == sorted(before)
-    assert spark.read.parquet(sales.store.path("sales_history/days/call=2")).count() == 0
+    assert spark.read.parquet(sales.changes.store.path("sales_history/days/call=2")).count() == 0
 
 
 def test_a_call_that_broke_off_counts_for_nothing(spark, monkeypatch):
@@ -57,14 +57,14 @@ def test_a_call_that_broke_off_counts_for_nothing(spark, monkeypatch):
     rows = [(f"o{i}", "r", "c", date(2026, 1, 1), 5.0, 1, "BR", START) for i in range(4)]
     sales.extend(spark.createDataFrame(rows[:1], BRONZE_SALES))
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        write = sales._write
+        write = sales.changes.write
 
-        def stop_before_the_last_folder(part, call, changes):
+        def stop_before_the_last_folder(part, at, rows):
             if part == "calls":
                 raise RuntimeError("stopped")
-            write(part, call, changes)
+            write(part, at, rows)
 
-        patch.setattr(sales, "_write", stop_before_the_last_folder)
+        patch.setattr(sales.changes, "write", stop_before_the_last_folder)
         sales.extend(spark.createDataFrame(rows, BRONZE_SALES))
     assert [r.total_orders for r in sales.totals().collect()] == [1]
     assert [r.total_orders for r in sales.extend(spark.createDataFrame(rows[:3], BRONZE_SALES)).collect()] == [3]
