@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runledger.functions.columns import RUNNING
-from runledger.operators import healing, metrics, quality, refine, reports, runlog, sales
+from runledger.operators import figures, healing, metrics, quality, refine, reports, runlog, sales
 from runledger.operators.refine import run_summary
 from runledger.plans import healing as healing_jobs
 from runledger.plans import gauges, refinement
@@ -353,6 +353,16 @@ def failure_causes(spark: SparkSession, folder: str) -> DataFrame:
 # ----- reports ----------------------------------------------------------------------
 
 
+def sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sale date's totals on every day on which later deliveries changed them."""
+    return figures.sales_restatements(_t(spark, folder, "bronze_sales"))
+
+
+def mart_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every daily total that the mart ever showed, the run behind it and when it was visible."""
+    return figures.mart_versions(_t(spark, folder, "run_log"), _t(spark, folder, "bronze_sales"))
+
+
 def report_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The whole mart, newest day first."""
     return reports.report_daily_sales(_t(spark, folder, "daily_sales_mart"))

@@ -199,6 +199,26 @@ def clear_failed_runs(store: Warehouse, outcome: DataFrame) -> None:
         store.clear_runs(layer, failed)
 
 
+def erase_customers(store: Warehouse, customers: list[str], now: datetime) -> DataFrame:
+    """Take the rows of the named customers out of both layers, as if they had never been delivered.
+
+    Ids match whatever their case and the spaces around them. Only runs that hold such rows are
+    rewritten. Their silver is refined anew from what is left, as another row of an order may count now;
+    bronze changes last, so a call repeated after a crash finds the same runs again. Returns
+    run_id, erased_rows, bronze_rows, silver_rows.
+    """
+    same = lambda name: F.lower(F.trim(F.col(name)))
+    named = store.spark.createDataFrame([(c,) for c in customers], "name string").select(same("name").alias("name")).distinct()
+    rows = store.read_layer("bronze").withColumn("name", same("customer_id"))
+    runs = rows.join(named, "name", "left_semi").groupBy("run_id").agg(F.count(F.lit(1)).alias("erased_rows")).checkpoint()
+    left = rows.join(runs, "run_id", "left_semi").join(named, "name", "left_anti").drop("name").checkpoint()
+    silver = refined_sales(left).withColumn("ingested_at", _clock(now)).checkpoint()
+    for layer, kept in (("silver", silver), ("bronze", left)):
+        store.write_runs(layer, kept, runs)
+    counted = lambda kept, name: kept.groupBy("run_id").agg(F.count(F.lit(1)).alias(name))
+    return runs.join(counted(left, "bronze_rows"), "run_id", "left").join(counted(silver, "silver_rows"), "run_id", "left").na.fill(0)
+
+
 def unfinished_runs(store: Warehouse, bronze: DataFrame) -> DataFrame:
     """Raw rows of runs without a ``success`` or ``failed`` event in the run log."""
     finished = store.read("run_log").where(F.col("status").isin(SUCCESS, FAILED)).select("run_id")
@@ -331,3 +351,16 @@ READ_RUN_SQL = """
 SELECT run_id, order_id, customer_id, sale_date, amount, quantity, country FROM bronze_sales
 WHERE run_id = (SELECT max(run_id) FROM bronze_sales)
 """
+
+#: ``named``: the list of customers, in quotes.
+ERASE_CUSTOMERS_SQL = """
+WITH rows AS (SELECT *, lower(trim(customer_id)) IN ({named}) AS named FROM bronze_sales),
+left_over AS (SELECT * FROM rows WHERE named IS NOT TRUE),
+silver AS (
+  SELECT run_id, count(*) AS n FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, order_id ORDER BY CASE WHEN amount IS NULL OR isnan(amount)
+                                 THEN 1 ELSE 0 END, amount DESC) AS rn FROM left_over)
+  WHERE rn = 1 AND isfinite(amount) AND amount > 0 GROUP BY run_id)
+SELECT run_id, count(*) FILTER (WHERE named), count(*) FILTER (WHERE named IS NOT TRUE), coalesce(any_value(n), 0)
+FROM rows LEFT JOIN silver USING (run_id) GROUP BY run_id HAVING count(*) FILTER (WHERE named) > 0
+"""

@@ -8,13 +8,15 @@ import pytest
 from compare import assert_same_rows, duck_for
 
 from runledger import entrypoints as ep
-from runledger.operators import healing, metrics, quality, refine, reports, runlog, sales
+from runledger.operators import figures, healing, metrics, quality, refine, reports, runlog, sales
 
 CASES = {
     "daily_sales": (ep.daily_sales, refine.DAILY_SALES_SQL),
     "daily_sales_all_runs": (ep.daily_sales_all_runs, refine.DAILY_SALES_ALL_RUNS_SQL),
     "impacted_sales_days": (ep.impacted_sales_days, sales.IMPACTED_SALES_DAYS_SQL),
     "failure_causes": (ep.failure_causes, runlog.FAILURE_CAUSES_SQL),
+    "sales_restatements": (ep.sales_restatements, figures.SALES_RESTATEMENTS_SQL),
+    "mart_versions": (ep.mart_versions, figures.MART_VERSIONS_SQL),
     "dedup_orders": (ep.dedup_orders, refine.DEDUP_ORDERS_SQL),
     "positive_amounts": (ep.positive_amounts, refine.POSITIVE_AMOUNTS_SQL),
     "record_counts": (ep.record_counts, refine.RECORD_COUNTS_SQL),

@@ -8,10 +8,9 @@ import pytest
 from compare import assert_same_rows, duck_for
 
 from runledger import entrypoints as ep
-from runledger.plans import healing
+from runledger.plans import healing, refinement
 from runledger.sources.schemas import BRONZE_SALES, CHECK_RULES, RUN_LOG
 from runledger.sources.store import Warehouse, conform
-from runledger.sources.tables import read_table
 
 NOW = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
@@ -84,3 +83,15 @@ def test_appends_under_one_key_replace_each_other(spark):
         rows = spark.range(runs).selectExpr("string(id) as run_id", "'running' as status")
         store.append_with_ids("run_log", rows, "batch-1")
     assert store.read("run_log").count() == 3
+
+
+def test_erasing_customers_rewrites_only_their_runs(spark):
+    store = Warehouse.in_shared_folder(spark)
+    rows = sales(spark, "other", 2).union(sales(spark, "mixed", 3)).union(sales(spark, "mixed", 2, " C-1 ")).union(sales(spark, "only", 2, "c-1"))
+    store.write_runs("bronze", rows)
+    untouched = store.read_run("bronze", "other").inputFiles()
+    result = refinement.erase_customers(store, ["c-1", "nobody"], NOW).collect()
+    assert sorted(map(tuple, result)) == [("mixed", 2, 3, 3), ("only", 2, 0, 0)]
+    assert store.read_run("bronze", "other").inputFiles() == untouched
+    assert store.read_run("bronze", "only").count() == 0 and store.read_layer("silver").count() == 3
+    assert refinement.erase_customers(store, ["c-1"], NOW).count() == 0
