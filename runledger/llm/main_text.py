@@ -29,8 +29,8 @@ BLOCKS = frozenset(
     "html body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption "
     "blockquote pre figure figcaption address details summary hgroup nav header footer aside form fieldset menu dialog".split()
 )
-#: Elements whose text is never shown, or is part of a control.
-HIDDEN = frozenset("head script style noscript template svg annotation annotation-xml iframe object select option button textarea input label datalist title canvas audio video".split())
+#: Elements whose text is never shown, or is part of a control. Drawings and formulas show theirs, apart from notes.
+HIDDEN = frozenset("head script style noscript template defs symbol desc metadata annotation annotation-xml iframe object select option button textarea input label datalist title canvas audio video".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag of the key closes an open element of the value.
 IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}

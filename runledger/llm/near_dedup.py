@@ -151,10 +151,11 @@ def _common(left: list[np.ndarray], right: list[np.ndarray], i: np.ndarray, j: n
 
 
 def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Row, id, text size, key of the 5-gram set and keys of its MinHash bands."""
+    """Row, text size, keys of the 5-gram set and of its MinHash bands, and of the text itself."""
     known: dict[bytes, int] = {}
     for batch in batches:
-        sets = gram_sets(batch.column(2).to_pylist(), known)
+        texts = batch.column(2).to_pylist()
+        sets = gram_sets(texts, known)
         full = [k for k, s in enumerate(sets) if len(s)]
         keys: list = [None] * len(sets)
         bands: list = [None] * len(sets)
@@ -166,8 +167,9 @@ def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for k, row in zip(full, band.view("i8")):
                 keys[k], bands[k] = xxhash.xxh3_128_digest(sets[k].tobytes()), row
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            names=["row", "bytes", "grams", "bands"],
+            [batch.column(0), batch.column(1), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
+             pa.array([xxhash.xxh3_128_digest(t.encode("utf-8", "surrogatepass")) for t in texts], pa.binary())],
+            names=["row", "bytes", "grams", "bands", "text"],
         )
 
 
@@ -186,7 +188,8 @@ def _links(rows: pa.Table) -> pa.Table:
         last = root_a
         root_a = np.minimum(root_a, np.where(alike, root_b, NO_ROW).min(1, initial=NO_ROW))
         root_b = root_a if one else np.minimum(root_b, np.where(alike, root_a[:, None], NO_ROW).min(0, initial=NO_ROW))
-    out = [(tags[a], alike.sum(1), root_a)] + ([] if one else [(tags[b], alike.sum(0), root_b)])
+    texts_with = rows.column("texts").to_numpy()  # different texts that share a set
+    out = [(tags[a], alike @ texts_with[b], root_a)] + ([] if one else [(tags[b], texts_with[a] @ alike, root_b)])
     node, links, root = (np.concatenate(x) for x in zip(*out))
     keep = links > 0
     return pa.table({"row": pa.array(node[keep], pa.int64()), "links": pa.array(links[keep], pa.int64()), "near": pa.array(root[keep], pa.int64())})
@@ -209,16 +212,17 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     text = F.coalesce(F.col(text_col), F.lit(""))
     prints = stored(
         rows.select(F.col("_row"), F.octet_length(text).cast("long"), text)
-        .mapInArrow(_prints, "row long, bytes long, grams binary, bands array<long>"), "prints")
+        .mapInArrow(_prints, "row long, bytes long, grams binary, bands array<long>, text binary"), "prints")
     classes = prints.where("grams is not null").groupBy("grams").agg(
-        F.min("row").alias("row"), F.min_by("bytes", "row").alias("bytes"), F.min_by("bands", "row").alias("bands")
+        F.min("row").alias("row"), F.min_by("bytes", "row").alias("bytes"), F.min_by("bands", "row").alias("bands"),
+        F.count_distinct("text").alias("texts"),
     )
     classes = stored(classes, "classes")
     bands = classes.select("row", F.explode("bands").alias("band"))
     first = bands.groupBy("band").agg(F.min("row").alias("b"), F.count("*").alias("n")).where("n > 1").select("band", "b")
     clusters = components(bands.join(first, "band").select(F.col("row").alias("a"), "b"))
 
-    members = clusters.join(classes.select(F.col("row").alias("node"), "bytes"), "node")
+    members = clusters.join(classes.select(F.col("row").alias("node"), "bytes", "texts"), "node")
     blocks = members.groupBy("root").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("bytes") / BLOCK_BYTES)).cast("int").alias("blocks")
     )
@@ -227,20 +231,21 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         members.join(blocks, "root").withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
-            F.col("node").alias("_row"), "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+            F.col("node").alias("_row"), "root", "texts", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
             F.when(F.col("own") == F.col("other"), 1).when(F.col("own") < F.col("other"), 0).otherwise(2).alias("side"),
         )
     )
     found = stored(
         rows.select("_row", text.alias("t")).join(placed, "_row")
-        .select(F.col("_row").alias("row"), "root", "low", "high", "side", "t")
+        .select(F.col("_row").alias("row"), "root", "low", "high", "side", "texts", "t")
         .groupBy("root", "low", "high").applyInArrow(_links, "row long, links long, near long"), "near")
     groups = components(found.select(F.col("row").alias("a"), F.col("near").alias("b")))
     counts = found.groupBy("row").agg(F.sum("links").alias("n_links"))
     linked = groups.join(counts, F.col("node") == F.col("row")).select("node", "root", "n_links")
 
-    by_class = classes.select("grams", F.col("row").alias("node")).join(linked, "node", "left").select(
-        "grams", F.coalesce("root", "node").alias("group"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+    by_class = classes.select("grams", F.col("row").alias("node"), "texts").join(linked, "node", "left").select(
+        "grams", F.coalesce("root", "node").alias("group"),
+        (F.coalesce("n_links", F.lit(0)) + F.col("texts") - 1).alias("n_links"),
     )
     marked = prints.select(F.col("row").alias("_row"), "grams").join(by_class, "grams", "left").select(
         "_row", F.coalesce("group", "_row").alias("group"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")

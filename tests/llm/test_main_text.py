@@ -67,3 +67,9 @@ def test_odd_pages(spark, tmp_path):
     assert all(isinstance(r.text, str) and r.text != "old" for r in rows)
     assert {r.page_id: r.text for r in rows}[0] == ""
     assert extract_text(store(spark, tmp_path, [], PAGES, "none")).count() == 0
+
+
+def test_text_of_drawings_is_kept():
+    tree = parse("<p>Sales <svg><title>icon</title><defs><text>unused</text></defs><path d='M0'/><text>rose</text></svg> again</p>")
+    text = " ".join("".join(part for _, parts in tree.runs for part in parts).split())
+    assert text == "Sales rose again"

@@ -33,10 +33,13 @@ def check(docs):
     rows = near_dedup.near_copies(docs).collect()
     assert len(rows) == docs.count()
     links, root = expected([r.text for r in rows])
-    classes = defaultdict(set)
+    classes, texts = defaultdict(set), defaultdict(set)
+    for r in rows:
+        texts[frozenset(grams(r.text))].add(r.text)
     for r in rows:
         own = frozenset(grams(r.text))
-        assert r.n_links == len(links[own])
+        alike = [t for s in (own, *links[own]) for t in texts[s]] if own else [r.text]
+        assert r.n_links == len(alike) - 1
         classes[root.get(own, ("no words", r.doc_id, id(r)))].add(r.class_id)
     assert all(len(ids) == 1 for ids in classes.values())
     assert sum(r.stays for r in rows) == len(classes)
@@ -58,6 +61,7 @@ def variants(seed=1):
 
 def test_matches_brute_force(spark, tmp_path):
     texts = variants()
+    texts += [t.upper() for t in texts[::3]] + [t + "!" for t in texts[::7]]  # other texts with equal 5-grams
     rows = check(store(spark, tmp_path, [(i, t, None, "x", "y", "z") for i, t in enumerate(texts)]))
     assert any(r.n_links > 2 for r in rows)
 
