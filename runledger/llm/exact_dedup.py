@@ -45,9 +45,11 @@ def mark_copies(
         .select("_bytes", "_head", F.lit(True).alias("_shared"))
     )
     full = F.sha2(ascii_lower(text), 256)
-    hashed = rows.join(heads, ["_bytes", "_head"], "left").withColumn(
-        "digest", full if digest_all else F.when(F.col("_shared"), full)
-    )
+    if digest_all:  # before the join, which then moves no texts
+        rows = rows.withColumn("digest", full)
+    hashed = rows.join(heads, ["_bytes", "_head"], "left")
+    if not digest_all:
+        hashed = hashed.withColumn("digest", F.when(F.col("_shared"), full))
     # Rows that share nothing have a key of their own, so that no task gets all of them.
     hashed = hashed.withColumn("_group", F.when(F.col("_shared"), F.col("digest")).otherwise(F.col("_row").cast("string")))
     groups = (
