@@ -1,16 +1,17 @@
 """Near-duplicate texts: a Jaccard join on word 5-grams with Bayesian pruning.
 
-Texts with the same set of 5-grams form one class, so copies cost one row. MinHash bands
-link classes that may be similar, and linked classes gather in clusters. Inside a
-cluster, pairs compare their MinHash values step by step and drop out once the
-posterior probability of reaching the threshold is negligible; the pairs left are
-verified on their exact 5-gram sets. Clusters of any size are compared in blocks, and each
-block returns counts and one link per text instead of pairs.
+Texts with the same set of 5-grams form one class, so copies cost one row. Classes that
+share a MinHash band are candidates. They compare their MinHash values step by step and drop out
+once the posterior probability of reaching the threshold is negligible, so classes that only
+happen to share a band are never brought together. Those left form clusters, in which pairs are
+pruned the same way and then verified on their exact 5-gram sets. Bands and clusters of any
+size are compared in blocks, which return links that join their texts instead of all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from math import lgamma
 
 import numpy as np
@@ -31,6 +32,8 @@ STEP = 12
 TOLERANCE = 1e-6
 BLOCK_ROWS = 512
 BLOCK_BYTES = 4 << 20
+#: Rows of a block of one band's classes.
+BAND_BLOCK_ROWS = 4096
 CACHED_WORDS = 300_000
 SLICE_WORDS = 300_000
 
@@ -151,7 +154,7 @@ def _common(left: list[np.ndarray], right: list[np.ndarray], i: np.ndarray, j: n
 
 
 def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Row, text size, keys of the 5-gram set and of its MinHash bands, and of the text itself."""
+    """Row, text size, keys of the 5-gram set and of its MinHash bands and of the text, and the low bytes of the MinHash values."""
     known: dict[bytes, int] = {}
     for batch in batches:
         texts = batch.column(2).to_pylist()
@@ -159,20 +162,78 @@ def _prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         full = [k for k, s in enumerate(sets) if len(s)]
         keys: list = [None] * len(sets)
         bands: list = [None] * len(sets)
+        sketches: list = [None] * len(sets)
         if full:
-            values = signatures([sets[k] for k in full]).astype("u8").reshape(-1, BANDS, BAND_ROWS)
+            least = signatures([sets[k] for k in full])
+            values = least.astype("u8").reshape(-1, BANDS, BAND_ROWS)
             band = np.arange(BANDS, dtype="u8")[None, :] * np.uint64(0xD6E8FEB86659FD93)
             for r in range(BAND_ROWS):
                 band = _mix(band + values[:, :, r] + np.uint64(r + 1))
-            for k, row in zip(full, band.view("i8")):
-                keys[k], bands[k] = xxhash.xxh3_128_digest(sets[k].tobytes()), row
+            for k, row, low in zip(full, band.view("i8"), least.astype("u1")):
+                keys[k], bands[k], sketches[k] = xxhash.xxh3_128_digest(sets[k].tobytes()), row, low.tobytes()
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
-             pa.array([xxhash.xxh3_128_digest(t.encode("utf-8", "surrogatepass")) for t in texts], pa.binary())],
-            names=["row", "bytes", "grams", "bands", "text"],
+             pa.array([xxhash.xxh3_128_digest(t.encode("utf-8", "surrogatepass")) for t in texts], pa.binary()),
+             pa.array(sketches, pa.binary())],
+            names=["row", "bytes", "grams", "bands", "text", "sketch"],
         )
 
 
+def joining_links(sketches: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links (two arrays of positions) that join all rows of a group which may be similar, directly or in a chain.
+
+    ``sketches`` holds the low bytes of each row's MinHash values and ``first`` where each group
+    begins, then the end. Low bytes are equal at least as often as whole values, so no
+    pair is dropped that these would keep. One row at a time is compared with all others of its group; those
+    that the first one is linked to need no turn of their own, as they are joined already.
+    """
+    group = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    cluster, into = np.arange(len(group)), np.arange(len(group))
+    members, turn = np.arange(len(group)), np.arange(len(group))
+    leader = np.full(len(first) - 1, -1)
+    rules, found, opening = fewest_matches(), [], True
+    while len(turn):
+        groups, at = np.unique(group[turn], return_index=True)
+        leader[:] = -1
+        leader[groups] = turn[at]
+        turn = np.delete(turn, at)
+        members = members[leader[group[members]] >= 0]
+        a, b = members, leader[group[members]]
+        apart = cluster[a] != cluster[b]
+        a, b = a[apart], b[apart]
+        equal = np.zeros(len(a), "i4")
+        for n, fewest in rules.items():
+            step = slice(n - STEP, n)
+            equal += (sketches[a, step] == sketches[b, step]).sum(1, dtype="i4")
+            keep = equal >= fewest
+            a, b, equal = a[keep], b[keep], equal[keep]
+        old, at = np.unique(cluster[a], return_index=True)
+        found.append((old, b[at]))
+        into[old] = cluster[b[at]]
+        cluster[members] = into[cluster[members]]
+        if opening:
+            turn, opening = np.setdiff1d(turn, a, assume_unique=True), False
+    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.array([], "i8"),) * 2
+
+
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between classes of one band's block, whose rows follow one another."""
+    keys, rows, sketches = np.empty((0, 3), "i8"), np.empty(0, "i8"), np.empty((0, len(FACTORS)), "u1")
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            more = np.stack([batch.column(c).to_numpy().astype("i8") for c in range(3)], 1)
+            keys, rows = np.concatenate([keys, more]), np.concatenate([rows, batch.column(3).to_numpy()])
+            low = np.frombuffer(b"".join(batch.column(4).to_pylist()), "u1").reshape(-1, len(FACTORS))
+            sketches = np.concatenate([sketches, low])
+        first = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(1)]) if len(keys) else np.array([], "i8")
+        first = first if batch is not None else np.r_[first, len(keys)]  # the last group may go on in the next batch
+        if len(first) > 1:
+            end = first[-1]
+            a, b = joining_links(sketches[:end], first)
+            yield pa.RecordBatch.from_arrays([pa.array(rows[a]), pa.array(rows[b])], names=["a", "b"])
+            keys, rows, sketches = keys[end:], rows[end:], sketches[end:]
+
+
 def _links(rows: pa.Table) -> pa.Table:
     """Verified links between the two blocks of a group: a count per text, and the first text it is joined to."""
     side = rows.column("side").to_numpy()
@@ -195,6 +256,14 @@ def _links(rows: pa.Table) -> pa.Table:
     return pa.table({"row": pa.array(node[keep], pa.int64()), "links": pa.array(links[keep], pa.int64()), "near": pa.array(root[keep], pa.int64())})
 
 
+def _in_block_pairs(rows: DataFrame, row: str) -> DataFrame:
+    """Each row once for every pair (``low``, ``high``) of blocks with its ``own``, where its group has ``blocks`` of them."""
+    dealt = rows.withColumn("own", F.pmod(F.xxhash64(row), F.col("blocks")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    )
+    return dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every row of ``docs`` with its group of near-duplicates.
 
@@ -212,28 +281,27 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     text = F.coalesce(F.col(text_col), F.lit(""))
     prints = stored(
         rows.select(F.col("_row"), F.octet_length(text).cast("long"), text)
-        .mapInArrow(_prints, "row long, bytes long, grams binary, bands array<long>, text binary"), "prints")
+        .mapInArrow(_prints, "row long, bytes long, grams binary, bands array<long>, text binary, sketch binary"), "prints")
     classes = prints.where("grams is not null").groupBy("grams").agg(
         F.min("row").alias("row"), F.min_by("bytes", "row").alias("bytes"), F.min_by("bands", "row").alias("bands"),
-        F.count_distinct("text").alias("texts"),
+        F.min_by("sketch", "row").alias("sketch"), F.count_distinct("text").alias("texts"),
     )
     classes = stored(classes, "classes")
-    bands = classes.select("row", F.explode("bands").alias("band"))
-    first = bands.groupBy("band").agg(F.min("row").alias("b"), F.count("*").alias("n")).where("n > 1").select("band", "b")
-    clusters = components(bands.join(first, "band").select(F.col("row").alias("a"), "b"))
+    bands = classes.select("row", "sketch", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select(
+        "band", F.ceil(F.col("n") / BAND_BLOCK_ROWS).cast("int").alias("blocks")
+    )
+    candidates = _in_block_pairs(bands.join(shared, "band"), "row").select("band", "low", "high", "row", "sketch")
+    links = candidates.repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+    clusters = components(links.mapInArrow(_candidates, "a long, b long"))
 
     members = clusters.join(classes.select(F.col("row").alias("node"), "bytes", "texts"), "node")
     blocks = members.groupBy("root").agg(
         F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("bytes") / BLOCK_BYTES)).cast("int").alias("blocks")
     )
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = (
-        members.join(blocks, "root").withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            F.col("node").alias("_row"), "root", "texts", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-            F.when(F.col("own") == F.col("other"), 1).when(F.col("own") < F.col("other"), 0).otherwise(2).alias("side"),
-        )
+    placed = _in_block_pairs(members.join(blocks, "root"), "node").select(
+        F.col("node").alias("_row"), "root", "texts", "low", "high",
+        F.when(F.col("own") == F.col("other"), 1).when(F.col("own") < F.col("other"), 0).otherwise(2).alias("side"),
     )
     found = stored(
         rows.select("_row", text.alias("t")).join(placed, "_row")

@@ -73,6 +73,46 @@ def test_large_group_in_blocks(spark, tmp_path, monkeypatch):
     check(store(spark, tmp_path, [(i, t, None, "x", "y", "z") for i, t in enumerate(texts)]))
 
 
+def test_common_bands_in_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BAND_BLOCK_ROWS", 3)
+    check(store(spark, tmp_path, [(i, t, None, "x", "y", "z") for i, t in enumerate(variants(4))]))
+
+
+def clusters_of(n, links):
+    root = list(range(n))
+    for a, b in links:
+        old, new = root[a], root[b]
+        root = [new if r == old else r for r in root]
+    return {frozenset(i for i in range(n) if root[i] == r) for r in root}
+
+
+def test_links_join_what_may_be_similar_and_nothing_else():
+    random_ = np.random.default_rng(3)
+    fewest = near_dedup.fewest_matches()
+    for size in (1, 2, 9, 40):
+        first = np.array([0, size, size + 5])
+        bases = random_.integers(0, 256, (4, 60))
+        rows = bases[random_.integers(0, 4, size + 5)]
+        changed = random_.random(rows.shape) < random_.choice([0.1, 0.4, 0.6], (len(rows), 1))
+        rows = np.where(changed, random_.integers(0, 256, rows.shape), rows).astype("u1")
+        pairs = [(a, b) for a in range(size + 5) for b in range(a) if (a < size) == (b < size)
+                 and all((rows[a, :n] == rows[b, :n]).sum() >= m for n, m in fewest.items())]
+        found = list(zip(*near_dedup.joining_links(rows, first)))
+        assert clusters_of(size + 5, found) == clusters_of(size + 5, pairs)
+        assert len(found) < size + 5
+
+
+def test_a_chain_of_weak_candidates_forms_no_cluster():
+    """Each text shares a quarter of its values with the next, as when they happen to share a band."""
+    random_ = np.random.default_rng(4)
+    rows = random_.integers(0, 256, (200, 60)).astype("u1")
+    for i in range(1, 200):
+        same = slice(i % 4 * 15, i % 4 * 15 + 15)
+        rows[i, same] = rows[i - 1, same]
+    links, _ = near_dedup.joining_links(rows, np.array([0, 200]))
+    assert not len(links)
+
+
 def test_odd_rows(odd_docs):
     check(odd_docs)
     out = near_dedup.drop_near_copies(odd_docs)
