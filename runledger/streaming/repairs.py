@@ -29,30 +29,30 @@ UNREPAIRED = "run_id string, check_name string"
 RUN_STATE = "checks array<string>, handled boolean"
 
 
-def _follow_run(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Checks of one run that failed for the first time, unless someone else handled the run."""
-    checks, handled = state.get if state.exists else ([], False)
-    known, new = set(checks), set()
-    for rows in parts:
-        handled = handled or bool(rows["check_name"].isna().any())
-        new.update(rows["check_name"].dropna())
-    new -= known
-    state.update(([] if handled else sorted(known | new), handled))
-    if new and not handled:
-        yield pd.DataFrame({"run_id": key[0], "check_name": sorted(new)})
-
-
 def unrepaired_checks(checks: DataFrame, actions: DataFrame) -> DataFrame:
     """Stream of (run_id, check_name): each failed check of a pending run, once.
 
     ``actions`` are the actions of others; one with status success or skipped handles its run for good.
     """
+    # Defined here, the function is sent to the executors whole; they need not have this package.
+    def follow_run(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Checks of one run that failed for the first time, unless someone else handled the run."""
+        checks, handled = state.get if state.exists else ([], False)
+        known, new = set(checks), set()
+        for rows in parts:
+            handled = handled or bool(rows["check_name"].isna().any())
+            new.update(rows["check_name"].dropna())
+        new -= known
+        state.update(([] if handled else sorted(known | new), handled))
+        if new and not handled:
+            yield pd.DataFrame({"run_id": key[0], "check_name": sorted(new)})
+
     failed = checks.where((F.col("status") == FAIL) & F.col("check_name").isNotNull()).select("run_id", "check_name")
     handled = actions.where(F.col("status").isin(*HANDLED_ACTION_STATES)).select(
         "run_id", F.lit(None).cast("string").alias("check_name")
     )
     return failed.unionByName(handled).groupBy("run_id").applyInPandasWithState(
-        _follow_run, UNREPAIRED, RUN_STATE, "append", GroupStateTimeout.NoTimeout
+        follow_run, UNREPAIRED, RUN_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
