@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 from runledger.session import settings
 from runledger.sources.store import Warehouse
 
@@ -23,3 +25,12 @@ def test_run_has_one_file_though_all_runs_together_are_large(spark):
         store.write_runs("bronze", sales(spark, 200_000))
     layer = store.read_layer("bronze")
     assert layer.count() == 200_000 and len(layer.inputFiles()) == RUNS
+
+
+def test_runs_are_cleared_side_by_side(spark, monkeypatch):
+    store = Warehouse.in_shared_folder(spark)
+    store.write_runs("bronze", sales(spark, 400))
+    exists, both = store.exists, threading.Barrier(2, timeout=30)
+    monkeypatch.setattr(store, "exists", lambda path: ("/run_id=" not in path or both.wait() >= 0) and exists(path))
+    store.clear_runs("bronze", spark.createDataFrame([("run-1",), ("run-2",)], "run_id string"))
+    assert store.read_layer("bronze").select("run_id").distinct().count() == RUNS - 2
