@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import threading
+from pathlib import Path
 
 from runledger.session import settings
-from runledger.sources.store import Warehouse
+from runledger.sources.schemas import BRONZE_SALES
+from runledger.sources.store import Warehouse, conform
+from runledger.streaming import jobs
 
 RUNS = 100
 
@@ -34,3 +37,20 @@ def test_runs_are_cleared_side_by_side(spark, monkeypatch):
     monkeypatch.setattr(store, "exists", lambda path: ("/run_id=" not in path or both.wait() >= 0) and exists(path))
     store.clear_runs("bronze", spark.createDataFrame([("run-1",), ("run-2",)], "run_id string"))
     assert store.read_layer("bronze").select("run_id").distinct().count() == RUNS - 2
+
+
+def test_stream_batch_of_many_runs_makes_few_files(spark, tmp_path):
+    conform(sales(spark, 1000), BRONZE_SALES).coalesce(1).write.parquet(str(tmp_path / "in"))
+    store = Warehouse(spark, str(tmp_path / "store"))
+    totals = jobs.stream_daily_sales(store, jobs.read_stream(spark, str(tmp_path / "in"), BRONZE_SALES))
+    assert totals.count() == RUNS
+    assert len(list(Path(store.root).rglob("*.parquet"))) < RUNS
+
+
+def test_landed_rows_of_many_runs_make_few_files(spark, tmp_path):
+    store = Warehouse(spark, str(tmp_path))
+    store.keep_batch("landed_sales", sales(spark, 1000), 0)
+    store.keep_batch("landed_sales", sales(spark, 1000), 0)  # the batch is repeated
+    assert len(list(tmp_path.rglob("*.parquet"))) < RUNS
+    one = spark.createDataFrame([("run-7",)], "run_id string")
+    assert store.kept("landed_sales", BRONZE_SALES, one).count() == 10
