@@ -26,6 +26,8 @@ LIMITS = {LAST_RECORDS_IN: 100.0, LAST_RECORDS_OUT: 0.0, MART_ROWS: 0.0}
 #: Last sample of the gauge; opening and unhealthy samples of its open alert (null and 0 if none is open).
 STATE = "last_at long, last_value double, opened_at long, opening_value double, samples long"
 OPENED, CLOSED, ONGOING = "opened", "closed", "ongoing"
+#: Files that the events of a batch go to at most, dealt by gauge.
+EVENT_FILES = 8
 EVENTS = (
     "instance string, metric string, event string, opened_at long, closed_at long, opening_value double, samples long"
 )
@@ -101,6 +103,7 @@ class GaugeAlerts:
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
+        """Write a batch's events to a few files; they are shuffled for it, so that the gauges are judged side by side."""
         events = batch.select(
             "instance", "metric", "event", F.timestamp_micros("opened_at").alias("opened_at"),
             F.timestamp_micros("closed_at").alias("closed_at"), "opening_value", "samples",
@@ -110,7 +113,8 @@ class GaugeAlerts:
                 (self.log_path, events.where(F.col("event") != ONGOING)),
                 (self.ongoing_path, events.where(F.col("event") == ONGOING)),
             ):
-                rows.coalesce(1).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+                few = rows.repartition(EVENT_FILES, "instance", "metric")
+                few.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
         finally:
             events.unpersist()
 

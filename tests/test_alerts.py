@@ -7,6 +7,8 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 from compare import assert_same_rows, duck_for
+from pyspark import TaskContext
+from pyspark.sql.functions import udf
 
 from runledger.operators.metrics import LAST_RECORDS_IN, MART_ROWS, QUALITY_FAILURES
 from runledger.sources.schemas import METRIC_SAMPLES
@@ -56,3 +58,15 @@ def test_it_runs_until_stopped(spark, tmp_path):
         assert query.isActive and found.alerts().where("closed_at is null").count() == 1
     finally:
         query.stop()
+
+
+def test_gauges_of_a_batch_are_judged_by_several_tasks(spark):
+    found = GaugeAlerts(Warehouse.in_shared_folder(spark))
+    task = udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    # Made-up events that tell which task made them.
+    events = spark.range(0, 40, 1, 4).selectExpr(
+        "concat('exporter-', id) AS instance", "'gauge' AS metric", "'opened' AS event", "id AS opened_at",
+        "cast(null AS long) AS closed_at", "0.0D AS opening_value", "id",
+    )
+    found._write(events.withColumn("samples", task("id")).drop("id"), 0)
+    assert found.log().count() == 40 and found.log().select("samples").distinct().count() == 4
