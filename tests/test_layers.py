@@ -5,9 +5,12 @@ from __future__ import annotations
 import threading
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from runledger.session import settings
 from runledger.sources.schemas import BRONZE_SALES
-from runledger.sources.store import Warehouse, conform
+from runledger.sources.store import LAYERS, Warehouse, conform
 from runledger.streaming import jobs
 
 RUNS = 100
@@ -30,6 +33,37 @@ def test_run_has_one_file_though_all_runs_together_are_large(spark):
     assert layer.count() == 200_000 and len(layer.inputFiles()) == RUNS
 
 
+def test_first_write_of_a_layer_makes_one_file_per_run_and_no_more(spark):
+    """Spark's writer starts a process for each folder, file and checksum file; a new layer needs none of them."""
+    store = Warehouse.in_shared_folder(spark)
+    store.write_runs("bronze", sales(spark, 1000))
+    assert sum(path.is_file() for path in Path(store.layer_path("bronze").removeprefix("file:")).rglob("*")) == RUNS
+
+
+def test_new_layer_keeps_odd_run_ids_and_long_runs(spark, monkeypatch):
+    monkeypatch.setattr("runledger.sources.run_files.ROW_GROUP", 15_000)
+    odd = ["a:b+c", "007", "x=1/2", "100%", "A", "a", "tab\there", "{[^]}", "sp ace"]  # made up for the test
+    ids = spark.createDataFrame([(i,) for i in odd], "run_id string")
+    rows = sales(spark, 50_000).withColumn("run_id", F.lit("long")).unionByName(sales(spark, 3).drop("run_id").crossJoin(ids))
+    store = Warehouse.in_shared_folder(spark)
+    store.write_runs("bronze", rows)
+    kept, given = store.read_layer("bronze"), conform(rows, LAYERS["bronze"])
+    assert kept.exceptAll(given).isEmpty() and given.exceptAll(kept).isEmpty()
+    assert all(store.read_run("bronze", run).count() == 3 for run in odd)
+    store.write_runs("bronze", sales(spark, 2).withColumn("run_id", F.lit("long")))  # replaces this run only
+    assert store.read_run("bronze", "long").count() == 2 and store.read_layer("bronze").count() == 2 + 3 * len(odd)
+
+
+def test_failed_first_write_leaves_no_layer(spark):
+    store = Warehouse.in_shared_folder(spark)
+    broken = sales(spark, 1000).withColumn("quantity", F.expr("if(order_id = '999', int(raise_error('broken')), 1)"))
+    with pytest.raises(Exception, match="broken"):
+        store.write_runs("bronze", broken)
+    assert not list(Path(store.path("bronze").removeprefix("file:")).iterdir())
+    store.write_runs("bronze", sales(spark, 0))
+    assert store.exists(store.layer_path("bronze")) and store.read_layer("bronze").isEmpty()
+
+
 def test_runs_are_cleared_side_by_side(spark, monkeypatch):
     store = Warehouse.in_shared_folder(spark)
     store.write_runs("bronze", sales(spark, 400))
