@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 import pytest
 from compare import assert_same_rows, duck_for, spark_rows
+from pyspark.sql.types import StructType
 
 from runledger.operators import metrics, refine
 from runledger.plans import healing as healing_jobs
 from runledger.plans import refinement
-from runledger.sources.schemas import TABLES
+from runledger.session import settings
+from runledger.sources.schemas import BRONZE_SALES, TABLES
 from runledger.sources.store import Warehouse, conform, shared_folder
 from runledger.sources.tables import read_table, table_path
 from runledger.streaming import jobs
@@ -159,3 +162,20 @@ def test_streams_without_any_file(spark, tmp_path):
     assert len(rows) == 10 and {r.value for r in rows} == {0.0}
     sales = jobs.read_stream(spark, str(tmp_path), TABLES["bronze_sales"])
     assert jobs.stream_dedup_orders(Warehouse.in_shared_folder(spark), sales).count() == 0
+
+
+def test_order_state_is_kept_on_disk_whatever_the_session_says(spark, tmp_path):
+    """One row per order is kept for good, so the stream may not rely on a store that fills the heap."""
+    at, nan = datetime(2026, 1, 2, tzinfo=timezone.utc), float("nan")
+    rows = [("r", "1", "c", None, nan, 1, None, at), ("r", "1", "c", None, None, 1, None, at), ("r", "2", None, None, nan, None, "DE", at),
+            ("r", "3", "c", at.date(), -2.5, 3, "FR", at), ("r", "3", "d", at.date(), -2.0, 4, "DE", at)]  # made up for the test
+    spark.createDataFrame(rows, StructType([BRONZE_SALES[c] for c in ("run_id", "order_id", *refine.SALES_OUTPUT[2:], "received_at")])).write.parquet(str(tmp_path / "in"))
+    store = Warehouse(spark, str(tmp_path / "store"))
+    heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": heap}):
+        found = jobs.stream_dedup_orders(store, jobs.read_stream(spark, str(tmp_path / "in"), BRONZE_SALES)).orderBy("order_id").collect()
+    assert [str(tuple(r)) for r in found] == [
+        "('r', '1', 'c', None, None, 1, None)", "('r', '2', None, None, nan, None, 'DE')",
+        "('r', '3', 'd', datetime.date(2026, 1, 2), -2.0, 4, 'DE')",
+    ]
+    assert list((tmp_path / "store").rglob("*.changelog"))
