@@ -12,6 +12,7 @@ from runledger import entrypoints as ep
 from runledger.operators import healing, refine
 from runledger.plans import healing as healing_jobs
 from runledger.plans import refinement
+from runledger.session import settings
 from runledger.sources.schemas import BRONZE_SALES, TABLES
 from runledger.sources.store import Warehouse
 from runledger.sources.tables import read_table, table_path
@@ -321,3 +322,28 @@ def test_a_large_run_is_deduplicated_by_many_tasks(spark, small_folder):
             assert re.search(r"hashpartitioning\(run_id#\d+, order_id#\d+", plan)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_rows_of_valid_runs_stay_where_they_are(spark, small_folder):
+    bronze = read_table(spark, small_folder, "bronze_sales")
+    summary = refine.run_summary(bronze).checkpoint()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):  # as if the list of runs were long
+        rows = refinement.valid_rows(bronze, summary)
+        assert "hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == bronze.join(summary.where("valid"), "run_id", "left_semi").count()
+
+
+def test_refinement_reads_the_raw_rows_three_times(spark):
+    """For the facts of the runs, for bronze, and to deduplicate the orders of silver and the daily totals."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = _sales(spark, [_row(f"o{i}", f"run-{i % 3}", 10.0) for i in range(30)])
+    store = Warehouse.in_shared_folder(spark)
+    refinement.refine_runs(store, rows.mapInArrow(counted, rows.schema), NOW)
+    assert read.value == 3 * 30
+    assert spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(store.path("unfinished")).isEmpty()
