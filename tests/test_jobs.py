@@ -9,7 +9,7 @@ import pytest
 from compare import assert_same_rows, duck_for, spark_rows
 
 from runledger import entrypoints as ep
-from runledger.operators import healing, refine
+from runledger.operators import healing, quality, refine
 from runledger.plans import healing as healing_jobs
 from runledger.plans import refinement
 from runledger.session import settings
@@ -347,3 +347,10 @@ def test_refinement_reads_the_raw_rows_three_times(spark):
     refinement.refine_runs(store, rows.mapInArrow(counted, rows.schema), NOW)
     assert read.value == 3 * 30
     assert spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(store.path("unfinished")).isEmpty()
+
+
+def test_rules_do_not_multiply_the_raw_rows(spark, small_folder):
+    bronze, rules = (read_table(spark, small_folder, name) for name in ("bronze_sales", "check_rules"))
+    assert rules.where("measure IN ('distinct_customers', 'repeated_order_rows')").count() == 2
+    summary = refine.run_summary(bronze, *quality.rule_aggregates(rules).values())
+    assert "Expand" not in summary._jdf.queryExecution().executedPlan().toString()
